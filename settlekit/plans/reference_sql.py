@@ -1,0 +1,20 @@
+"""Reference SQL kept beside the jobs as an independent statement of their results.
+
+Each ``<job>.sql`` file in this folder states, in plain SQL over the same
+tables registered as views under their own names, what the job of that name
+returns with its default parameters. The test-suite runs the SQL on DuckDB and
+compares it with the Spark job.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def available() -> list[str]:
+    folder = resources.files("settlekit.plans")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def load(name: str) -> str:
+    return resources.files("settlekit.plans").joinpath(f"{name}.sql").read_text()
