@@ -34,3 +34,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ordered_row_number(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str) -> DataFrame:
+    """1-based row number within ``group_cols`` by ``order_cols`` (a total order), without
+    funnelling a group through one task.
+
+    Rows are range-partitioned and sorted by (group, order); within a partition
+    ``monotonically_increasing_id`` is consecutive, so a row's number is its
+    local offset plus the number of rows of its group in earlier partitions.
+    Those per-partition counts form a table of at most partitions x groups rows.
+    """
+    from pyspark.sql import Window
+
+    keys = [*group_cols, *order_cols]
+    s = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    counts = s.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    counts = broadcast_if_small(counts.select("_pid", *group_cols, "_before", "_first"))
+    joined = s.join(counts, ["_pid", *group_cols], "inner") if group_cols else s.join(counts, ["_pid"], "inner")
+    return joined.withColumn(out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
+        "_pid", "_mid", "_before", "_first")
