@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from settlekit.functions import rates
 from settlekit.operators import lookups
-from settlekit.operators.recon import ledger_in_scope
-from settlekit.plans.physical import broadcast_if_small
+from settlekit.functions.dates import date_lit, day_start, month_starts, next_month
+from settlekit.operators.recon import stores_of_types
 
 AUDIT_COLUMNS = [
     "tenant_id", "order_id", "item_id", "marketplace", "warehouse", "applied_zone", "applicable_zone",
@@ -87,15 +87,52 @@ def _finish(rows: DataFrame, marketplace: str, applied_weight: Column, applicabl
     )
 
 
-def amazon_audit_rows(inp: AuditInputs, date_from, date_to) -> DataFrame:
-    """Audit frame for amazon orders: AUDIT_COLUMNS plus tier, payment_id and sales_id."""
-    led = ledger_in_scope(inp.ledger, inp.channels, ("amazon",), date_from, date_to)
-    led = led.where(pin_is_nonzero(F.col("pin_code")))
+@dataclass(frozen=True)
+class AuditWindows:
+    """Which sale-date windows an audit covers.
+
+    One window ``[date_from 00:00, date_to 00:00]``, or - with ``monthly`` -
+    every month m from ``date_from``'s month to ``date_to``'s month with window
+    ``[m 00:00, first of next month 00:00]``. A row sold exactly at midnight on
+    a first of month lies in two monthly windows. Each row carries its
+    window's start date in column ``win``, and every per-window choice (one
+    row per order, the warehouse switch) is keyed by it, so all months are
+    audited in one pass over the ledger.
+    """
+    date_from: object
+    date_to: object
+    monthly: bool = False
+
+    def apply(self, ledger: DataFrame) -> DataFrame:
+        if not self.monthly:
+            rows = ledger.where(F.col("sale_date").between(day_start(self.date_from), day_start(self.date_to)))
+            return rows.withColumn("win", date_lit(self.date_from))
+        first = month_starts(self.date_from, self.date_to)[0]
+        last = month_starts(self.date_from, self.date_to)[-1]
+        rows = ledger.where(F.col("sale_date").between(day_start(first), day_start(next_month(last))))
+        month = F.trunc(F.col("sale_date"), "month")
+        at_first_midnight = F.col("sale_date") == month.cast("timestamp_ntz")
+        wins = F.filter(F.array(month, F.when(at_first_midnight, F.add_months(month, -1))),
+                        lambda w: w.isNotNull() & (w >= date_lit(first)) & (w <= date_lit(last)))
+        return rows.withColumn("win", F.explode(wins))
+
+
+def _as_windows(date_from, date_to) -> AuditWindows:
+    return date_from if isinstance(date_from, AuditWindows) else AuditWindows(date_from, date_to)
+
+
+def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Audit frame for amazon orders: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
+    windows = _as_windows(date_from, date_to)
+    stores = stores_of_types(inp.channels, ("amazon",))
+    led = windows.apply(inp.ledger).where(pin_is_nonzero(F.col("pin_code")))
+    led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
+                   "left_semi")
     pay = _first_payment(inp.payments, "order_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
-    led = _pick_one(led, ["tenant_id", "order_id"], order)
+    led = _pick_one(led, ["win", "tenant_id", "order_id"], order)
     led = led.withColumn("applied_fee", lookups.handling_fee(F.col("extra_details")))
     led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
     led = lookups.with_zone(led, inp.pincodes, F.col("store_pickup_pincode"), F.trim(F.col("pin_code")))
@@ -113,26 +150,30 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to) -> DataFrame:
     return _finish(led, "amazon", F.col("az_applied_weight"), F.col("az_applicable_weight"), fee)
 
 
-def flipkart_audit_rows(inp: AuditInputs, date_from, date_to) -> DataFrame:
-    """Audit frame for flipkart order items: AUDIT_COLUMNS plus tier, payment_id and sales_id."""
-    led = ledger_in_scope(inp.ledger, inp.channels, ("flipkart",), date_from, date_to)
-    led = led.where(pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
+def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
+    windows = _as_windows(date_from, date_to)
+    stores = stores_of_types(inp.channels, ("flipkart",))
+    led = windows.apply(inp.ledger).where(pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
+    led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
+                   "left_semi")
     pay = _first_payment(inp.payments, "order_item_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_item_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     # Warehouse source: the store's smallest known warehouse postal code.
     wh = (inp.warehouses.where(F.col("postal_code").isNotNull())
           .groupBy("store_id").agg(F.min("postal_code").alias("wh_postal")))
-    wh = broadcast_if_small(wh.withColumnRenamed("store_id", "_wh_store"))
+    wh = wh.withColumnRenamed("store_id", "_wh_store")
     led = led.join(wh, led["sellerId"] == wh["_wh_store"], "left").drop("_wh_store")
     led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
-    from_warehouse = F.col("whid").isNull() & F.col("wh_postal").isNotNull()
-    # Whole-set switch: warehouse-sourced rows, when any exist, are the only ones audited.
-    if led.where(from_warehouse).limit(1).count() > 0:
-        led = led.where(from_warehouse).withColumn("_source", F.col("wh_postal"))
-    else:
-        led = led.withColumn("_source", F.col("store_pickup_pincode"))
-    led = _pick_one(led, ["tenant_id", "order_item_id"], F.col("sales_id"))
+    led = led.withColumn("_from_wh", F.col("whid").isNull() & F.col("wh_postal").isNotNull())
+    # Whole-set switch per window: when any row of the window is warehouse-sourced, only
+    # those rows are audited. The flag is a one-row-per-window aggregate joined back.
+    flags = led.groupBy(F.col("win").alias("_flag_win")).agg(F.max("_from_wh").alias("_switch"))
+    led = led.join(F.broadcast(flags), led["win"] == flags["_flag_win"], "inner").drop("_flag_win")
+    led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
+        "_source", F.when(F.col("_switch"), F.col("wh_postal")).otherwise(F.col("store_pickup_pincode")))
+    led = _pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
     led = led.withColumn("applied_zone", lookups.applied_zone_text(F.col("extra_details")))
     led = led.withColumn("applied_fee",
                          F.coalesce(F.abs(F.col("shipping_fee")), F.lit(0)).cast("decimal(18,2)").cast("double"))
@@ -156,9 +197,9 @@ def project(audit: DataFrame) -> DataFrame:
     return audit.select(*AUDIT_COLUMNS)
 
 
-def both_audits(inp: AuditInputs, date_from, date_to) -> DataFrame:
-    """Union of both marketplaces' audit frames (with tier, payment_id, sales_id)."""
-    extra = ["tier", "payment_id", "sales_id"]
+def both_audits(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Union of both marketplaces' audit frames (with win, tier, payment_id, sales_id)."""
+    extra = ["win", "tier", "payment_id", "sales_id"]
     az = amazon_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
     fk = flipkart_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
     return az.unionByName(fk)

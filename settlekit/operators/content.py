@@ -67,13 +67,19 @@ def _zip_entries(names: Column, values: Column) -> Column:
     return F.filter(pairs, lambda p: p["key"].isNotNull())
 
 
+def _last_per_key(entries: Column) -> Column:
+    """Keep only the last entry of each repeated key, so a later label replaces an earlier one."""
+    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, 1 << 30),
+                                                     lambda x: x["key"] == e["key"]))
+
+
 def spec_columns() -> list[Column]:
     stride = _stride3_entries(F.coalesce(F.col("spec_cells"), F.array().cast("array<string>")))
     zipped = _zip_entries(F.coalesce(F.col("detail_names"), F.array().cast("array<string>")),
                           F.coalesce(F.col("detail_values"), F.array().cast("array<string>")))
     empty = F.create_map().cast("map<string,string>")
-    specs = (F.when(F.size(stride) > 0, F.map_from_entries(stride))
-             .when(F.size(zipped) > 0, F.map_from_entries(zipped)).otherwise(empty))
+    specs = (F.when(F.size(stride) > 0, F.map_from_entries(_last_per_key(stride)))
+             .when(F.size(zipped) > 0, F.map_from_entries(_last_per_key(zipped))).otherwise(empty))
     source = (F.when(F.size(stride) > 0, F.lit("stride3")).when(F.size(zipped) > 0, F.lit("zip"))
               .otherwise(F.lit("none")))
     return [specs.alias("specs"), source.alias("source")]

@@ -2,18 +2,20 @@
 
 Every lookup first reduces its table to one row per lookup key, so joining it
 never multiplies the fact rows and no post-join deduplication (and shuffle) is
-needed. Reference tables with a domain bound - the pincode directory (six-digit
-codes) and the rate cards - are broadcast; store-level tables are broadcast
-only after a row-count check, otherwise they stay shuffle joins.
+needed. Reference tables with a domain bound - the pincode directory (at most
+one row per six-digit code) and the rate cards - are broadcast explicitly.
+Store-level tables grow with the number of stores, so their join strategy is
+left to Spark's size checks: the planner broadcasts a side estimated under
+``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans from measured sizes,
+splitting skewed partitions of a hot store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions import rates
-from settlekit.plans.physical import SMALL_LOOKUP_ROWS, broadcast_if_small, fits
 
 SOURCE_UNKNOWN = "source pincode unknown"
 # Last day an open-ended rate card is expanded to when resolving cards by date.
@@ -37,7 +39,6 @@ def with_store_channel(rows: DataFrame, channels: DataFrame, cols=("channel_type
     ch = channel_per_store(channels).select(
         F.col("tenant_id").alias("_ch_tenant"), F.col("store_id").alias("_ch_store"),
         *[F.col(c).alias(f"_ch_{c}") for c in cols])
-    ch = broadcast_if_small(ch)
     out = rows.join(ch, (rows[tenant_col] == ch["_ch_tenant"]) & (rows[store_col] == ch["_ch_store"]), "left")
     for c in cols:
         out = out.withColumnRenamed(f"_ch_{c}", f"store_{c}")
@@ -144,32 +145,21 @@ def _best_tier(ranges: Column, day: Column) -> Column:
     return F.coalesce(F.try_element_at(ordered, F.lit(1))["tier"], F.lit(rates.DEFAULT_TIER))
 
 
-def with_tier(rows: DataFrame, tiers: DataFrame, store_col: str = "sellerId", date_col: str = "sale_date",
-              id_col: str = "sales_id") -> DataFrame:
+def with_tier(rows: DataFrame, tiers: DataFrame, store_col: str = "sellerId", date_col: str = "sale_date") -> DataFrame:
     """The store's tier on the row's date: latest start wins, ties to the smallest tier; default bronze.
 
-    When the tier history fits the broadcast bound it is shipped as one array of
-    ranges per store and the choice is made with array functions in place - no
-    shuffle of the fact rows. A larger history falls back to a range join on the
-    store key followed by a per-row pick.
+    The tier history is reduced to one array of ranges per store and joined on
+    the store, and the choice is made with array functions inside each row:
+    the fact rows are never multiplied by candidate ranges and need no
+    per-row regrouping. The per-store table is as small as the tier history;
+    the planner broadcasts it, and a hot store on the fact side is split by
+    AQE's skew-join handling otherwise.
     """
     t = tiers.select(F.col("store_id").alias("_t_store"), F.col("start_date"), F.col("end_date"),
                      rates.normalise_tier(F.col("tier")).alias("tier"))
-    day = F.to_date(F.col(date_col))
-    if fits(tiers, SMALL_LOOKUP_ROWS):
-        per_store = t.groupBy("_t_store").agg(
-            F.collect_list(F.struct("start_date", "end_date", "tier")).alias("_ranges"))
-        out = rows.join(F.broadcast(per_store), rows[store_col] == per_store["_t_store"], "left")
-        return out.withColumn("tier", _best_tier(F.col("_ranges"), day)).drop("_t_store", "_ranges")
-    rows = rows.withColumn("_day", day)
-    cond = (rows[store_col] == t["_t_store"]) & (rows["_day"] >= t["start_date"]) & (rows["_day"] <= t["end_date"])
-    joined = rows.join(t, cond, "left")
-    w = Window.partitionBy(id_col).orderBy(F.col("start_date").desc_nulls_last(), F.col("tier").asc())
-    return (
-        joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-        .withColumn("tier", F.coalesce(F.col("tier"), F.lit(rates.DEFAULT_TIER)))
-        .drop("_rn", "_day", "_t_store", "start_date", "end_date")
-    )
+    per_store = t.groupBy("_t_store").agg(F.collect_list(F.struct("start_date", "end_date", "tier")).alias("_ranges"))
+    out = rows.join(per_store, rows[store_col] == per_store["_t_store"], "left")
+    return out.withColumn("tier", _best_tier(F.col("_ranges"), F.to_date(F.col(date_col)))).drop("_t_store", "_ranges")
 
 
 def with_multipliers(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.dates import day_start
 from settlekit.functions.nulls import collapsed_sum, count_if, not_in_keep_null, null_safe_key, sum_if
-from settlekit.plans.physical import broadcast_if_small
 
 MONEY = "decimal(18,2)"
 RECON_CLASSES = ("equal", "mismatch", "only_statement", "only_ledger")
@@ -61,12 +60,14 @@ def ledger_in_scope(
     """Ledger rows of the given marketplaces inside ``[date_from 00:00, date_to 00:00]``.
 
     The store filter is a semi join, so a store listed twice never duplicates
-    ledger rows; the date and status predicates are pushed to the scan.
+    ledger rows; the date and status predicates are pushed to the scan. The
+    store list is small and the planner broadcasts it from its size estimate
+    (AQE re-checks the measured size at run time).
     """
     rows = ledger.where(F.col("sale_date").between(day_start(date_from), day_start(date_to)))
     if excluded_statuses:
         rows = rows.where(not_in_keep_null(F.col("sale_status"), excluded_statuses))
-    stores = broadcast_if_small(stores_of_types(channels, channel_types))
+    stores = stores_of_types(channels, channel_types)
     return rows.join(
         stores,
         (rows["tenant_id"] == stores["tenant_id"]) & (rows["sellerId"] == stores["store_id"]),
@@ -97,32 +98,47 @@ def _finish(df: DataFrame, key_cols: list[str], stmt_amt: Column, ledger_amt: Co
     return out.select(*key_cols, "statement_amount", "ledger_amount", "difference", "recon_class")
 
 
-def flipkart_recon(report: DataFrame, ledger: DataFrame, channels: DataFrame, date_from, date_to) -> DataFrame:
-    """Sales report (sales net of cancellations per item) against the ledger, per tenant and item."""
+def flipkart_statement_lines(report: DataFrame) -> DataFrame:
+    """Sale and cancellation lines with the null-safe item key ``nk`` (every ' removed)."""
     item = F.regexp_replace(F.col("order_item_id"), "'", "")
-    stmt = (
+    return (
         report.where(F.col("event_sub_type").isin(list(FLIPKART_STATEMENT_EVENTS)))
         .select("tenant_id", "store_id", "event_sub_type", "upload_id",
                 F.col("final_invoice_amount").alias("amount"), null_safe_key(item).alias("nk"))
     )
+
+
+def flipkart_recon(report: DataFrame, ledger: DataFrame, channels: DataFrame, date_from, date_to) -> DataFrame:
+    """Sales report (sales net of cancellations per item) against the ledger, per tenant and item."""
+    stmt = flipkart_statement_lines(report).withColumn("rows", F.lit(1))
+    return flipkart_recon_from_lines(stmt, ledger, channels, date_from, date_to)
+
+
+def flipkart_recon_from_lines(lines: DataFrame, ledger: DataFrame, channels: DataFrame, date_from,
+                              date_to) -> DataFrame:
+    """Reconciliation from statement lines ``(tenant_id, store_id, nk, event_sub_type, upload_id, amount, rows)``.
+
+    ``amount``/``rows`` may be per-line (1 row) or already summed per upload,
+    as a streaming aggregation emits them; the result is the same.
+    """
     # Of rows repeating (store, item, event) only the latest upload counts.
     latest = Window.partitionBy("store_id", "nk", "event_sub_type")
     stmt = (
-        stmt.withColumn("_latest", F.max("upload_id").over(latest))
+        lines.withColumn("_latest", F.max("upload_id").over(latest))
         .where(F.col("upload_id") == F.col("_latest"))
-        .select("tenant_id", "nk", "event_sub_type", "amount", F.lit("S").alias("side"))
+        .select("tenant_id", "nk", "event_sub_type", "amount", "rows", F.lit("S").alias("side"))
     )
     led = ledger_in_scope(ledger, channels, ("flipkart", "2gud"), date_from, date_to, FLIPKART_LEDGER_EXCLUDED)
     led = led.select("tenant_id", null_safe_key(F.regexp_replace(F.col("order_item_id"), "'", "")).alias("nk"),
                      F.lit(None).cast("string").alias("event_sub_type"),
-                     F.col("grand_total").alias("amount"), F.lit("L").alias("side"))
+                     F.col("grand_total").alias("amount"), F.lit(1).alias("rows"), F.lit("L").alias("side"))
     is_sale = (F.col("side") == "S") & (F.col("event_sub_type") == "Sale")
     is_cancel = (F.col("side") == "S") & (F.col("event_sub_type") == "Cancellation")
     is_ledger = F.col("side") == "L"
     agg = stmt.unionByName(led).groupBy("tenant_id", "nk").agg(
-        sum_if(is_sale, F.col("amount")).alias("sale_sum"), count_if(is_sale).alias("sale_n"),
-        sum_if(is_cancel, F.col("amount")).alias("cancel_sum"), count_if(is_cancel).alias("cancel_n"),
-        sum_if(is_ledger, F.col("amount")).alias("led_sum"), count_if(is_ledger).alias("led_n"),
+        sum_if(is_sale, F.col("amount")).alias("sale_sum"), _rows_if(is_sale).alias("sale_n"),
+        sum_if(is_cancel, F.col("amount")).alias("cancel_sum"), _rows_if(is_cancel).alias("cancel_n"),
+        sum_if(is_ledger, F.col("amount")).alias("led_sum"), _rows_if(is_ledger).alias("led_n"),
     )
     sale = collapsed_sum(F.col("sale_sum"), F.col("sale_n"))
     cancel = F.when(F.col("cancel_n") > 0, collapsed_sum(F.col("cancel_sum"), F.col("cancel_n")))
@@ -135,6 +151,10 @@ def flipkart_recon(report: DataFrame, ledger: DataFrame, channels: DataFrame, da
                    F.when(led_present, collapsed_sum(F.col("led_sum"), F.col("led_n"))), stmt_present, led_present)
 
 
+def _rows_if(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0))
+
+
 def amazon_recon(tax_report: DataFrame, ledger: DataFrame, channels: DataFrame, date_from, date_to) -> DataFrame:
     """Tax-report invoices (B2C and B2B kept apart) against ledger invoices, per tenant."""
     stmt = (

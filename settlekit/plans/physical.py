@@ -36,7 +36,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ordered_row_number(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str) -> DataFrame:
+def ordered_row_number(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
     """1-based row number within ``group_cols`` by ``order_cols`` (a total order), without
     funnelling a group through one task.
 

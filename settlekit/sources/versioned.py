@@ -1,0 +1,76 @@
+"""A small versioned Parquet table with a commit log, for upserts and resumable jobs.
+
+Each write goes to a fresh version folder; a one-row commit record is written
+only after the data is complete. Readers take the newest committed version,
+so a job killed mid-write leaves the table at its previous version, and a
+restarted job can see which steps (months, sheets, micro-batches) are already
+committed and skip them. Both data and commit log are ordinary Parquet files
+in a shared folder, readable and writable by any executor.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("data_path", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._log: list[dict] | None = None
+
+    @property
+    def _commits_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def commits(self) -> list[dict]:
+        """Committed versions, oldest first (a few rows of metadata; read once, then kept current)."""
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list[dict]:
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).orderBy("version").collect()
+        except Exception as err:  # a table with no commit yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return [r.asDict() for r in rows]
+
+    def tags(self) -> set[str]:
+        return {c["tag"] for c in self.commits()}
+
+    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
+        commits = self.commits()
+        if not commits:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(commits[-1]["data_path"])
+
+    def commit(self, df: DataFrame, tag: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version and record it; returns the written table."""
+        commits = self.commits()
+        version = (commits[-1]["version"] + 1) if commits else 0
+        data_path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(data_path)
+        record = self.spark.createDataFrame(
+            [(version, tag, data_path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self._commits_path)
+        self._log = [*commits, {"version": version, "tag": tag, "data_path": data_path}]
+        return self.spark.read.parquet(data_path)
