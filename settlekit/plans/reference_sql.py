@@ -17,4 +17,18 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files("settlekit.plans").joinpath(f"{name}.sql").read_text()
+    """SQL text of ``name``; a first line ``-- uses: a, b`` makes those queries CTEs named a and b."""
+    text = resources.files("settlekit.plans").joinpath(f"{name}.sql").read_text()
+    lines = text.splitlines()
+    uses = []
+    for line in lines:
+        if line.startswith("-- uses:"):
+            uses = [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+            break
+    if not uses:
+        return text
+    body = "\n".join(l for l in lines if not l.startswith("--")).strip()
+    ctes = ", ".join(f"{u} AS ({load(u)})" for u in uses)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes}, {body[4:].lstrip()}"
+    return f"WITH {ctes} {body}"

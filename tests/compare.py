@@ -19,7 +19,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, structs_as_dicts: bool = False):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -35,9 +35,12 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
+        if structs_as_dicts:
+            # DuckDB returns a struct as a dict in field order.
+            return tuple(_norm(x, True) for x in v.values())
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, structs_as_dicts) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -48,7 +51,7 @@ def rows_of_spark(df):
 
 
 def rows_of_duck(con, sql: str):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    return [tuple(_norm(x, True) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def same_rows(spark_df, con, sql: str, show: int = 5):
