@@ -106,7 +106,8 @@ class AuditWindows:
     def apply(self, ledger: DataFrame) -> DataFrame:
         if not self.monthly:
             rows = ledger.where(F.col("sale_date").between(day_start(self.date_from), day_start(self.date_to)))
-            return rows.withColumn("win", date_lit(self.date_from))
+            # Derived from a column (not a literal) so per-window joins stay hash joins after constant folding.
+            return rows.withColumn("win", F.when(F.col("sale_date").isNotNull(), date_lit(self.date_from)))
         first = month_starts(self.date_from, self.date_to)[0]
         last = month_starts(self.date_from, self.date_to)[-1]
         rows = ledger.where(F.col("sale_date").between(day_start(first), day_start(next_month(last))))
