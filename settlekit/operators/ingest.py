@@ -51,6 +51,7 @@ def scrub(c: Column) -> Column:
 def map_sheet_rows(report: DataFrame) -> DataFrame:
     """Report lines as ledger columns plus phase and application order; other statuses dropped."""
     kept = report.drop(*UNUSED_REPORT_COLUMNS)
+    # Every text cell is scrubbed; only the cells that reach the ledger are computed (column pruning).
     cleaned = kept.select(*[scrub(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
                             else F.col(f.name) for f in kept.schema.fields])
     status = F.when(F.col("event_sub_type") == "Sale", F.lit("Delivered")).otherwise(F.col("event_sub_type"))
@@ -66,8 +67,9 @@ def map_sheet_rows(report: DataFrame) -> DataFrame:
         F.col("order_date").alias("sale_date"), F.col("billing_pincode").alias("pin_code"),
         F.col("billing_state").alias("state"), F.col("sku").alias("sku_code"), phase.alias("phase"),
         F.col("buyer_invoice_id").alias("_inv_order"),
-        F.xxhash64(*[F.col(c) for c in cleaned.columns]).alias("_tiebreak"),
     )
+    # Deterministic order among rows tied on every ordering column.
+    mapped = mapped.withColumn("_tiebreak", F.xxhash64(*[F.col(c) for c in mapped.columns]))
     return mapped.where(F.col("phase") > 0)
 
 
