@@ -31,6 +31,12 @@ AUDIT_COLUMNS = [
     "applicable_weight", "reco_head", "error_reason",
 ]
 RECO_HEAD = "Shipping Fee"
+# Ledger columns an audit reads; everything else is pruned before the first shuffle.
+LEDGER_COLUMNS = [
+    "sales_id", "tenant_id", "sellerId", "order_id", "order_item_id", "sale_status", "sale_date", "pin_code",
+    "whid", "shipping_zone", "weight", "shipment_length", "shipment_breadth", "shipment_height", "sku_code",
+    "total_items",
+]
 
 
 @dataclass
@@ -76,15 +82,16 @@ def _pick_one(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
 
 def _finish(rows: DataFrame, marketplace: str, applied_weight: Column, applicable_weight: Column,
             fee: Column) -> DataFrame:
-    return (
-        rows.withColumn("applied_weight", applied_weight)
-        .withColumn("applicable_weight", applicable_weight)
-        .withColumn("applicable_fee", F.round(fee, 2))
-        .withColumn("gap", F.col("applied_fee") - F.col("applicable_fee"))
-        .withColumn("marketplace", F.lit(marketplace))
-        .withColumn("reco_head", F.lit(RECO_HEAD))
-        .withColumn("warehouse", F.col("whid"))
-    )
+    applicable_fee = F.round(fee, 2)
+    return rows.withColumns({
+        "applied_weight": applied_weight,
+        "applicable_weight": applicable_weight,
+        "applicable_fee": applicable_fee,
+        "gap": F.col("applied_fee") - applicable_fee,
+        "marketplace": F.lit(marketplace),
+        "reco_head": F.lit(RECO_HEAD),
+        "warehouse": F.col("whid"),
+    })
 
 
 @dataclass(frozen=True)
@@ -126,7 +133,7 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     """Audit frame for amazon orders: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
     windows = _as_windows(date_from, date_to)
     stores = stores_of_types(inp.channels, ("amazon",))
-    led = windows.apply(inp.ledger).where(pin_is_nonzero(F.col("pin_code")))
+    led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(pin_is_nonzero(F.col("pin_code")))
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
     pay = _first_payment(inp.payments, "order_id")
@@ -145,9 +152,8 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     base = rates.amazon_slab_fee(F.coalesce(fw, F.lit(0.0)), F.col("applicable_zone"))
     fee = F.when(F.col("applicable_zone").isNull(), F.lit(None).cast("double")).otherwise(
         base * F.col("az_multiplier"))
-    led = (led.withColumn("item_id", F.col("order_item_id"))
-           .withColumn("applied_zone", F.col("shipping_zone"))
-           .withColumn("order_date", F.to_date("sale_date")))
+    led = led.withColumns({"item_id": F.col("order_item_id"), "applied_zone": F.col("shipping_zone"),
+                           "order_date": F.to_date("sale_date")})
     return _finish(led, "amazon", F.col("az_applied_weight"), F.col("az_applicable_weight"), fee)
 
 
@@ -155,7 +161,8 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
     windows = _as_windows(date_from, date_to)
     stores = stores_of_types(inp.channels, ("flipkart",))
-    led = windows.apply(inp.ledger).where(pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
+    led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(
+        pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
     pay = _first_payment(inp.payments, "order_item_id")

@@ -328,3 +328,29 @@ def write_product_documents(records: DataFrame, path: str) -> None:
         F.array(F.struct(*[F.col(c) for c in records.columns])).alias("data"))
     (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("p_iso_code", "p_channel").json(path))
+
+
+LISTING_KEYS = ["country_iso", "channel", "item_id", "user_id"]
+
+
+def append_new_listings(spark, rows: DataFrame, table_path: str) -> None:
+    """Append listing rows whose (country, channel, id, user) is not yet in the listing table.
+
+    The existing keys are read from the table (an anti join, null user ids
+    compared as values) and only new rows are appended, so harvesting the same
+    captures twice adds nothing.
+    """
+    try:
+        existing = spark.read.schema(rows.schema).parquet(table_path).select(*LISTING_KEYS)
+    except Exception as err:  # first harvest: no table yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        existing = None
+    new = rows
+    if existing is not None:
+        cond = None
+        for k in LISTING_KEYS:
+            c = rows[k].eqNullSafe(existing[k])
+            cond = c if cond is None else cond & c
+        new = rows.join(existing, cond, "left_anti")
+    new.write.mode("append").parquet(table_path)

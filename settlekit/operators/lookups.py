@@ -121,16 +121,14 @@ def with_weights(rows: DataFrame) -> DataFrame:
     lw, ll, lb, lh = (F.col(c) for c in ("weight", "shipment_length", "shipment_breadth", "shipment_height"))
     pw, pl, pb, ph = (F.col(c) for c in ("p_weight", "p_length", "p_breadth", "p_height"))
     found = F.col("p_found")
-    return (
-        rows.withColumn("az_applied_weight", rates.with_qty_guard(
-            rates.applied_weight(lw, ll, lb, lh, grams=True, qty=None), qty))
-        .withColumn("az_applicable_weight", rates.with_qty_guard(
-            rates.applicable_weight(found, pw, pl, pb, ph, grams=False, qty=qty), qty))
-        .withColumn("fk_applied_weight", rates.with_qty_guard(
-            rates.applied_weight(lw, ll, lb, lh, grams=False, qty=qty), qty))
-        .withColumn("fk_applicable_weight", rates.with_qty_guard(
-            rates.applicable_weight(found, pw, pl, pb, ph, grams=True, qty=qty), qty))
-    )
+    return rows.withColumns({
+        "az_applied_weight": rates.with_qty_guard(rates.applied_weight(lw, ll, lb, lh, grams=True, qty=None), qty),
+        "az_applicable_weight": rates.with_qty_guard(
+            rates.applicable_weight(found, pw, pl, pb, ph, grams=False, qty=qty), qty),
+        "fk_applied_weight": rates.with_qty_guard(rates.applied_weight(lw, ll, lb, lh, grams=False, qty=qty), qty),
+        "fk_applicable_weight": rates.with_qty_guard(
+            rates.applicable_weight(found, pw, pl, pb, ph, grams=True, qty=qty), qty),
+    })
 
 
 # --------------------------------------------------------------------------- tiers
@@ -163,8 +161,8 @@ def with_tier(rows: DataFrame, tiers: DataFrame, store_col: str = "sellerId", da
 
 
 def with_multipliers(rows: DataFrame) -> DataFrame:
-    return (rows.withColumn("az_multiplier", rates.amazon_multiplier(F.col("tier")))
-            .withColumn("fk_multiplier", rates.flipkart_multiplier(F.col("tier"))))
+    return rows.withColumns({"az_multiplier": rates.amazon_multiplier(F.col("tier")),
+                             "fk_multiplier": rates.flipkart_multiplier(F.col("tier"))})
 
 
 # --------------------------------------------------------------------------- settlements

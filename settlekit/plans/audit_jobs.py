@@ -143,3 +143,42 @@ def shipping_audit_backfill(spark: SparkSession, base_dir: str, month_from: str
     from settlekit.session import new_run_dir
 
     return backfill_into(spark, base_dir, table_path or new_run_dir(spark, "variance_backfill"), month_from, month_to)
+
+
+def weight_slab_mismatch(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
+    """Flipkart items whose charged weight slab differs from the slab of the recomputed weight.
+
+    The settlement text names the slab the marketplace charged ("Chargeable
+    Weight Slab: 1.0-1.5"); the audit knows the weight it would charge. A
+    different slab is the usual cause of a weight dispute. Items whose
+    settlement names no slab, or without a recomputed weight, are left out.
+    """
+    t = Tables(spark, base_dir)
+    rows = audit.flipkart_audit_rows(audit.AuditInputs.from_tables(t), date_from, date_to)
+    fw = rates.fee_weight(F.col("applicable_weight"), F.col("applied_weight"))
+    pays = t.payment_records.select(
+        F.col("payment_id").alias("_pid"),
+        F.regexp_extract("extra_details", r"Chargeable Weight Slab:\s*([^\n]+?)\s*(?:\n|$)", 1).alias("charged_slab"))
+    out = rows.withColumn("recomputed_slab", F.when(fw.isNotNull(), rates.flipkart_slab_label(fw)))
+    out = out.join(pays, out["payment_id"] == pays["_pid"], "inner")
+    return out.where((F.col("charged_slab") != "") & F.col("recomputed_slab").isNotNull()
+                     & (F.col("charged_slab") != F.col("recomputed_slab"))).select(
+        "tenant_id", "item_id", "order_id", "charged_slab", "recomputed_slab", "applied_fee", "applicable_fee", "gap")
+
+
+def overcharge_by_store_month(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM,
+                              date_to=DEFAULT_TO) -> DataFrame:
+    """Shipping overcharges per marketplace, store and month: audited rows, overcharged rows and amounts.
+
+    Audit rows carry their ledger row id; the store comes from the ledger by
+    that key, and the totals are a partial (map-side) aggregation.
+    """
+    t = Tables(spark, base_dir)
+    rows = both_audits(spark, base_dir, date_from, date_to)
+    stores = t.ledger_sales.select(F.col("sales_id").alias("_sid"), "sellerId")
+    rows = rows.join(stores, rows["sales_id"] == stores["_sid"], "inner")
+    over = F.col("gap") > 0
+    return rows.groupBy("marketplace", "tenant_id", "sellerId",
+                        F.date_format("order_date", "yyyy_MM").alias("month_key")).agg(
+        F.count(F.lit(1)).alias("audited"), F.count(F.when(over, 1)).alias("overcharged"),
+        F.sum(F.when(over, F.col("gap"))).alias("overcharge"), F.sum("applied_fee").alias("charged"))
