@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.functions.dates import day_start, month_starts, next_month
 from settlekit.operators import ingest
 from settlekit.session import new_run_dir
 from settlekit.sources import relational
-from settlekit.sources.tables import Tables
-from settlekit.sources.versioned import VersionedTable
+from settlekit.sources.partitioned import PartitionedTable, ProgressLog
+from settlekit.sources.tables import LEDGER, Tables
+
+LEDGER_TABLE = T.StructType([LEDGER[c] for c in ingest.LEDGER_OUT])
 
 
 def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,30 +23,32 @@ def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_sheets_resumable(spark: SparkSession, ledger: DataFrame, report: DataFrame, table_path: str) -> DataFrame:
-    """Apply sheets month by month of upload time into a versioned ledger table.
+    """Apply sheets month by month of upload time into a tenant-partitioned ledger table.
 
-    Each step applies every sheet uploaded in one calendar month (in
-    (uploaded_at, upload_id) order) and commits a new ledger version tagged
-    with that month. A restarted run skips committed months and resumes with
-    the first month holding an unapplied sheet; rerunning a finished load
-    changes nothing. Only the month boundaries reach the driver.
+    Each step takes every sheet uploaded in one calendar month (applied in
+    (uploaded_at, upload_id) order), reads only the ledger partitions of the
+    tenants those sheets belong to, and replaces exactly those partitions. The
+    step is then recorded in the progress log. A restarted run skips recorded
+    months and resumes with the first month holding an unapplied sheet; an
+    unrecorded step that was cut short is simply applied again, which changes
+    nothing it had already applied. Only month boundaries reach the driver.
     """
-    table = VersionedTable(spark, table_path)
-    current = table.current()
-    if current is None:
-        current = table.commit(ledger.select(*ingest.LEDGER_OUT), "initial")
-    done = table.tags()
+    table = PartitionedTable(spark, table_path, LEDGER_TABLE)
+    log = ProgressLog(spark, f"{table_path}_progress")
+    if "initial" not in log.tags():
+        table.create(ledger.select(*ingest.LEDGER_OUT))
+        log.add("initial")
     span = report.agg(F.min("uploaded_at").alias("a"), F.max("uploaded_at").alias("b")).first()
-    if span["a"] is None:
-        return current
-    for month in month_starts(span["a"].date(), span["b"].date()):
-        tag = f"month:{month.isoformat()}"
-        if tag in done:
-            continue
-        sheets = report.where((F.col("uploaded_at") >= day_start(month))
-                              & (F.col("uploaded_at") < day_start(next_month(month))))
-        current = table.commit(ingest.apply_sheets(current, sheets), tag)
-    return current
+    if span["a"] is not None:
+        for month in month_starts(span["a"].date(), span["b"].date()):
+            tag = f"month:{month.isoformat()}"
+            if tag in log.tags():
+                continue
+            sheets = report.where((F.col("uploaded_at") >= day_start(month))
+                                  & (F.col("uploaded_at") < day_start(next_month(month))))
+            table.replace_partitions(ingest.apply_sheets(table.partitions_of(sheets), sheets))
+            log.add(tag)
+    return table.read()
 
 
 def run_sales_report_ingest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

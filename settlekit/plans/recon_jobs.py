@@ -64,6 +64,5 @@ def write_recon_export(problems: DataFrame, path: str) -> None:
         F.col("marketplace").alias("p_marketplace"), F.col("tenant_id").alias("p_tenant_id"),
         F.col("recon_class").alias("p_recon_class"),
     )
-    (out.repartition("p_marketplace", "p_tenant_id", "p_recon_class")
-     .write.mode("overwrite").option("header", True)
+    (out.write.mode("overwrite").option("header", True)
      .partitionBy("p_marketplace", "p_tenant_id", "p_recon_class").csv(path))

@@ -57,8 +57,8 @@ def snapshot_frame(ledger: DataFrame, channels: DataFrame) -> DataFrame:
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a snapshot partitioned by tenant and sale month, replacing only the partitions present."""
-    (df.repartition("tenant_id", "sale_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("tenant_id", "sale_month").parquet(path))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tenant_id", "sale_month").parquet(path))
 
 
 def load_snapshot(spark: SparkSession, urls: Mapping[int, str], out_path: str, key: str = "sales_id",

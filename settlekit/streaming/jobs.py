@@ -31,16 +31,30 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFrame, table_path: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply arriving sheets to the ledger with the batch load's cleaning and phased upsert."""
-    table = VersionedTable(spark, table_path)
-    if table.current() is None:
-        table.commit(ledger.select(*ingest.LEDGER_OUT), "initial")
+    """Apply arriving sheets to a tenant-partitioned ledger with the batch load's cleaning and phased upsert.
 
-    def work(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return ingest.apply_sheets(table.current(), batch)
+    Each micro-batch reads only the partitions of the tenants its sheets
+    belong to, applies the sheets and replaces those partitions; the batch id
+    is then recorded, so a batch replayed after a restart is skipped.
+    """
+    from settlekit.plans.ingest_jobs import LEDGER_TABLE
+    from settlekit.sources.partitioned import PartitionedTable, ProgressLog
+
+    table = PartitionedTable(spark, table_path, LEDGER_TABLE)
+    log = ProgressLog(spark, f"{table_path}_progress")
+    if "initial" not in log.tags():
+        table.create(ledger.select(*ingest.LEDGER_OUT))
+        log.add("initial")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch:{batch_id}"
+        if tag in log.tags():
+            return
+        table.replace_partitions(ingest.apply_sheets(table.partitions_of(batch), batch))
+        log.add(tag)
 
     stream = file_stream(spark, source, SALES_REPORT)
-    return _start(stream.writeStream.foreachBatch(once_per_batch(table, work)), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
 
 
 STATEMENT_LINE_KEYS = ["tenant_id", "store_id", "nk", "event_sub_type", "upload_id"]
