@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs as an independent statement of their results.
+"""SQL kept beside the jobs as an independent statement of their results.
 
 Each ``<job>.sql`` file in this folder states, in plain SQL over the same
 tables registered as views under their own names, what the job of that name

@@ -1,4 +1,4 @@
-"""Phased sales-report upsert: one-pass fold against a sequential reference, batching, idempotence."""
+"""Phased sales-report upsert: one-pass fold against stated outcomes, batching, idempotence."""
 
 import datetime as dt
 from decimal import Decimal
