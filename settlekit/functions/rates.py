@@ -117,6 +117,12 @@ def amazon_slab_fee(w: Column, zone: Column) -> Column:
     return amazon_slab_fee_rates(w, rate(0), rate(1), rate(2), rate(3))
 
 
+def amazon_slab_label(w: Column) -> Column:
+    """Amazon weight slab label (lower bound inclusive), as the marketplace labels it: 0.5-1.0 reads '>5.0'."""
+    return (F.when((w >= 0) & (w < 0.5), F.lit("0.0-0.5")).when((w >= 1.0) & (w < 5.0), F.lit("1.0-5.0"))
+            .otherwise(F.lit(">5.0")))
+
+
 def flipkart_slab_label(w: Column) -> Column:
     labels = FLIPKART_SLAB_LABELS
     return (

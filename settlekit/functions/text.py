@@ -88,16 +88,30 @@ def sentiment_of(rating: Column) -> Column:
             .when(r.isin(4, 5), F.lit("positive")))
 
 
-def review_date(text: Column, as_of: Column) -> Column:
-    """Review date from the page's date text; relative forms count months back from ``as_of``."""
+def review_date(text: Column, as_of: Column, strict_units: bool = False) -> Column:
+    """Review date from the page's date text; relative forms count months back from ``as_of``.
+
+    Pages write relative dates as 'N <unit> ago'; by default N counts months
+    whatever the unit, as the captured pages were read historically. With
+    ``strict_units`` days, weeks, months and years are honoured.
+    """
     india = F.regexp_extract(text, r"Reviewed in India on (\d{1,2} [A-Za-z]+ \d{4})\s*$", 1)
     us = F.regexp_extract(text, r"Reviewed in the United States on ([A-Za-z]+ \d{1,2}, \d{4})\s*$", 1)
     ago = F.regexp_extract(text, r"^\s*(\d+)\s+\S.*\bago\s*$", 1)
     month = F.regexp_extract(text, r"^\s*([A-Za-z]{3}, \d{4})\s*$", 1)
+    n = ago.try_cast("int")
+    if strict_units:
+        unit = F.lower(F.regexp_extract(text, r"^\s*\d+\s+([A-Za-z]+)", 1))
+        back = (F.when(unit.startswith("day"), F.date_sub(as_of, n))
+                .when(unit.startswith("week"), F.date_sub(as_of, n * 7))
+                .when(unit.startswith("year"), F.add_months(as_of, -n * 12))
+                .otherwise(F.add_months(as_of, -n)))
+    else:
+        back = F.add_months(as_of, -n)
     return (
         F.when(india != "", F.try_to_date(india, "d MMMM yyyy"))
         .when(us != "", F.try_to_date(us, "MMMM d, yyyy"))
-        .when(ago != "", F.add_months(as_of, -ago.try_cast("int")))
+        .when(ago != "", back)
         .when(F.trim(text) == "Today", as_of)
         .when(month != "", F.try_to_date(month, "MMM, yyyy"))
     )

@@ -19,6 +19,8 @@ from settlekit.functions import text
 
 OFFER_TYPE = "array<struct<pos:int,seller:string,price:decimal(18,2),rating_count:bigint>>"
 REVIEW_TYPE = "array<struct<pos:int,heading:string,text:string,review_date:date,rating:double>>"
+# Timestamps in written documents keep microseconds.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 GALLERY_SCHEMA = ("array<struct<hiRes:string,thumb:string,large:string,"
                   "main:map<string,array<int>>,variant:string,lowRes:string>>")
 
@@ -327,7 +329,7 @@ def write_product_documents(records: DataFrame, path: str) -> None:
         F.col("iso_code").alias("p_iso_code"), F.col("channel").alias("p_channel"), "iso_code", "channel", "asin",
         F.array(F.struct(*[F.col(c) for c in records.columns])).alias("data"))
     (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("p_iso_code", "p_channel").json(path))
+     .option("timestampNTZFormat", JSON_TIMESTAMP).partitionBy("p_iso_code", "p_channel").json(path))
 
 
 LISTING_KEYS = ["country_iso", "channel", "item_id", "user_id"]

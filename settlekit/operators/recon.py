@@ -56,9 +56,12 @@ def ledger_in_scope(
     date_from,
     date_to,
     excluded_statuses: Sequence[str] = (),
+    stores: Sequence[str] | None = None,
 ) -> DataFrame:
     """Ledger rows of the given marketplaces inside ``[date_from 00:00, date_to 00:00]``.
 
+    ``stores`` optionally restricts the ledger to chosen stores (ignored when empty).
+
     The store filter is a semi join, so a store listed twice never duplicates
     ledger rows; the date and status predicates are pushed to the scan. The
     store list is small and the planner broadcasts it from its size estimate
@@ -67,10 +70,12 @@ def ledger_in_scope(
     rows = ledger.where(F.col("sale_date").between(day_start(date_from), day_start(date_to)))
     if excluded_statuses:
         rows = rows.where(not_in_keep_null(F.col("sale_status"), excluded_statuses))
-    stores = stores_of_types(channels, channel_types)
+    if stores:
+        rows = rows.where(F.col("sellerId").isin(list(stores)))
+    typed = stores_of_types(channels, channel_types)
     return rows.join(
-        stores,
-        (rows["tenant_id"] == stores["tenant_id"]) & (rows["sellerId"] == stores["store_id"]),
+        typed,
+        (rows["tenant_id"] == typed["tenant_id"]) & (rows["sellerId"] == typed["store_id"]),
         "left_semi",
     )
 
