@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from settlekit.functions import text
@@ -19,6 +20,7 @@ from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, month_key
 from settlekit.operators import audit, ingest, recon
 from settlekit.operators.upsert import upsert
 from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
+from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.versioned import VersionedTable
 from settlekit.streaming.common import file_stream, once_per_batch, upsert_sink
 
@@ -58,6 +60,17 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
 
 
 STATEMENT_LINE_KEYS = ["tenant_id", "store_id", "nk", "event_sub_type", "upload_id"]
+STATEMENT_LINES = T.StructType([
+    T.StructField("tenant_id", T.LongType()), T.StructField("store_id", T.StringType()),
+    T.StructField("nk", T.StringType()), T.StructField("event_sub_type", T.StringType()),
+    T.StructField("upload_id", T.LongType()), T.StructField("amount", T.DecimalType(28, 2)),
+    T.StructField("rows", T.LongType()),
+])
+RECON_TABLE = T.StructType([
+    T.StructField("tenant_id", T.LongType()), T.StructField("order_item_id", T.StringType()),
+    T.StructField("statement_amount", T.DecimalType(18, 2)), T.StructField("ledger_amount", T.DecimalType(18, 2)),
+    T.StructField("difference", T.DecimalType(18, 2)), T.StructField("recon_class", T.StringType()),
+])
 
 
 def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame, channels: DataFrame,
@@ -66,23 +79,34 @@ def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame,
     """Keep the sales-report reconciliation current as report lines stream in.
 
     Lines are summed per (tenant, store, item, event, upload) in Spark's state
-    store (update mode); each micro-batch upserts the changed sums into the
-    line table and recomputes the reconciliation from it, so a late upload that
-    supersedes an earlier one takes effect when it arrives.
+    store (update mode). Each micro-batch upserts the changed sums into a
+    tenant-partitioned line table and recomputes the reconciliation of the
+    tenants it touched only, replacing their partitions of the result table,
+    so a late upload that supersedes an earlier one takes effect when it
+    arrives and untouched tenants cost nothing. The result starts as the
+    ledger-only reconciliation of every tenant.
     """
-    lines_table = VersionedTable(spark, lines_path)
-    result_table = VersionedTable(spark, result_path)
+    lines_table = PartitionedTable(spark, lines_path, STATEMENT_LINES)
+    result = PartitionedTable(spark, result_path, RECON_TABLE)
+    log = ProgressLog(spark, f"{result_path}_progress")
+    if "initial" not in log.tags():
+        lines_table.create(spark.createDataFrame([], STATEMENT_LINES))
+        result.create(recon.flipkart_recon_from_lines(lines_table.read(), ledger, channels, date_from, date_to))
+        log.add("initial")
     sums = (file_stream(spark, source, SALES_REPORT).transform(recon.flipkart_statement_lines)
             .groupBy(*STATEMENT_LINE_KEYS)
             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
 
     def work(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch:{batch_id}"
-        if tag not in lines_table.tags():
-            lines_table.commit(upsert(lines_table.current(), batch, STATEMENT_LINE_KEYS), tag)
-        if tag not in result_table.tags():
-            current = lines_table.current()
-            result_table.commit(recon.flipkart_recon_from_lines(current, ledger, channels, date_from, date_to), tag)
+        if tag in log.tags():
+            return
+        lines_table.replace_partitions(upsert(lines_table.partitions_of(batch), batch, STATEMENT_LINE_KEYS))
+        touched = batch.select("tenant_id").distinct()
+        led = ledger.join(touched, "tenant_id", "left_semi")
+        result.replace_partitions(recon.flipkart_recon_from_lines(
+            lines_table.partitions_of(batch), led, channels, date_from, date_to))
+        log.add(tag)
 
     return _start(sums.writeStream.outputMode("update").foreachBatch(work), checkpoint, available_now)
 
