@@ -119,7 +119,3 @@ def apply_sheets(ledger: DataFrame, report: DataFrame) -> DataFrame:
 
     return joined.select(*[pick(c).alias(c) for c in LEDGER_OUT])
 
-
-def sheet_order(report: DataFrame) -> DataFrame:
-    """Distinct sheets with their application order."""
-    return report.groupBy("upload_id").agg(F.min("uploaded_at").alias("uploaded_at"))

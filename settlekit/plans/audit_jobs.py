@@ -105,36 +105,40 @@ BACKFILL_SCHEMA = ("tenant_id bigint, marketplace string, item_id string, order_
 
 def backfill_into(spark: SparkSession, base_dir: str, table_path: str, month_from, month_to,
                   months_per_step: int = 6) -> DataFrame:
-    """Both audits for every month from ``month_from`` to ``month_to`` into a versioned variance table.
+    """Both audits for every month from ``month_from`` to ``month_to`` into a tenant-partitioned variance table.
 
     Month m audits the window [m 00:00, first of next month 00:00]; its rows are
     upserted by (tenant, marketplace, item_id), a later month replacing an
     earlier one. Months are processed in steps of ``months_per_step``: a step
     audits all its months in one pass (each row tagged with its month), keeps
-    the latest month per key and upserts the result; its commit records the
-    months it completed. A restarted run skips completed months and resumes
-    with the first unfinished one, and the final table equals a run that
-    upserted month after month.
+    the latest month per key, upserts the result into the partitions of the
+    tenants it touches, and records the months it completed. A restarted run
+    skips recorded months and resumes with the first unfinished one; the final
+    table equals a run that upserted month after month.
     """
+    from pyspark.sql import types as T
+
     from settlekit.functions.dates import month_starts
     from settlekit.operators.upsert import upsert
-    from settlekit.sources.versioned import VersionedTable
-
-    table = VersionedTable(spark, table_path)
-    done = {m for tag in table.tags() if tag.startswith("months:") for m in tag[len("months:"):].split(",")}
+    from settlekit.sources.partitioned import PartitionedTable, ProgressLog
+
+    schema = T._parse_datatype_string(BACKFILL_SCHEMA)
+    table = PartitionedTable(spark, table_path, schema)
+    log = ProgressLog(spark, f"{table_path}_progress")
+    if "initial" not in log.tags():
+        table.create(spark.createDataFrame([], schema))
+        log.add("initial")
+    done = {m for tag in log.tags() if tag.startswith("months:") for m in tag[len("months:"):].split(",")}
     todo = [m for m in month_starts(month_from, month_to) if m.isoformat() not in done]
-    current = table.current()
     inp = _inputs(spark, base_dir)
     for i in range(0, len(todo), months_per_step):
         step = todo[i:i + months_per_step]
         # Completed months always form a prefix, so a step is a run of consecutive months.
         rows = audit.both_audits(inp, audit.AuditWindows(step[0], step[-1], monthly=True))
         latest = upsert(None, rows.select(*BACKFILL_COLUMNS, "win"), VARIANCE_KEYS, order=F.col("win"))
-        current = table.commit(upsert(current, latest.drop("win"), VARIANCE_KEYS),
-                               "months:" + ",".join(m.isoformat() for m in step))
-    if current is None:
-        return spark.createDataFrame([], BACKFILL_SCHEMA)
-    return current
+        table.upsert_rows(latest.drop("win"), VARIANCE_KEYS)
+        log.add("months:" + ",".join(m.isoformat() for m in step))
+    return table.read().select(*BACKFILL_COLUMNS)
 
 
 def shipping_audit_backfill(spark: SparkSession, base_dir: str, month_from: str = DEFAULT_FROM,

@@ -1,6 +1,6 @@
-"""A tenant-partitioned Parquet table updated partition by partition, and a progress log.
+"""A partitioned Parquet table updated partition by partition, and a progress log.
 
-Incremental loads touch few tenants per step. Instead of rewriting the whole
+Incremental loads touch few partitions (tenants, months, key buckets) per step. Instead of rewriting the whole
 table, a step reads only the partitions it touches (partition pruning through
 a semi join with the step's tenants), computes their new content, stages it,
 and replaces exactly those partitions with Spark's dynamic partition
@@ -57,15 +57,6 @@ class PartitionedTable:
         self.schema = schema
         self.partition_col = partition_col
 
-    def exists(self) -> bool:
-        try:
-            self.read().limit(1).count()
-            return True
-        except Exception as err:
-            if _missing(err):
-                return False
-            raise
-
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
@@ -93,6 +84,14 @@ class PartitionedTable:
         _delete(self.spark, stage)
 
 
+    def upsert_rows(self, rows: DataFrame, keys: list[str]) -> None:
+        """Insert or replace ``rows`` by ``keys`` (the partition column among them), rewriting only
+        the partitions the rows fall in."""
+        from settlekit.operators.upsert import upsert
+
+        self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys))
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this table created in the same step."""
     jvm = spark.sparkContext._jvm

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.operators.upsert import upsert
-from settlekit.sources.versioned import VersionedTable
+from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -22,25 +21,18 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
             .option("latestFirst", "false").parquet(source))
 
 
-def once_per_batch(table: VersionedTable, work: Callable[[DataFrame, int], DataFrame | None]):
-    """foreachBatch body that commits at most once per micro-batch id (safe on replay after a failure)."""
+def upsert_sink(table: PartitionedTable, log: ProgressLog, keys: Sequence[str]):
+    """foreachBatch body upserting each micro-batch's rows by ``keys`` into the partitions they fall in;
+    the batch id is recorded afterwards, so a replayed batch is skipped."""
     def run(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch:{batch_id}"
-        if tag in table.tags():
+        if tag in log.tags():
             return
-        result = work(batch, batch_id)
-        if result is not None:
-            table.commit(result, tag)
+        table.upsert_rows(batch, list(keys))
+        log.add(tag)
     return run
 
 
-def upsert_sink(table: VersionedTable, keys: Sequence[str]):
-    """foreachBatch body upserting each micro-batch's rows into ``table`` by ``keys``."""
-    def work(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return upsert(table.current(), batch, keys)
-    return once_per_batch(table, work)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Block until an available-now query has consumed all input."""
     query.awaitTermination()

@@ -19,10 +19,10 @@ from settlekit.functions import text
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, month_key
 from settlekit.operators import audit, ingest, recon
 from settlekit.operators.upsert import upsert
-from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
+from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
 from settlekit.sources.versioned import VersionedTable
-from settlekit.streaming.common import file_stream, once_per_batch, upsert_sink
+from settlekit.streaming.common import file_stream, upsert_sink
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -40,7 +40,6 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
     is then recorded, so a batch replayed after a restart is skipped.
     """
     from settlekit.plans.ingest_jobs import LEDGER_TABLE
-    from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 
     table = PartitionedTable(spark, table_path, LEDGER_TABLE)
     log = ProgressLog(spark, f"{table_path}_progress")
@@ -111,9 +110,37 @@ def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame,
     return _start(sums.writeStream.outputMode("update").foreachBatch(work), checkpoint, available_now)
 
 
+CAPTURE_BUCKETS = 64
+LATEST_CAPTURES = T.StructType([
+    T.StructField("asin", T.StringType()), T.StructField("iso_code", T.StringType()),
+    T.StructField("capture_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("price", T.DecimalType(18, 2)), T.StructField("rating_avg", T.DoubleType()),
+    T.StructField("reviews_count", T.IntegerType()), T.StructField("bucket", T.IntegerType()),
+])
+LATE_UPLOADS = T.StructType([
+    T.StructField("store_id", T.StringType()), T.StructField("month_key", T.StringType()),
+    T.StructField("lines", T.LongType()), T.StructField("late_lines", T.LongType()),
+    T.StructField("max_delay_days", T.IntegerType()),
+])
+
+
+def _partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_col: str):
+    table = PartitionedTable(spark, path, schema, partition_col)
+    log = ProgressLog(spark, f"{path}_progress")
+    if "initial" not in log.tags():
+        table.create(spark.createDataFrame([], schema))
+        log.add("initial")
+    return table, log
+
+
 def capture_latest_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Latest capture per (asin, iso_code); late captures only win if they are newer."""
+    """Latest capture per (asin, iso_code); late captures only win if they are newer.
+
+    The state store keeps one row per product; each micro-batch upserts the
+    changed products into a table partitioned by a hash bucket of the product,
+    so only the buckets a batch touches are rewritten.
+    """
     caps = file_stream(spark, source, PRODUCT_RECORDS).select(
         "asin", "iso_code", F.struct(
             "fetched_at", "capture_id",
@@ -122,8 +149,10 @@ def capture_latest_stream(spark: SparkSession, source: str, table_path: str, che
             F.size("review_texts").alias("reviews_count")).alias("c"))
     latest = caps.groupBy("asin", "iso_code").agg(
         F.max_by("c", F.struct(F.col("c.fetched_at"), F.col("c.capture_id"))).alias("c")).select(
-        "asin", "iso_code", "c.capture_id", "c.fetched_at", "c.price", "c.rating_avg", "c.reviews_count")
-    sink = upsert_sink(VersionedTable(spark, table_path), ["asin", "iso_code"])
+        "asin", "iso_code", "c.capture_id", "c.fetched_at", "c.price", "c.rating_avg", "c.reviews_count",
+        F.pmod(F.xxhash64("asin", "iso_code"), F.lit(CAPTURE_BUCKETS)).cast("int").alias("bucket"))
+    table, log = _partitioned(spark, table_path, LATEST_CAPTURES, "bucket")
+    sink = upsert_sink(table, log, ["bucket", "asin", "iso_code"])
     return _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
@@ -133,7 +162,8 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
 
     The upload month is the event time: with a watermark on it, a month's
     aggregation state is dropped once later months have arrived, so state
-    stays bounded by the stores active in the open months.
+    stays bounded by the stores active in the open months. Results land in a
+    table partitioned by month; a batch rewrites only the months it updates.
     """
     lines = file_stream(spark, source, SALES_REPORT).select(
         "store_id", "uploaded_at", "order_date",
@@ -146,7 +176,8 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
                F.max(F.floor(F.col("delay_s") / 86400)).cast("int").alias("max_delay_days"))
            .select("store_id", month_key(F.col("month_start")).alias("month_key"), "lines", "late_lines",
                    "max_delay_days"))
-    sink = upsert_sink(VersionedTable(spark, table_path), ["store_id", "month_key"])
+    table, log = _partitioned(spark, table_path, LATE_UPLOADS, "month_key")
+    sink = upsert_sink(table, log, ["month_key", "store_id"])
     return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
