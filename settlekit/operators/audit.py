@@ -157,8 +157,8 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     return _finish(led, "amazon", F.col("az_applied_weight"), F.col("az_applicable_weight"), fee)
 
 
-def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
-    """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
+def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Qualified flipkart rows (in scope, with a settlement line) with the warehouse-source flag ``_from_wh``."""
     windows = _as_windows(date_from, date_to)
     stores = stores_of_types(inp.channels, ("flipkart",))
     led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(
@@ -174,11 +174,24 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     wh = wh.withColumnRenamed("store_id", "_wh_store")
     led = led.join(wh, led["sellerId"] == wh["_wh_store"], "left").drop("_wh_store")
     led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
-    led = led.withColumn("_from_wh", F.col("whid").isNull() & F.col("wh_postal").isNotNull())
-    # Whole-set switch per window: when any row of the window is warehouse-sourced, only
-    # those rows are audited. The flag is a one-row-per-window aggregate joined back.
-    flags = led.groupBy(F.col("win").alias("_flag_win")).agg(F.max("_from_wh").alias("_switch"))
-    led = led.join(F.broadcast(flags), led["win"] == flags["_flag_win"], "inner").drop("_flag_win")
+    return led.withColumn("_from_wh", F.col("whid").isNull() & F.col("wh_postal").isNotNull())
+
+
+def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
+    """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id.
+
+    ``switch`` fixes the warehouse switch when the caller knows it for the whole
+    set (an incremental re-audit of a few items); by default it is derived
+    from the rows of each window.
+    """
+    led = warehouse_sourced(inp, date_from, date_to)
+    if switch is None:
+        # Whole-set switch per window: when any row of the window is warehouse-sourced, only
+        # those rows are audited. The flag is a one-row-per-window aggregate joined back.
+        flags = led.groupBy(F.col("win").alias("_flag_win")).agg(F.max("_from_wh").alias("_switch"))
+        led = led.join(F.broadcast(flags), led["win"] == flags["_flag_win"], "inner").drop("_flag_win")
+    else:
+        led = led.withColumn("_switch", F.lit(switch))
     led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
         "_source", F.when(F.col("_switch"), F.col("wh_postal")).otherwise(F.col("store_pickup_pincode")))
     led = _pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
@@ -205,11 +218,11 @@ def project(audit: DataFrame) -> DataFrame:
     return audit.select(*AUDIT_COLUMNS)
 
 
-def both_audits(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+def both_audits(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
     """Union of both marketplaces' audit frames (with win, tier, payment_id, sales_id)."""
     extra = ["win", "tier", "payment_id", "sales_id"]
     az = amazon_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
-    fk = flipkart_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
+    fk = flipkart_audit_rows(inp, date_from, date_to, switch).select(*AUDIT_COLUMNS, *extra)
     return az.unionByName(fk)
 
 

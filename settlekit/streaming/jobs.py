@@ -21,7 +21,6 @@ from settlekit.operators import audit, ingest, recon
 from settlekit.operators.upsert import upsert
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
-from settlekit.sources.versioned import VersionedTable
 from settlekit.streaming.common import file_stream, upsert_sink
 
 
@@ -182,30 +181,71 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
 
 
 VARIANCE_COLUMNS = ["tenant_id", "marketplace", "item_id", "order_id", "applied_fee", "applicable_fee", "gap"]
+VARIANCE_TABLE = T.StructType([
+    T.StructField("tenant_id", T.LongType()), T.StructField("marketplace", T.StringType()),
+    T.StructField("item_id", T.StringType()), T.StructField("order_id", T.StringType()),
+    T.StructField("applied_fee", T.DoubleType()), T.StructField("applicable_fee", T.DoubleType()),
+    T.StructField("gap", T.DoubleType()),
+])
+SWITCH_ON = "warehouse-switch:on"
 
 
 def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.AuditInputs, payments_path: str,
                              table_path: str, checkpoint: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
                              available_now: bool = True) -> StreamingQuery:
-    """Re-audit as settlement lines arrive and refresh the variance table.
-
-    Arriving lines are appended to a settlement table; each micro-batch then
-    audits the ledger against every settlement seen so far. The flipkart audit
-    chooses its pincode source for the whole set, so a batch refreshes the
-    whole variance table rather than only the items it touched.
+    """Audit shipping fees as settlement lines arrive, keeping a tenant-partitioned variance table current.
+
+    Arriving lines are stored per micro-batch. A batch re-audits only the
+    orders (amazon) and order items (flipkart) its lines settle: their ledger
+    rows and settlement lines are selected by key, audited, and replace those
+    keys' rows in the partitions of the tenants involved. The flipkart audit's
+    warehouse switch is a whole-set decision; it can only turn on as lines
+    arrive, and it is checked on each batch's own lines. The batch that turns
+    it on re-audits the whole set once; later batches audit with it fixed.
     """
-    pay_table = VersionedTable(spark, payments_path)
-    var_table = VersionedTable(spark, table_path)
+    from dataclasses import replace
+
+    variance = PartitionedTable(spark, table_path, VARIANCE_TABLE)
+    log = ProgressLog(spark, f"{table_path}_progress")
+    if "initial" not in log.tags():
+        variance.create(spark.createDataFrame([], VARIANCE_TABLE))
+        log.add("initial")
 
     def work(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch:{batch_id}"
-        if tag not in pay_table.tags():
-            seen = pay_table.current()
-            pay_table.commit(batch if seen is None else seen.unionByName(batch), tag)
-        if tag not in var_table.tags():
-            inp = audit.AuditInputs(**{**inputs.__dict__, "payments": pay_table.current()})
-            var_table.commit(audit.both_audits(inp, date_from, date_to).select(*VARIANCE_COLUMNS), tag)
+        if tag in log.tags():
+            return
+        batch.write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id:09d}")
+        seen = spark.read.schema(PAYMENTS).parquet(payments_path).select(*PAYMENTS.fieldNames())
+        switch_was_on = SWITCH_ON in log.tags()
+        turns_on = (not switch_was_on) and audit.warehouse_sourced(
+            replace(inputs, payments=batch), date_from, date_to).where("_from_wh").limit(1).count() > 0
+        if turns_on:
+            rows = audit.both_audits(replace(inputs, payments=seen), date_from, date_to, switch=True)
+            variance.create(rows.select(*VARIANCE_COLUMNS))
+            log.add(SWITCH_ON)
+        else:
+            by_order = batch.select("store_id", "order_id").distinct()
+            by_item = batch.select("store_id", "order_item_id").distinct()
+            led = inputs.ledger
+            sub = (led.join(by_order, (led["sellerId"] == by_order["store_id"]) & (led["order_id"] == by_order["order_id"]),
+                            "left_semi")
+                   .unionByName(led.join(by_item, (led["sellerId"] == by_item["store_id"])
+                                         & (led["order_item_id"] == by_item["order_item_id"]), "left_semi"))
+                   .dropDuplicates(["sales_id"]))
+            pays = (seen.join(by_order, ["store_id", "order_id"], "left_semi")
+                    .unionByName(seen.join(by_item, ["store_id", "order_item_id"], "left_semi"))
+                    .dropDuplicates(["payment_id"]))
+            rows = audit.both_audits(replace(inputs, ledger=sub, payments=pays), date_from, date_to,
+                                     switch=switch_was_on).select(*VARIANCE_COLUMNS)
+            stale_orders = sub.select("tenant_id", "order_id", F.lit("amazon").alias("marketplace"))
+            stale_items = sub.select("tenant_id", F.col("order_item_id").alias("item_id"),
+                                     F.lit("flipkart").alias("marketplace"))
+            kept = (variance.partitions_of(sub)
+                    .join(stale_orders, ["tenant_id", "marketplace", "order_id"], "left_anti")
+                    .join(stale_items, ["tenant_id", "marketplace", "item_id"], "left_anti"))
+            variance.replace_partitions(kept.unionByName(rows))
+        log.add(tag)
 
     stream = file_stream(spark, source, PAYMENTS)
     return _start(stream.writeStream.foreachBatch(work), checkpoint, available_now)
-
