@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions import text
-from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, date_lit, day_start, month_key
+from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, date_lit, month_key
 from settlekit.functions.nulls import null_safe_key
-from settlekit.operators import audit, lookups, phrases, recon
+from settlekit.operators import lookups, phrases, recon
 from settlekit.plans import audit_jobs, recon_jobs
 from settlekit.sources.tables import Tables
 

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from settlekit.operators import content, phrases
 from settlekit.sources.tables import PRODUCT_RECORDS, Tables
