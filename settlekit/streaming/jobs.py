@@ -3,9 +3,9 @@ and the settlement-driven fee audit.
 
 Every job reads a file stream, keeps its progress in a Structured Streaming
 checkpoint below the shared folder, and writes through ``foreachBatch`` into a
-versioned table whose commits are tagged with the micro-batch id; a batch
-replayed after a restart finds its tag and is skipped, so each input is
-applied exactly once.
+partitioned table, replacing only the partitions a micro-batch touches; the
+batch id is then recorded in a progress log, so a batch replayed after a
+restart finds its tag and is skipped and each input is applied exactly once.
 """
 
 from __future__ import annotations
