@@ -62,14 +62,21 @@ def pin_is_nonzero(pin: Column) -> Column:
 
 
 def _first_payment(payments: DataFrame, key: str) -> DataFrame:
-    """Smallest payment_id per (store_id, key) among lines with settlement details."""
-    pick = F.min_by(F.struct("payment_id", "extra_details", "shipping_fee"), F.col("payment_id"))
+    """Smallest payment_id per (store_id, key) among lines with settlement details.
+
+    The fee and zone are parsed from the details before the shuffle, so the
+    exchange carries a few narrow columns instead of the settlement text.
+    """
+    lines = payments.where(F.col("extra_details").isNotNull()).select(
+        "store_id", key, "payment_id", "shipping_fee",
+        lookups.handling_fee(F.col("extra_details")).alias("handling_fee"),
+        lookups.applied_zone_text(F.col("extra_details")).alias("pay_zone"))
+    pick = F.min_by(F.struct("payment_id", "handling_fee", "pay_zone", "shipping_fee"), F.col("payment_id"))
     return (
-        payments.where(F.col("extra_details").isNotNull())
-        .groupBy("store_id", key).agg(pick.alias("pay"))
+        lines.groupBy("store_id", key).agg(pick.alias("pay"))
         .select(F.col("store_id").alias("_pay_store"), F.col(key).alias("_pay_key"),
-                F.col("pay.payment_id").alias("payment_id"), F.col("pay.extra_details").alias("extra_details"),
-                F.col("pay.shipping_fee").alias("shipping_fee"))
+                F.col("pay.payment_id").alias("payment_id"), F.col("pay.handling_fee").alias("handling_fee"),
+                F.col("pay.pay_zone").alias("pay_zone"), F.col("pay.shipping_fee").alias("shipping_fee"))
     )
 
 
@@ -141,7 +148,7 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
     led = _pick_one(led, ["win", "tenant_id", "order_id"], order)
-    led = led.withColumn("applied_fee", lookups.handling_fee(F.col("extra_details")))
+    led = led.withColumn("applied_fee", F.col("handling_fee"))
     led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
     led = lookups.with_zone(led, inp.pincodes, F.col("store_pickup_pincode"), F.trim(F.col("pin_code")))
     led = lookups.with_product(led, inp.catalog)
@@ -195,7 +202,7 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool
     led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
         "_source", F.when(F.col("_switch"), F.col("wh_postal")).otherwise(F.col("store_pickup_pincode")))
     led = _pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
-    led = led.withColumn("applied_zone", lookups.applied_zone_text(F.col("extra_details")))
+    led = led.withColumn("applied_zone", F.col("pay_zone"))
     led = led.withColumn("applied_fee",
                          F.coalesce(F.abs(F.col("shipping_fee")), F.lit(0)).cast("decimal(18,2)").cast("double"))
     led = led.where((F.col("applied_zone") != "") & (F.col("applied_fee") != 0))
