@@ -24,10 +24,25 @@ from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
 from settlekit.streaming.common import file_stream, upsert_sink
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(df_writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes the number of state-store partitions of a stateful query.
+
+    A stateful query keeps the partition count it started with for the life of
+    its checkpoint, so it is chosen from the expected number of keys, not taken
+    from whatever the session's shuffle setting is at the time.
+    """
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    if spark is None or state_partitions is None:
+        return w.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFrame, table_path: str,
@@ -73,7 +88,8 @@ RECON_TABLE = T.StructType([
 
 def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame, channels: DataFrame,
                            lines_path: str, result_path: str, checkpoint: str, date_from=DEFAULT_FROM,
-                           date_to=DEFAULT_TO, available_now: bool = True) -> StreamingQuery:
+                           date_to=DEFAULT_TO, available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Keep the sales-report reconciliation current as report lines stream in.
 
     Lines are summed per (tenant, store, item, event, upload) in Spark's state
@@ -106,7 +122,8 @@ def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame,
             lines_table.partitions_of(batch), led, channels, date_from, date_to))
         log.add(tag)
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(work), checkpoint, available_now)
+    return _start(sums.writeStream.outputMode("update").foreachBatch(work), checkpoint, available_now, spark,
+                  state_partitions)
 
 
 CAPTURE_BUCKETS = 64
@@ -133,7 +150,7 @@ def _partitioned(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def capture_latest_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Latest capture per (asin, iso_code); late captures only win if they are newer.
 
     The state store keeps one row per product; each micro-batch upserts the
@@ -152,11 +169,13 @@ def capture_latest_stream(spark: SparkSession, source: str, table_path: str, che
         F.pmod(F.xxhash64("asin", "iso_code"), F.lit(CAPTURE_BUCKETS)).cast("int").alias("bucket"))
     table, log = _partitioned(spark, table_path, LATEST_CAPTURES, "bucket")
     sink = upsert_sink(table, log, ["bucket", "asin", "iso_code"])
-    return _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, spark,
+                  state_partitions)
 
 
 def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                       lateness_days: int = 45, available_now: bool = True) -> StreamingQuery:
+                       lateness_days: int = 45, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Lines, late lines and largest delay per store and upload month.
 
     The upload month is the event time: with a watermark on it, a month's
@@ -177,7 +196,8 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
                    "max_delay_days"))
     table, log = _partitioned(spark, table_path, LATE_UPLOADS, "month_key")
     sink = upsert_sink(table, log, ["month_key", "store_id"])
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, spark,
+                  state_partitions)
 
 
 VARIANCE_COLUMNS = ["tenant_id", "marketplace", "item_id", "order_id", "applied_fee", "applicable_fee", "gap"]
