@@ -40,5 +40,5 @@ def read_brand_list(spark: SparkSession, path: str) -> DataFrame:
     """JSON brand lists ``{page: [brand, ...]}`` (one document per file) to one row per page and brand."""
     from settlekit.operators.pages import flatten_brand_list
 
-    docs = spark.read.option("wholetext", True).text(path).withColumn("source", F.input_file_name())
+    docs = spark.read.option("wholetext", True).text(path).select("value", F.col("_metadata.file_path").alias("source"))
     return flatten_brand_list(docs, ["source"], "value")

@@ -73,3 +73,11 @@ def test_amazon_slab_labels(spark):
     got = spark.createDataFrame([(w,) for w in (0.0, 0.4, 0.5, 0.9, 1.0, 4.9, 5.0, 9.0)], "w double").select(
         rates.amazon_slab_label(F.col("w")).alias("l")).collect()
     assert [r.l for r in got] == ["0.0-0.5", "0.0-0.5", ">5.0", ">5.0", "1.0-5.0", "1.0-5.0", ">5.0", ">5.0"]
+
+
+def test_brand_list_documents(spark):
+    folder = tempfile.mkdtemp(prefix="brands-", dir="/tmp")
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{"1": ["Acme", " Zeta "], "2": ["Beta"]}')
+    rows = files.read_brand_list(spark, folder).collect()
+    assert sorted((r.page, r.pos, r.brand) for r in rows) == [("1", 1, "Acme"), ("1", 2, "Zeta"), ("2", 1, "Beta")]
