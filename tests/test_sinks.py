@@ -61,3 +61,13 @@ def test_snapshot_partitions_by_tenant_and_month(spark, sf001):
     back = spark.read.parquet(path)
     assert back.count() == Tables(spark, sf001).ledger_sales.count()
     assert all(d.startswith("tenant_id=") for d in os.listdir(path) if not d.startswith("_"))
+
+
+def test_product_documents_rewrite_replaces(spark, sf001):
+    records = content_jobs.product_record_build(spark, sf001)
+    path = os.path.join(_tmp("docs-"), "t")
+    content.write_product_documents(records, path)
+    content.write_product_documents(records, path)
+    docs = spark.read.json(path)
+    assert docs.count() == records.count()
+    assert set(docs.columns) >= {"iso_code", "channel", "asin", "data"}
