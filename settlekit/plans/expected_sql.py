@@ -12,8 +12,9 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Jobs with expected-result SQL; files starting with '_' are shared parts used by others."""
     folder = resources.files("settlekit.plans")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def load(name: str) -> str:
