@@ -68,5 +68,5 @@ SELECT tenant_id, order_id, order_item_id AS item_id, 'amazon' AS marketplace, w
        shipping_zone AS applied_zone, zone AS applicable_zone, applied_fee, applicable_fee,
        applied_fee - applicable_fee AS gap, sale_status, CAST(sale_date AS DATE) AS order_date,
        applied_w AS applied_weight, applicable_w AS applicable_weight, 'Shipping Fee' AS reco_head,
-       CASE WHEN zone IS NULL THEN 'source pincode unknown' END AS error_reason, tier, payment_id
+       CASE WHEN zone IS NULL THEN 'source pincode unknown' END AS error_reason, tier, payment_id, sales_id
 FROM g
