@@ -1,10 +1,9 @@
-"""Physical-plan helpers: checked broadcasts and lineage cuts.
+"""Physical-plan helpers: checked broadcasts and distributed ordered numbering.
 
-A lookup side is broadcast only after its row count has been checked against
-a bound; above the bound the join stays a shuffle join (and AQE may still
-convert it at run time from measured sizes). Lineage is cut with reliable
-checkpoints in the shared folder, never with local checkpoints, so a lost
-executor cannot take intermediate state with it.
+A derived side whose size Spark cannot estimate well (per-partition counts,
+per-tenant phrase lengths) is broadcast only after its row count has been
+checked against a bound; above the bound the join stays a shuffle join, and
+AQE may still convert it at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -12,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a lookup side is shipped to every executor.
-# Reference directories (pincodes, rate cards) are bounded by their domain;
-# store-level registries (channels, warehouses, tiers) by the number of stores.
+# Row bound under which a checked side is shipped to every executor.
 SMALL_LOOKUP_ROWS = 2_000_000
 
 
@@ -28,14 +25,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> Data
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder."""
-    from settlekit.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ordered_row_number(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
     """1-based row number within ``group_cols`` by ``order_cols`` (a total order), without
     funnelling a group through one task.
