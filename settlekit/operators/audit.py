@@ -184,6 +184,29 @@ def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     return led.withColumn("_from_wh", F.col("whid").isNull() & F.col("wh_postal").isNotNull())
 
 
+def warehouse_switch(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Windows (``_flag_win``) holding at least one warehouse-sourced qualified flipkart row.
+
+    Same rows as ``warehouse_sourced(...).where(_from_wh)``, found with semi joins
+    over key columns only (no settlement parsing, no first-payment choice), so
+    the switch costs a narrow pass instead of a second full one.
+    """
+    windows = _as_windows(date_from, date_to)
+    led = windows.apply(inp.ledger.select("tenant_id", "sellerId", "order_item_id", "sale_date", "pin_code",
+                                          "shipment_length", "whid"))
+    led = led.where(pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull() & F.col("whid").isNull())
+    stores = stores_of_types(inp.channels, ("flipkart",))
+    led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
+                   "left_semi")
+    wh = inp.warehouses.where(F.col("postal_code").isNotNull()).select(F.col("store_id").alias("_wh_store"))
+    led = led.join(wh, led["sellerId"] == wh["_wh_store"], "left_semi")
+    paid = inp.payments.where(F.col("extra_details").isNotNull()).select(
+        F.col("store_id").alias("_pay_store"), F.col("order_item_id").alias("_pay_item"))
+    led = led.join(paid, (led["sellerId"] == paid["_pay_store"]) & (led["order_item_id"] == paid["_pay_item"]),
+                   "left_semi")
+    return led.groupBy(F.col("win").alias("_flag_win")).agg(F.lit(True).alias("_switch"))
+
+
 def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
     """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id.
 
@@ -194,9 +217,11 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool
     led = warehouse_sourced(inp, date_from, date_to)
     if switch is None:
         # Whole-set switch per window: when any row of the window is warehouse-sourced, only
-        # those rows are audited. The flag is a one-row-per-window aggregate joined back.
-        flags = led.groupBy(F.col("win").alias("_flag_win")).agg(F.max("_from_wh").alias("_switch"))
-        led = led.join(F.broadcast(flags), led["win"] == flags["_flag_win"], "inner").drop("_flag_win")
+        # those rows are audited. The flag comes from narrow semi joins over key columns, a
+        # one-row-per-window table joined back.
+        flags = warehouse_switch(inp, date_from, date_to)
+        led = led.join(F.broadcast(flags), led["win"] == flags["_flag_win"], "left").drop("_flag_win")
+        led = led.withColumn("_switch", F.coalesce(F.col("_switch"), F.lit(False)))
     else:
         led = led.withColumn("_switch", F.lit(switch))
     led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
