@@ -149,3 +149,40 @@ def group_bounds(table: pa.Table, keys: list[str]) -> np.ndarray:
         values = table[key].to_numpy()
         change[1:] |= values[1:] != values[:-1]
     return np.append(np.flatnonzero(change), table.num_rows)
+
+
+class Tally:
+    """Counts of 64-bit keys, merged in memory and handed over when many are held."""
+
+    def __init__(self, limit: int = 1 << 21):
+        self.limit = limit
+        self.keys, self.counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
+        self._waiting = 0
+
+    def add(self, keys: np.ndarray) -> None:
+        keys = np.sort(keys)
+        bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, dtype=np.int64)
+        self._new.append((keys[bounds], np.diff(np.append(bounds, len(keys)))))
+        self._waiting += len(bounds)
+        if self._waiting > max(1 << 18, len(self.keys)):
+            self._merge()
+
+    def _merge(self) -> None:
+        keys = np.concatenate([self.keys, *(k for k, _ in self._new)])
+        counts = np.concatenate([self.counts, *(c for _, c in self._new)])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, dtype=np.int64)
+        self.keys = keys[bounds]
+        self.counts = np.add.reduceat(counts[order], bounds) if len(bounds) else self.counts[:0]
+        self._new, self._waiting = [], 0
+
+    def take(self, final: bool = False) -> tuple[np.ndarray, np.ndarray] | None:
+        """The held keys and counts, once there are many or at the end."""
+        if final or len(self.keys) > self.limit:
+            self._merge()
+            out = self.keys, self.counts
+            self.keys, self.counts = self.keys[:0], self.counts[:0]
+            return out
+        return None

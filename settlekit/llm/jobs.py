@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from settlekit.llm.decontamination import find_contamination
+from settlekit.llm.language_model import score_texts
 from settlekit.llm.near_duplicates import near_duplicates
 from settlekit.sources.tables import table_path
 
@@ -12,6 +15,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def id_remainder(divisor: int) -> Column:
+    """A stable split of documents: the checksum of doc_id as text modulo `divisor`; no id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), words=3, similarity=(85, 100))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under a byte model taught by six sevenths of them."""
+    return score_texts(table(spark, folder, "documents"), id_remainder(7) == 2)
