@@ -212,7 +212,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: tuple[int,
     threshold = similarity[0] / similarity[1]
     bands = band_count(threshold)
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    rows = settled(keyed.mapInArrow(_sketched(words, bands), "doc_id long, text_key long, n_shingles long, class long, sketch binary"))
+    rows = settled(keyed.mapInArrow(_sketched(words, bands), f"doc_id {dict(keyed.dtypes)['doc_id']}, text_key long, n_shingles long, class long, sketch binary"))
     classes = settled(
         rows.where("class is not null").groupBy("class")
         .agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "sketch"), F.struct("doc_id", "text_key")).alias("x"), F.min("doc_id").alias("first_id"))

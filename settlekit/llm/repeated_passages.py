@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import group_bounds, span_hashes, text_slices, whole_groups
+from settlekit.llm.arrays import span_hashes, text_slices, whole_groups
 from settlekit.llm.lineage import settled
 
 SPAN = 400
@@ -226,19 +226,34 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, core: int = CORE) -> Data
     )
 
 
-def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for text, spans in zip(batch["text"].cast(pa.large_binary()), batch["spans"].to_pylist()):
-            data = text.as_py() or b""
-            if spans:
-                cuts = [0, *(x for s in spans for x in (s["start"], s["end"])), len(data)]
-                data = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-            kept.append(data)
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in batch.schema.names if c != "text"), pa.array(kept, pa.binary())], names=[*(c for c in batch.schema.names if c != "text"), "kept"])
+def _character_edges(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The largest span within start and end that cuts no UTF-8 character."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def _without_spans(whole_characters: bool):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, spans in zip(batch["text"].cast(pa.large_binary()), batch["spans"].to_pylist()):
+                data = text.as_py() or b""
+                if spans:
+                    edges = [(s["start"], s["end"]) for s in spans]
+                    if whole_characters:
+                        edges = [_character_edges(data, *e) for e in edges]
+                    cuts = [0, *(x for e in edges for x in e), len(data)]
+                    data = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+                kept.append(data)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], batch["spans"], pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+
+    return run
 
 
-def remove_repeated_passages(documents: DataFrame, span: int = SPAN, core: int = CORE) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, span: int = SPAN, core: int = CORE, whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of `span` bytes that also starts elsewhere.
 
     `documents` has doc_id and text; other columns are ignored. Texts are taken
@@ -247,10 +262,11 @@ def remove_repeated_passages(documents: DataFrame, span: int = SPAN, core: int =
 
     Returns one row per document: doc_id, n_bytes, spans (removed runs as byte
     positions, disjoint and maximal) and kept (the remaining bytes, binary). A
-    null text counts as empty. Repeated rows are repeats of each other.
+    null text counts as empty. Repeated rows are repeats of each other. With
+    `whole_characters`, a character that a removed run would cut stays in `kept`.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     found = repeated_spans(texts, span, core)
     rows = texts.join(found, "text_key", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "spans", "text")
     shape = f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    return rows.mapInArrow(_without_spans, shape)
+    return rows.mapInArrow(_without_spans(whole_characters), shape)
