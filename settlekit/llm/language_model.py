@@ -14,7 +14,7 @@ A word-frequency score with add-one smoothing is returned beside it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ SLOTS = (1 << 8, 1 << 18, 1 << 19, 1 << 20, 1 << 21, 1 << 22)
 COMMON_WORDS = 1 << 17
 _EDGE = 255
 _MEMO = 1 << 21
+_READ = 1 << 20
 END_OF_TEXT = np.uint64(0x1F3D5B79A2C4E687)
 
 
@@ -133,26 +134,34 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def weighted_model(slot: np.ndarray, node: np.ndarray, above: np.ndarray, ones: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot: its node's tag, the estimate that the bit is 1, and that estimate's weight against longer contexts."""
+def weighted_model(read: Callable[[int, int], pa.Table]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per slot: its node's tag, the estimate that the bit is 1, and that estimate's weight against longer contexts.
+
+    `read` gives the nodes (slot, node, above, ones, total) of a range of slots,
+    so that only a part of them is in memory at a time.
+    """
+    ranges = [
+        (depth, at, min(at + _READ, sum(SLOTS[: depth + 1]))) for depth in range(DEPTH, -1, -1) for at in range(sum(SLOTS[:depth]), sum(SLOTS[: depth + 1]), _READ)
+    ]
     tags = np.zeros(sum(SLOTS), dtype=np.uint16)
+    for _, low, high in ranges:
+        part = read(low, high)
+        tags[part["slot"].to_numpy()] = tags_of(part["node"].to_numpy().view(np.uint64))
     chance, weight = np.full(len(tags), 0.5, dtype=np.float32), np.ones(len(tags), dtype=np.float16)
-    tags[slot] = tags_of(node.view(np.uint64))
-    below = None
-    for depth in range(DEPTH, -1, -1):
-        low = sum(SLOTS[:depth])
-        rows = (slot >= low) & (slot < low + SLOTS[depth])
-        at, n1, n = slot[rows], ones[rows].astype(float), total[rows].astype(float)
+    below = np.zeros(len(tags))
+    for depth, low, high in ranges:
+        part = read(low, high)
+        at, n1, n = part["slot"].to_numpy(), part["ones"].to_numpy().astype(float), part["total"].to_numpy().astype(float)
         chance[at] = (n1 + 0.5) / (n + 1)
         both = own = _log_gamma(n1 + 0.5) + _log_gamma(n - n1 + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
-        if below is not None:
-            both = np.logaddexp(own, below[at - low]) - math.log(2)
+        if depth < DEPTH:
+            both = np.logaddexp(own, below[at]) - math.log(2)
             weight[at] = np.exp(np.minimum(0, own - math.log(2) - both))
         if depth:
-            parents = above[rows].view(np.uint64)
+            parents = part["above"].to_numpy().view(np.uint64)
             places = slots_of(parents, depth - 1)
             kept = tags[places] == tags_of(parents)
-            below = np.bincount(places[kept] - sum(SLOTS[: depth - 1]), weights=both[kept], minlength=SLOTS[depth - 1])
+            np.add.at(below, places[kept], both[kept])
     return tags, chance, weight
 
 
@@ -212,12 +221,12 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     # At most COMMON_WORDS rows; all other words are looked up by a join.
     common = words.orderBy(F.desc("seen"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
     # All grams with the same two bytes before the last meet in one task, so most nodes are complete there.
-    nodes = (
+    nodes = settled(
         counted.where("kind = 1").select("key", "n").repartition(F.expr("key & 16776960")).mapInArrow(_nodes, "slot long, node long, above long, ones long, total long")
         .repartition("slot").groupBy("slot", "node").agg(F.min("above").alias("above"), F.sum("ones").alias("ones"), F.sum("total").alias("total"))
-        .groupBy("slot").agg(F.max(F.struct("total", "node", "above", "ones")).alias("x")).select("slot", "x.*").toArrow()
+        .groupBy("slot").agg(F.max(F.struct("total", "node", "above", "ones")).alias("x")).select("slot", "x.*")
     )
-    model = weighted_model(*(nodes[c].to_numpy() for c in ("slot", "node", "above", "ones", "total")))
+    model = weighted_model(lambda low, high: nodes.where(F.col("slot").between(low, high - 1)).toArrow())
     shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["seen"].to_numpy(), *model))
     floor = math.log10(total + distinct + 1)
 

@@ -91,8 +91,9 @@ def test_next_byte_probabilities_sum_to_one():
     grams, _ = lm.byte_grams(data, np.array([0, 5000]))
     counted = pa.RecordBatch.from_arrays([grams.view(np.int64), np.ones(len(grams), np.int64)], names=["key", "n"])
     rows = list(lm._nodes([counted]))
-    columns = [np.concatenate([r[c].to_numpy() for r in rows]) for c in ("slot", "node", "above", "ones", "total")]
-    scorer = lm.Scorer(*lm.weighted_model(*columns))
+    nodes = pa.Table.from_batches(rows)
+    slots = nodes["slot"].to_numpy()
+    scorer = lm.Scorer(*lm.weighted_model(lambda low, high: nodes.filter(pa.array((slots >= low) & (slots < high)))))
     for context in (grams[100], np.uint64(0)):
         every = (context & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
         assert abs(np.exp(scorer.fresh(every)).sum() - 1) < 1e-5
