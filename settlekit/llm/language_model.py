@@ -134,23 +134,23 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def weighted_model(read: Callable[[int, int], pa.Table]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def weighted_model(read: Callable[..., pa.Table]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per slot: its node's tag, the estimate that the bit is 1, and that estimate's weight against longer contexts.
 
-    `read` gives the nodes (slot, node, above, ones, total) of a range of slots,
-    so that only a part of them is in memory at a time.
+    `read` gives the asked columns (slot, tag, above, ones, total) of the nodes in
+    a range of slots, so that only a part of them is in memory at a time.
     """
     ranges = [
         (depth, at, min(at + _READ, sum(SLOTS[: depth + 1]))) for depth in range(DEPTH, -1, -1) for at in range(sum(SLOTS[:depth]), sum(SLOTS[: depth + 1]), _READ)
     ]
     tags = np.zeros(sum(SLOTS), dtype=np.uint16)
     for _, low, high in ranges:
-        part = read(low, high)
-        tags[part["slot"].to_numpy()] = tags_of(part["node"].to_numpy().view(np.uint64))
+        part = read(low, high, "slot", "tag")
+        tags[part["slot"].to_numpy()] = part["tag"].to_numpy()
     chance, weight = np.full(len(tags), 0.5, dtype=np.float32), np.ones(len(tags), dtype=np.float16)
     below = np.zeros(len(tags))
     for depth, low, high in ranges:
-        part = read(low, high)
+        part = read(low, high, "slot", "above", "ones", "total")
         at, n1, n = part["slot"].to_numpy(), part["ones"].to_numpy().astype(float), part["total"].to_numpy().astype(float)
         chance[at] = (n1 + 0.5) / (n + 1)
         both = own = _log_gamma(n1 + 0.5) + _log_gamma(n - n1 + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
@@ -224,9 +224,13 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     nodes = settled(
         counted.where("kind = 1").select("key", "n").repartition(F.expr("key & 16776960")).mapInArrow(_nodes, "slot long, node long, above long, ones long, total long")
         .repartition("slot").groupBy("slot", "node").agg(F.min("above").alias("above"), F.sum("ones").alias("ones"), F.sum("total").alias("total"))
-        .groupBy("slot").agg(F.max(F.struct("total", "node", "above", "ones")).alias("x")).select("slot", "x.*")
+        .groupBy("slot").agg(F.max(F.struct("total", "node", "above", "ones")).alias("x"))
+        .select(
+            F.col("slot").cast("int").alias("slot"), F.expr("cast(shiftrightunsigned(x.node, 48) as int) | 1").alias("tag"),
+            "x.above", F.col("x.ones").cast("float").alias("ones"), F.col("x.total").cast("float").alias("total"),
+        )
     )
-    model = weighted_model(lambda low, high: nodes.where(F.col("slot").between(low, high - 1)).toArrow())
+    model = weighted_model(lambda low, high, *columns: nodes.where(F.col("slot").between(low, high - 1)).select(*columns).toArrow())
     shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["seen"].to_numpy(), *model))
     floor = math.log10(total + distinct + 1)
 
