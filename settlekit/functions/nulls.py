@@ -41,15 +41,6 @@ def null_safe_key(col: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), col.cast("string")), F.lit(""))
 
 
-def decode_null_safe_key(col: Column) -> Column:
-    return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(F.substring(col, 2, 1 << 30))
-
-
 def missing(col: Column) -> Column:
     """Spreadsheet truthiness for measures: null or 0 count as missing."""
     return col.isNull() | (col == 0)
-
-
-def distinct_or_null_differs(a: Column, b: Column) -> Column:
-    """Inequality where two nulls are equal and one null differs."""
-    return ~a.eqNullSafe(b)

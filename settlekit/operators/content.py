@@ -11,11 +11,13 @@ shuffle - and row forms (one row per offer or review) are produced by
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settlekit.functions import text
+from settlekit.session import settled
 
 OFFER_TYPE = "array<struct<pos:int,seller:string,price:decimal(18,2),rating_count:bigint>>"
 REVIEW_TYPE = "array<struct<pos:int,heading:string,text:string,review_date:date,rating:double>>"
@@ -213,7 +215,9 @@ def review_words_by_class(captures: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- gallery and linked data
 
 def gallery_images(captures: DataFrame) -> DataFrame:
-    imgs = captures.select("capture_id", F.from_json(F.col("gallery_json"), GALLERY_SCHEMA).alias("g"))
+    # from_json also takes a single object for an array; such text gives no images.
+    listed = F.when(F.col("gallery_json").rlike(r"^\s*\["), F.col("gallery_json"))
+    imgs = captures.select("capture_id", F.from_json(listed, GALLERY_SCHEMA).alias("g"))
     imgs = imgs.select("capture_id", F.posexplode("g").alias("i", "img")).where(F.col("img").isNotNull())
     return imgs.select(
         "capture_id", (F.col("i") + 1).cast("int").alias("image_pos"),
@@ -318,18 +322,32 @@ def product_records(captures: DataFrame) -> DataFrame:
     )
 
 
+DOCUMENTS_PER_FILE = 20_000
+
+
 def write_product_documents(records: DataFrame, path: str) -> None:
     """One JSON document per capture, foldered by iso_code and channel.
 
-    The envelope is ``{iso_code, channel, asin, data: [record]}``. The folder of
-    each (iso_code, channel) is replaced as a whole (dynamic partition
-    overwrite), so rewriting the same captures replaces their documents.
+    The envelope is ``{iso_code, channel, asin, data: [record]}``. Documents of
+    captures in ``records`` are replaced and all others stay: only the folders
+    that ``records`` touches are rewritten, with their other documents merged in.
     """
+    folder = ["p_iso_code", "p_channel"]
     docs = records.select(
         F.col("iso_code").alias("p_iso_code"), F.col("channel").alias("p_channel"), "iso_code", "channel", "asin",
         F.array(F.struct(*[F.col(c) for c in records.columns])).alias("data"))
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("timestampNTZFormat", JSON_TIMESTAMP).partitionBy("p_iso_code", "p_channel").json(path))
+    try:
+        written = docs.sparkSession.read.schema(docs.schema).option("timestampNTZFormat", JSON_TIMESTAMP).json(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        capture = F.col("data")[0]["capture_id"].alias("capture_id")
+        others = written.join(docs.select(*folder).distinct(), folder, "left_semi").withColumn("capture_id", capture)
+        others = others.join(docs.select(capture), "capture_id", "left_anti").select(*docs.columns)
+        docs = settled(docs.unionByName(others))
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
+     .option("timestampNTZFormat", JSON_TIMESTAMP).partitionBy(*folder).json(path))
 
 
 LISTING_KEYS = ["country_iso", "channel", "item_id", "user_id"]

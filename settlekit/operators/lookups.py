@@ -198,24 +198,28 @@ def payment_fees(payments: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- rate cards
 
 CARD_ZONES = ("LOCAL", "ZONAL", "NATIONAL")
-_CARD_SCHEMA = "map<string,map<string,string>>"
+# Only these entries are read, so other entries of a card may hold anything.
+_CARD_SCHEMA = ", ".join(f"{name} map<string,string>" for name in ("WEIGHT_SLAB", *CARD_ZONES))
 
 
-def rate_card_rows(cards: DataFrame) -> DataFrame:
-    """One row per shipping card, zone and slab position present in both the slab list and the zone."""
+def _zone_arrays(cards: DataFrame) -> DataFrame:
+    """Per shipping card and zone: slab labels and rates by slab position."""
     parsed = (
         cards.where(F.col("fee_type") == "shipping_fee")
         .withColumn("j", F.from_json(F.col("extra_2"), _CARD_SCHEMA))
-        .where(F.col("j").isNotNull())
         .withColumn("labels", F.map_values(F.col("j")["WEIGHT_SLAB"]))
+        .where(F.col("labels").isNotNull())
     )
     zones = F.array(*[F.struct(F.lit(z).alias("zone"), F.map_values(F.col("j")[z]).alias("rates"))
                       for z in CARD_ZONES])
     per_zone = parsed.select("card_id", "valid_from", "valid_to", "labels", F.explode(zones).alias("z"))
-    per_zone = per_zone.where(F.col("z.rates").isNotNull())
-    pairs = F.arrays_zip(F.col("labels").alias("label"), F.col("z.rates").alias("rate"))
-    out = per_zone.select("card_id", "valid_from", "valid_to", F.col("z.zone").alias("zone"),
-                          F.posexplode(pairs).alias("slab_pos", "p"))
+    return per_zone.select("card_id", "valid_from", "valid_to", "labels", "z.*").where(F.col("rates").isNotNull())
+
+
+def rate_card_rows(cards: DataFrame) -> DataFrame:
+    """One row per shipping card, zone and slab position present in both the slab list and the zone."""
+    pairs = F.arrays_zip(F.col("labels").alias("label"), F.col("rates").alias("rate"))
+    out = _zone_arrays(cards).select("card_id", "valid_from", "valid_to", "zone", F.posexplode(pairs).alias("slab_pos", "p"))
     return (
         out.where(F.col("p.label").isNotNull() & F.col("p.rate").isNotNull())
         .select("card_id", "valid_from", "valid_to", "zone", F.col("slab_pos").cast("int"),
@@ -224,14 +228,10 @@ def rate_card_rows(cards: DataFrame) -> DataFrame:
 
 
 def card_slabs(cards: DataFrame) -> DataFrame:
-    """Per card and zone (Local/Zonal/National): slab labels and rates in slab order."""
-    rows = rate_card_rows(cards)
-    ordered = F.array_sort(F.collect_list(F.struct("slab_pos", "slab_label", "rate")))
-    return (
-        rows.groupBy("card_id", "valid_from", "valid_to", "zone").agg(ordered.alias("s"))
-        .select("card_id", "valid_from", "valid_to", F.initcap(F.col("zone")).alias("zone"),
-                F.col("s.slab_label").alias("labels"), F.col("s.rate").alias("rates"))
-    )
+    """Per card and zone (Local/Zonal/National): slab labels and rates in slab order; a missing rate stays a gap."""
+    return _zone_arrays(cards).select(
+        "card_id", "valid_from", "valid_to", F.initcap(F.col("zone")).alias("zone"), "labels",
+        F.transform("rates", lambda r: r.try_cast("int")).alias("rates"))
 
 
 def card_calendar(cards: DataFrame) -> DataFrame:
@@ -242,6 +242,8 @@ def card_calendar(cards: DataFrame) -> DataFrame:
     nested-loop range join.
     """
     valid = rate_card_rows(cards).select("card_id", "valid_from", "valid_to").distinct()
+    # A period that ends before it starts covers no day.
+    valid = valid.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
     days = valid.select(
         "card_id", "valid_from",
         F.explode(F.sequence(F.col("valid_from"),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import tokens
-from settlekit.plans.physical import broadcast_if_small
 
 _SEP = "\u0001"
 
@@ -25,7 +24,7 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     p = (phrases.distinct().withColumn("ptok", tokens(F.col("phrase")))
          .withColumn("n", F.size("ptok")).where(F.col("n") > 0)
          .withColumn("key", F.array_join("ptok", _SEP)))
-    lengths = broadcast_if_small(p.select(F.col("tenant_id").alias("_l_tenant"), F.col("n").alias("_n")).distinct())
+    lengths = p.select(F.col("tenant_id").alias("_l_tenant"), F.col("n").alias("_n")).distinct()
     grams = t.join(lengths, t["tenant_id"] == lengths["_l_tenant"], "inner").where(F.size("tok") >= F.col("_n"))
     grams = grams.select(
         "tenant_id", "text", "tok", F.col("_n").alias("n"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.functions.dates import day_start, month_starts, next_month
 from settlekit.operators import ingest
 from settlekit.session import new_run_dir
 from settlekit.sources import relational
@@ -14,6 +13,7 @@ from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import LEDGER, Tables
 
 LEDGER_TABLE = T.StructType([LEDGER[c] for c in ingest.LEDGER_OUT])
+SHEETS = T.StructType([T.StructField("uploaded_at", T.TimestampNTZType()), T.StructField("upload_id", T.LongType())])
 
 
 def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,37 +22,41 @@ def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.apply_sheets(t.ledger_sales, t.fk_sales_report)
 
 
-def ingest_sheets_resumable(spark: SparkSession, ledger: DataFrame, report: DataFrame, table_path: str) -> DataFrame:
-    """Apply sheets month by month of upload time into a tenant-partitioned ledger table.
+def ingest_sheets_resumable(spark: SparkSession, ledger: DataFrame, report: DataFrame, table_path: str,
+                            months_per_step: int = 12) -> DataFrame:
+    """Apply the sheets of ``report`` that a tenant-partitioned ledger table hasn't seen yet.
 
-    Each step takes every sheet uploaded in one calendar month (applied in
-    (uploaded_at, upload_id) order), reads only the ledger partitions of the
-    tenants those sheets belong to, and replaces exactly those partitions. The
-    step is then recorded in the progress log. A restarted run skips recorded
-    months and resumes with the first month holding an unapplied sheet; an
-    unrecorded step that was cut short is simply applied again, which changes
-    nothing it had already applied. Only month boundaries reach the driver.
+    A sheet is the rows of one (uploaded_at, upload_id). The applied ones are
+    listed beside the table, so a restarted or later run takes exactly the
+    others, whatever month they belong to. Each step applies the new sheets of
+    some months of upload time in order, and replaces only the partitions of
+    the tenants they belong to. A step that was cut short before its sheets
+    were listed is applied again, which changes nothing. Sheets that arrive
+    after later ones are applied when they arrive.
     """
     table = PartitionedTable(spark, table_path, LEDGER_TABLE)
     log = ProgressLog(spark, f"{table_path}_progress")
+    seen_path = f"{table_path}_sheets"
     if "initial" not in log.tags():
         table.create(ledger.select(*ingest.LEDGER_OUT))
+        spark.createDataFrame([], SHEETS).write.mode("append").parquet(seen_path)
         log.add("initial")
-    span = report.agg(F.min("uploaded_at").alias("a"), F.max("uploaded_at").alias("b")).first()
-    if span["a"] is not None:
-        for month in month_starts(span["a"].date(), span["b"].date()):
-            tag = f"month:{month.isoformat()}"
-            if tag in log.tags():
-                continue
-            sheets = report.where((F.col("uploaded_at") >= day_start(month))
-                                  & (F.col("uploaded_at") < day_start(next_month(month))))
-            table.replace_partitions(ingest.apply_sheets(table.partitions_of(sheets), sheets))
-            log.add(tag)
+    seen = spark.read.schema(SHEETS).parquet(seen_path)
+    new = report.join(seen, report["uploaded_at"].eqNullSafe(seen["uploaded_at"])
+                      & report["upload_id"].eqNullSafe(seen["upload_id"]), "left_anti")
+    # Sheets without an upload time come first, as in a single pass.
+    month = F.coalesce(F.trunc("uploaded_at", "month"), F.lit("0001-01-01").cast("date"))
+    months = [r.month for r in new.select(month.alias("month")).distinct().sort("month").collect()]
+    for at in range(0, len(months), months_per_step):
+        step = months[at:at + months_per_step]
+        sheets = new.where(month.between(step[0], step[-1]))
+        table.replace_partitions(ingest.apply_sheets(table.partitions_of(sheets), sheets), sheets)
+        sheets.select(*SHEETS.fieldNames()).distinct().write.mode("append").parquet(seen_path)
     return table.read()
 
 
 def run_sales_report_ingest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Resumable load of every sheet into a ledger table below the shared folder."""
+    """Resumable load of every sheet into a ledger table, by default a new one below the shared folder."""
     t = Tables(spark, base_dir)
     return ingest_sheets_resumable(spark, t.ledger_sales, t.fk_sales_report,
                                    table_path or new_run_dir(spark, "ledger"))

@@ -1,49 +1,34 @@
-"""Physical-plan helpers: checked broadcasts and distributed ordered numbering.
-
-A derived side whose size Spark cannot estimate well (per-partition counts,
-per-tenant phrase lengths) is broadcast only after its row count has been
-checked against a bound; above the bound the join stays a shuffle join, and
-AQE may still convert it at run time from measured sizes.
-"""
+"""Distributed ordered numbering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row bound under which a checked side is shipped to every executor.
-SMALL_LOOKUP_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast hint behind a size check; larger inputs keep a shuffle join."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+from settlekit.session import settled
 
 
 def ordered_row_number(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
     """1-based row number within ``group_cols`` by ``order_cols`` (a total order), without
     funnelling a group through one task.
 
-    Rows are range-partitioned and sorted by (group, order); within a partition
-    ``monotonically_increasing_id`` is consecutive, so a row's number is its
-    local offset plus the number of rows of its group in earlier partitions.
-    Those per-partition counts form a table of at most partitions x groups rows.
+    Rows are range-partitioned and sorted by (group, order), and written once
+    with their partition and place. A row's number is its place plus the number
+    of rows of its group in earlier partitions. Rows and counts come from the
+    same written copy: sorting again could cut the partitions elsewhere. The
+    counts form a table of at most partitions + groups rows.
     """
-    from pyspark.sql import Window
-
     keys = [*group_cols, *order_cols]
-    s = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = s.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    counts = broadcast_if_small(counts.select("_pid", *group_cols, "_before", "_first"))
-    joined = s.join(counts, ["_pid", *group_cols], "inner") if group_cols else s.join(counts, ["_pid"], "inner")
-    return joined.withColumn(out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
-        "_pid", "_mid", "_before", "_first")
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = settled(placed.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()))
+    groups = [F.col(c) for c in group_cols]
+    counts = placed.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        F.col("_part").alias("_in"), *[F.col(c).alias(f"_of_{c}") for c in group_cols],
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    same = placed["_part"] == counts["_in"]
+    for c in group_cols:
+        same &= placed[c].eqNullSafe(counts[f"_of_{c}"])
+    numbered = placed.join(counts, same).withColumn(out, (F.col("_place") + F.col("_shift")).cast("bigint"))
+    return numbered.select(*df.columns, out)

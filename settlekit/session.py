@@ -13,10 +13,11 @@ semantics explicit:
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_CONF = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
@@ -55,26 +56,32 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables that cut lineage, job progress logs and stream checkpoints
-    live below it. The setting is read from the session; a job never invents a
-    machine-local folder, because executors on other hosts could not see it.
+    live below it. The setting is read from the session. Only a single-process
+    session without it gets a temporary folder; on a cluster executors on other
+    hosts could not see one, so there the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        path = tempfile.mkdtemp(prefix="checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared folder from then on; survives lost executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 def local_fs_path(path: str) -> str:
     """Strip a ``file:`` scheme so small progress logs can use plain file I/O."""
     if path.startswith("file://"):
@@ -82,8 +89,3 @@ def local_fs_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_fs_path(path), exist_ok=True)
-    return path

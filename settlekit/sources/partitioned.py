@@ -15,9 +15,11 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("at", T.TimestampNTZType())])
+_LOG_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("step", T.LongType()),
+                            T.StructField("at", T.TimestampNTZType())])
 
 
 def _missing(err: Exception) -> bool:
@@ -26,70 +28,88 @@ def _missing(err: Exception) -> bool:
 
 
 class ProgressLog:
-    """Append-only list of completed step tags, stored as Parquet."""
+    """Append-only list of completed steps, stored as Parquet.
+
+    A step is a tag, or a tag with a number that only rises, such as a stream
+    with its batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._tags: set[str] | None = None
+
+    def _steps(self) -> dict[str, int]:
+        """The last number of every tag."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+            return {r.tag: r.last for r in log.groupBy("tag").agg(F.max("step").alias("last")).collect()}
+        except Exception as err:
+            if not _missing(err):
+                raise
+            return {}
 
     def tags(self) -> set[str]:
-        if self._tags is None:
-            try:
-                self._tags = {r.tag for r in self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select("tag").collect()}
-            except Exception as err:
-                if not _missing(err):
-                    raise
-                self._tags = set()
-        return set(self._tags)
-
-    def add(self, tag: str) -> None:
+        return set(self._steps())
+
+    def reached(self, tag: str, step: int) -> bool:
+        return self._steps().get(tag, -1) >= step
+
+    def add(self, tag: str, step: int = 0) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(tag, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self.tags()
-        self._tags.add(tag)
+        self.spark.createDataFrame([(tag, step, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class PartitionedTable:
+    """Rows of ``schema`` in one folder per value of ``partition_col``.
+
+    Besides its rows, a replaced partition holds a marker row, which readers
+    skip: a partition whose last row went away is thereby replaced too.
+    """
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "tenant_id"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
 
+    def _stored(self, path: str) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_row", T.BooleanType())])).parquet(path)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return self._stored(self.path).where("_row").select(*self.schema.fieldNames())
 
     def create(self, df: DataFrame) -> None:
         # No repartition by tenant: a tenant holding a third of the rows must not become one task.
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        rows = df.select(*self.schema.fieldNames(), F.lit(True).alias("_row"))
+        rows.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
 
     def partitions_of(self, keys: DataFrame) -> DataFrame:
         """Current rows of the partitions named in ``keys`` (a frame with the partition column)."""
         wanted = keys.select(self.partition_col).distinct()
         return self.read().join(wanted, self.partition_col, "left_semi")
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` with its rows.
+    def replace_partitions(self, df: DataFrame, touched: DataFrame) -> None:
+        """Replace the partitions named in ``touched`` (a frame with the partition column) with the rows of ``df``.
 
-        The new content is staged first, so the job never overwrites a path
-        it is reading from; then the staged partitions overwrite their
-        counterparts (dynamic partition overwrite), leaving others untouched.
+        A touched partition without rows in ``df`` ends up empty. The new content
+        is staged first, so the job never overwrites a path it is reading from;
+        then the staged partitions overwrite their counterparts (dynamic
+        partition overwrite), leaving others untouched.
         """
         stage = f"{self.path}_staging/{uuid.uuid4().hex[:12]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = df.select(*self.schema.fieldNames(), F.lit(True).alias("_row"))
+        markers = touched.select(self.partition_col).distinct().withColumn("_row", F.lit(False))
+        rows.unionByName(markers, allowMissingColumns=True).write.mode("errorifexists").parquet(stage)
+        (self._stored(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
         _delete(self.spark, stage)
 
-
     def upsert_rows(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert or replace ``rows`` by ``keys`` (the partition column among them), rewriting only
         the partitions the rows fall in."""
         from settlekit.operators.upsert import upsert
 
-        self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys))
+        self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys), rows)
 
 
 def _delete(spark: SparkSession, path: str) -> None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.sources.partitioned import PartitionedTable, ProgressLog
+from settlekit.sources.partitioned import ProgressLog
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -21,15 +21,23 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
             .option("latestFirst", "false").parquet(source))
 
 
-def upsert_sink(table: PartitionedTable, log: ProgressLog, keys: Sequence[str]):
-    """foreachBatch body upserting each micro-batch's rows by ``keys`` into the partitions they fall in;
-    the batch id is recorded afterwards, so a replayed batch is skipped."""
+def each_batch_once(spark: SparkSession, log: ProgressLog, checkpoint: str, apply: Callable[[DataFrame, str], None]):
+    """foreachBatch body that calls ``apply(batch, name)`` and records the batch, so that a replay is skipped.
+
+    Batch numbers restart with a new checkpoint, so they count per stream: the
+    id that Spark writes into the checkpoint is part of what is recorded and of
+    ``name``. The batch is computed once, however often ``apply`` reads it.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if tag in log.tags():
+        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        if log.reached(stream, batch_id):
             return
-        table.upsert_rows(batch, list(keys))
-        log.add(tag)
+        batch.persist()
+        try:
+            apply(batch, f"{stream}-{batch_id:09d}")
+        finally:
+            batch.unpersist()
+        log.add(stream, batch_id)
     return run
 
 

@@ -4,8 +4,8 @@ and the settlement-driven fee audit.
 Every job reads a file stream, keeps its progress in a Structured Streaming
 checkpoint below the shared folder, and writes through ``foreachBatch`` into a
 partitioned table, replacing only the partitions a micro-batch touches; the
-batch id is then recorded in a progress log, so a batch replayed after a
-restart finds its tag and is skipped and each input is applied exactly once.
+batch is then recorded in a progress log, so a batch replayed after a restart
+is skipped and each input is applied exactly once.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from settlekit.functions import text
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, month_key
 from settlekit.operators import audit, ingest, recon
-from settlekit.operators.upsert import upsert
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
-from settlekit.streaming.common import file_stream, upsert_sink
+from settlekit.streaming.common import each_batch_once, file_stream
 
 
 def _start(df_writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
@@ -61,15 +60,11 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
         table.create(ledger.select(*ingest.LEDGER_OUT))
         log.add("initial")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if tag in log.tags():
-            return
-        table.replace_partitions(ingest.apply_sheets(table.partitions_of(batch), batch))
-        log.add(tag)
+    def apply_batch(batch: DataFrame, name: str) -> None:
+        table.replace_partitions(ingest.apply_sheets(table.partitions_of(batch), batch), batch)
 
     stream = file_stream(spark, source, SALES_REPORT)
-    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, apply_batch)), checkpoint, available_now)
 
 
 STATEMENT_LINE_KEYS = ["tenant_id", "store_id", "nk", "event_sub_type", "upload_id"]
@@ -111,18 +106,14 @@ def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame,
             .groupBy(*STATEMENT_LINE_KEYS)
             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
 
-    def work(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if tag in log.tags():
-            return
-        lines_table.replace_partitions(upsert(lines_table.partitions_of(batch), batch, STATEMENT_LINE_KEYS))
+    def work(batch: DataFrame, name: str) -> None:
+        lines_table.upsert_rows(batch, STATEMENT_LINE_KEYS)
         touched = batch.select("tenant_id").distinct()
         led = ledger.join(touched, "tenant_id", "left_semi")
         result.replace_partitions(recon.flipkart_recon_from_lines(
-            lines_table.partitions_of(batch), led, channels, date_from, date_to))
-        log.add(tag)
+            lines_table.partitions_of(batch), led, channels, date_from, date_to), batch)
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(work), checkpoint, available_now, spark,
+    return _start(sums.writeStream.outputMode("update").foreachBatch(each_batch_once(spark, log, checkpoint, work)), checkpoint, available_now, spark,
                   state_partitions)
 
 
@@ -168,7 +159,7 @@ def capture_latest_stream(spark: SparkSession, source: str, table_path: str, che
         "asin", "iso_code", "c.capture_id", "c.fetched_at", "c.price", "c.rating_avg", "c.reviews_count",
         F.pmod(F.xxhash64("asin", "iso_code"), F.lit(CAPTURE_BUCKETS)).cast("int").alias("bucket"))
     table, log = _partitioned(spark, table_path, LATEST_CAPTURES, "bucket")
-    sink = upsert_sink(table, log, ["bucket", "asin", "iso_code"])
+    sink = each_batch_once(spark, log, checkpoint, lambda batch, _: table.upsert_rows(batch, ["bucket", "asin", "iso_code"]))
     return _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, spark,
                   state_partitions)
 
@@ -195,7 +186,7 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
            .select("store_id", month_key(F.col("month_start")).alias("month_key"), "lines", "late_lines",
                    "max_delay_days"))
     table, log = _partitioned(spark, table_path, LATE_UPLOADS, "month_key")
-    sink = upsert_sink(table, log, ["month_key", "store_id"])
+    sink = each_batch_once(spark, log, checkpoint, lambda batch, _: table.upsert_rows(batch, ["month_key", "store_id"]))
     return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, spark,
                   state_partitions)
 
@@ -231,11 +222,8 @@ def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.Aud
         variance.create(spark.createDataFrame([], VARIANCE_TABLE))
         log.add("initial")
 
-    def work(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
-        if tag in log.tags():
-            return
-        batch.write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id:09d}")
+    def work(batch: DataFrame, name: str) -> None:
+        batch.write.mode("overwrite").parquet(f"{payments_path}/batch={name}")
         seen = spark.read.schema(PAYMENTS).parquet(payments_path).select(*PAYMENTS.fieldNames())
         switch_was_on = SWITCH_ON in log.tags()
         turns_on = (not switch_was_on) and audit.warehouse_sourced(
@@ -264,8 +252,7 @@ def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.Aud
             kept = (variance.partitions_of(sub)
                     .join(stale_orders, ["tenant_id", "marketplace", "order_id"], "left_anti")
                     .join(stale_items, ["tenant_id", "marketplace", "item_id"], "left_anti"))
-            variance.replace_partitions(kept.unionByName(rows))
-        log.add(tag)
+            variance.replace_partitions(kept.unionByName(rows), sub)
 
     stream = file_stream(spark, source, PAYMENTS)
-    return _start(stream.writeStream.foreachBatch(work), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, work)), checkpoint, available_now)

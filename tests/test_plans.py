@@ -36,3 +36,17 @@ def test_ordered_row_number_matches_window(spark, sf001):
     ours = ordered_row_number(caps, ["iso_code"], ["capture_id"], "rn")
     ref = caps.withColumn("rn", F.row_number().over(Window.partitionBy("iso_code").orderBy("capture_id")))
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_numbering_of_many_rows_with_long_columns(spark):
+    """Several input partitions, a text column beside the keys, and an unequal share of the groups."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = spark.range(0, 300_000, numPartitions=7).select(
+        F.when(F.col("id") % 10 < 7, "IN").when(F.col("id") % 10 < 9, "US").alias("country"),
+        F.xxhash64("id").alias("key"), F.repeat(F.col("id").cast("string"), 12).alias("page"))
+    for groups in (["country"], []):
+        ours = ordered_row_number(rows, groups, [F.col("key").desc()], "n")
+        ref = rows.withColumn("n", F.row_number().over(Window.partitionBy(*groups).orderBy(F.col("key").desc())))
+        assert ours.count() == 300_000
+        assert ours.exceptAll(ref.select(*ours.columns)).isEmpty()

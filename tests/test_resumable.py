@@ -39,3 +39,15 @@ def test_ingest_resume_equals_one_pass(spark, sf001):
     ingest_jobs.ingest_sheets_resumable(spark, t.ledger_sales, early, path)  # a run that stopped early
     resumed = ingest_jobs.ingest_sheets_resumable(spark, t.ledger_sales, t.fk_sales_report, path)
     assert _rows(resumed) == _rows(ingest_jobs.sales_report_ingest(spark, small))
+
+
+def test_ingest_stopped_within_a_month(spark, sf001):
+    small = sf001.replace("sf0.01", "sf0.001")
+    t = Tables(spark, small)
+    path = tempfile.mkdtemp(prefix="ing-mid-", dir="/tmp")
+    early = t.fk_sales_report.where(F.col("uploaded_at") < "2021-03-15")
+    ingest_jobs.ingest_sheets_resumable(spark, t.ledger_sales, early, path, months_per_step=5)
+    resumed = ingest_jobs.ingest_sheets_resumable(spark, t.ledger_sales, t.fk_sales_report, path)
+    expected = _rows(ingest_jobs.sales_report_ingest(spark, small))
+    assert _rows(resumed) == expected
+    assert _rows(ingest_jobs.ingest_sheets_resumable(spark, t.ledger_sales, t.fk_sales_report, path)) == expected

@@ -4,10 +4,13 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.operators import content, recon
 from settlekit.plans import content_jobs, ingest_jobs, ledger_jobs, recon_jobs
 from settlekit.sources import relational
+from settlekit.sources.files import read_product_json
+from settlekit.sources.partitioned import PartitionedTable
 from settlekit.sources.tables import Tables
 
 
@@ -71,3 +74,24 @@ def test_product_documents_rewrite_replaces(spark, sf001):
     docs = spark.read.json(path)
     assert docs.count() == records.count()
     assert set(docs.columns) >= {"iso_code", "channel", "asin", "data"}
+
+
+def test_rewriting_some_product_documents_keeps_the_others(spark, sf001):
+    records = content_jobs.product_record_build(spark, sf001)
+    path = os.path.join(_tmp("docs-part-"), "t")
+    content.write_product_documents(records, path)
+    one = records.orderBy("capture_id").limit(1).withColumn("title", F.lit("changed"))
+    content.write_product_documents(one, path)
+    back = read_product_json(spark, os.path.join(path, "*", "*", "*.json"), records.schema)
+    assert back.count() == records.count()
+    assert [r.capture_id for r in back.where("title = 'changed'").collect()] == [one.first().capture_id]
+
+
+def test_a_partition_that_loses_its_last_row_is_emptied(spark):
+    table = PartitionedTable(spark, os.path.join(_tmp("part-"), "t"), T._parse_datatype_string("tenant_id long, v string"))
+    table.create(spark.createDataFrame([(1, "a"), (2, "b")], table.schema))
+    touched = spark.createDataFrame([(1,), (3,)], "tenant_id long")
+    table.replace_partitions(spark.createDataFrame([(3, "c")], table.schema), touched)
+    assert sorted(map(tuple, table.read().collect())) == [(2, "b"), (3, "c")]
+    table.replace_partitions(spark.createDataFrame([(1, "d")], table.schema), touched)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "d"), (2, "b")]

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.functions import rates, text
 from settlekit.operators import content
@@ -81,3 +82,26 @@ def test_brand_list_documents(spark):
         f.write('{"1": ["Acme", " Zeta "], "2": ["Beta"]}')
     rows = files.read_brand_list(spark, folder).collect()
     assert sorted((r.page, r.pos, r.brand) for r in rows) == [("1", 1, "Acme"), ("1", 2, "Zeta"), ("2", 1, "Beta")]
+
+
+def test_documents_of_many_lines(spark):
+    """Made-up documents: an indented array, an indented envelope, and two envelopes in one file."""
+    folder = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    texts = {
+        "a.json": '[\n  {\n    "asin": "X1",\n    "price": 1.5\n  },\n  {"asin": "X2"}\n]\n',
+        "b.json": '{\n  "asin": "X3",\n  "data": [\n    {"asin": "X3", "price": 2}\n  ]\n}',
+        "c.json": '{"data": [{"asin": "X4"}]}\n{"data": [{"asin": "X5"}]}\n',
+    }
+    for name, text_ in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text_)
+    df = files.read_product_json(spark, folder, T._parse_datatype_string("asin string, price double"))
+    assert sorted((r.asin, r.price) for r in df.collect()) == [("X1", 1.5), ("X2", None), ("X3", 2.0), ("X4", None), ("X5", None)]
+
+
+def test_brand_list_of_many_lines(spark):
+    folder = tempfile.mkdtemp(prefix="brand-lines-", dir="/tmp")
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{\n  "1": [\n    "Acme",\n    "Zeta"\n  ],\n  "2": ["Beta"]\n}\n')
+    rows = files.read_brand_list(spark, folder).collect()
+    assert sorted((r.page, r.pos, r.brand) for r in rows) == [("1", 1, "Acme"), ("1", 2, "Zeta"), ("2", 1, "Beta")]
