@@ -102,7 +102,7 @@ class PartitionedTable:
         rows.unionByName(markers, allowMissingColumns=True).write.mode("errorifexists").parquet(stage)
         (self._stored(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
-        _delete(self.spark, stage)
+        delete_staged(self.spark, stage)
 
     def upsert_rows(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert or replace ``rows`` by ``keys`` (the partition column among them), rewriting only
@@ -112,8 +112,8 @@ class PartitionedTable:
         self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys), rows)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this table created in the same step."""
+def delete_staged(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the same step has written."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.sources.partitioned import ProgressLog
+from settlekit.sources.partitioned import ProgressLog, delete_staged
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -26,18 +26,18 @@ def each_batch_once(spark: SparkSession, log: ProgressLog, checkpoint: str, appl
 
     Batch numbers restart with a new checkpoint, so they count per stream: the
     id that Spark writes into the checkpoint is part of what is recorded and of
-    ``name``. The batch is computed once, however often ``apply`` reads it.
+    ``name``. The batch is computed and written once, however often ``apply`` reads it.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
         if log.reached(stream, batch_id):
             return
-        batch.persist()
-        try:
-            apply(batch, f"{stream}-{batch_id:09d}")
-        finally:
-            batch.unpersist()
+        name = f"{stream}-{batch_id:09d}"
+        copy = f"{log.path}_batches/{name}"
+        batch.write.mode("overwrite").parquet(copy)
+        apply(spark.read.schema(batch.schema).parquet(copy), name)
         log.add(stream, batch_id)
+        delete_staged(spark, copy)
     return run
 
 
