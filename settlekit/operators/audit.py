@@ -80,7 +80,7 @@ def _first_payment(payments: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _pick_one(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+def pick_one(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order``."""
     cols = [c for c in rows.columns if c not in keys]
     picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), order).alias("_r"))
@@ -147,7 +147,7 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
-    led = _pick_one(led, ["win", "tenant_id", "order_id"], order)
+    led = pick_one(led, ["win", "tenant_id", "order_id"], order)
     led = led.withColumn("applied_fee", F.col("handling_fee"))
     led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
     led = lookups.with_zone(led, inp.pincodes, F.col("store_pickup_pincode"), F.trim(F.col("pin_code")))
@@ -226,7 +226,7 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool
         led = led.withColumn("_switch", F.lit(switch))
     led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
         "_source", F.when(F.col("_switch"), F.col("wh_postal")).otherwise(F.col("store_pickup_pincode")))
-    led = _pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
+    led = pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
     led = led.withColumn("applied_zone", F.col("pay_zone"))
     led = led.withColumn("applied_fee",
                          F.coalesce(F.abs(F.col("shipping_fee")), F.lit(0)).cast("decimal(18,2)").cast("double"))

@@ -288,21 +288,45 @@ def json_key_search(captures: DataFrame, key: str = "name") -> DataFrame:
 
 # --------------------------------------------------------------------------- links
 
-def link_ids(captures: DataFrame, created_at) -> DataFrame:
-    """New listing rows from product ids in captured links (amazon /dp/ID/, flipkart ?pid=ID)."""
-    links = captures.select(F.col("iso_code").alias("country_iso"), "user_id", F.explode("page_links").alias("link"))
+def linked_products(captures: DataFrame, *carried: str) -> DataFrame:
+    """One row per product id in a captured link (amazon /dp/ID/, flipkart ?pid=ID), with ``carried`` columns."""
+    links = captures.select(F.col("iso_code").alias("country_iso"), *carried, F.explode("page_links").alias("link"))
     amazon = F.regexp_extract(F.col("link"), r"/dp/([^/]*)/", 1)
     flipkart = F.regexp_extract(F.col("link"), r"[?&]pid=([^&]*)", 1)
-    ids = links.select("country_iso", "user_id", F.inline(F.array(
+    ids = links.select("country_iso", *carried, F.inline(F.array(
         F.struct(F.lit("amazon").alias("channel"), amazon.alias("item_id")),
         F.struct(F.lit("flipkart").alias("channel"), flipkart.alias("item_id")))))
+    return ids.where(F.col("item_id") != "")
+
+
+def link_ids(captures: DataFrame, created_at) -> DataFrame:
+    """New listing rows from the product ids in captured links."""
     return (
-        ids.where(F.col("item_id") != "").select("country_iso", "channel", "item_id", "user_id").distinct()
+        linked_products(captures, "user_id").select("country_iso", "channel", "item_id", "user_id").distinct()
         .select("country_iso", "channel", "item_id", "user_id", F.lit(0).alias("sync_flag"),
                 F.lit(str(created_at)).cast("timestamp_ntz").alias("created_date"))
     )
 
 
+def recrawl_queue(captures: DataFrame, as_of, days: int) -> DataFrame:
+    """Known products that were never captured, or last captured more than ``days`` days before ``as_of``.
+
+    A product is known from a capture of its own or from a link on another
+    page; ``linked_by`` counts the captures that link to it. Captures without
+    a product id name no product. Links and captures meet in one grouping.
+    """
+    product = ["country_iso", "channel", "item_id"]
+    linked = linked_products(captures, "capture_id").select(*product, "capture_id", F.lit(None).cast("timestamp_ntz").alias("fetched_at"))
+    own = captures.where(F.col("asin").isNotNull()).select(
+        F.col("iso_code").alias("country_iso"), "channel", F.col("asin").alias("item_id"),
+        F.lit(None).cast("bigint").alias("capture_id"), "fetched_at")
+    known = linked.unionByName(own).groupBy(*product).agg(
+        F.max("fetched_at").alias("last_fetched"), F.countDistinct("capture_id").alias("linked_by"))
+    due = F.lit(str(as_of)).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    state = F.when(F.col("last_fetched").isNull(), F.lit("new")).when(F.col("last_fetched") < due, F.lit("stale"))
+    return known.withColumn("state", state).where(F.col("state").isNotNull()).select(*product, "state", "last_fetched", "linked_by")
+
+
 # --------------------------------------------------------------------------- records
 
 def product_records(captures: DataFrame) -> DataFrame:

@@ -168,16 +168,30 @@ def with_multipliers(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- settlements
 
 HANDLING_FEE_KEY = "FBA Weight Handling Fee"
+# Wide enough to add the numbers of settlement details without rounding them first.
+EXACT = "decimal(28,6)"
 _COMMISSION_ARRAY = r's:8:"Commsion";a:\d+:\{([^}]*)\}'
-_HANDLING_VALUE = r's:\d+:"FBA Weight Handling Fee";(?:d:|i:|s:\d+:")(-?[0-9]+(?:\.[0-9]*)?)'
+_NUMBER = r'(?:d:|i:|s:\d+:")(-?[0-9]+(?:\.[0-9]*)?)'
 _ZONE_LINE = r"Shipping Zone[^\n]*(National|Local|Zonal)"
 
 
+def commission_entry(extra: Column, name: str) -> Column:
+    """Number text stored under ``name`` in the serialised commission array; null if there is none."""
+    inner = F.regexp_extract(extra, _COMMISSION_ARRAY, 1)
+    return F.nullif(F.regexp_extract(inner, rf's:\d+:"{name}";{_NUMBER}', 1), F.lit(""))
+
+
+def commission_total(extra: Column) -> Column:
+    """Sum of all numbers in the serialised commission array; null if the details hold no such array."""
+    numbers = F.regexp_extract_all(F.regexp_extract(extra, _COMMISSION_ARRAY, 1), F.lit(rf's:\d+:"[^"]*";{_NUMBER}'), F.lit(1))
+    zero = F.lit(0).cast(EXACT)
+    total = F.aggregate(numbers, zero, lambda acc, n: (acc + F.coalesce(n.try_cast(EXACT), zero)).cast(EXACT))
+    return F.when(extra.rlike(_COMMISSION_ARRAY), total)
+
+
 def handling_fee(extra: Column) -> Column:
     """Weight-handling fee inside the serialised commission array, absolute; 0 if absent; null if no details."""
-    inner = F.regexp_extract(extra, _COMMISSION_ARRAY, 1)
-    raw = F.regexp_extract(inner, _HANDLING_VALUE, 1)
-    value = F.abs(F.nullif(raw, F.lit("")).try_cast("double"))
+    value = F.abs(commission_entry(extra, HANDLING_FEE_KEY).try_cast("double"))
     return F.when(extra.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(value, F.lit(0.0)))
 
 

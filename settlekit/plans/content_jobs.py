@@ -124,6 +124,52 @@ def keyword_batches(spark: SparkSession, base_dir: str, batch_size: int = KEYWOR
         "batch", "keywords", F.size("keywords").alias("size"))
 
 
+def _answered_volumes(volumes: DataFrame) -> DataFrame:
+    """The volume last received for each keyword and month; a later null replaces an earlier number."""
+    order = F.struct("received_at", "pull_id", "search_volume")
+    return volumes.where(F.col("volume_month").isNotNull()).groupBy(
+        F.lower(text.strip_blanks(F.col("keyword"))).alias("answered"), "volume_month").agg(
+        F.max_by("search_volume", order).alias("search_volume"))
+
+
+def keyword_search_volume(spark: SparkSession, base_dir: str, batch_size: int = KEYWORD_BATCH) -> DataFrame:
+    """Brand keywords of all batches with the search volume of every month answered; null without an answer."""
+    keywords = keyword_batches(spark, base_dir, batch_size).select("batch", F.explode("keywords").alias("keyword"))
+    answers = _answered_volumes(Tables(spark, base_dir).search_volumes)
+    return keywords.join(answers, keywords["keyword"] == answers["answered"], "left").select(
+        "batch", "keyword", "volume_month", "search_volume")
+
+
+def brand_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products, prices, ratings, review sentiment and search volume per brand, country and month.
+
+    A product counts once per brand, country and month, with its latest capture.
+    """
+    sentiments = F.transform(content.clean_reviews_array(), lambda r: r["sentiment"])
+    caps = _captures(spark, base_dir).select(
+        "asin", "iso_code", "fetched_at", "capture_id", *content.field_columns(), sentiments.alias("sentiments")).select(
+        F.lower(text.strip_blanks(F.col("brand"))).alias("brand"), "iso_code", F.trunc("fetched_at", "month").alias("month"),
+        "asin", "fetched_at", "capture_id", "price", "rating_avg",
+        F.size(F.filter("sentiments", lambda s: s.isNotNull())).alias("classed"),
+        F.size(F.filter("sentiments", lambda s: s == "positive")).alias("positive")).where(F.col("brand") != "")
+    latest = F.max_by(F.struct("price", "rating_avg", "classed", "positive"), F.struct("fetched_at", "capture_id"))
+    products = caps.groupBy("brand", "iso_code", "month", "asin").agg(latest.alias("p")).select("brand", "iso_code", "month", "p.*")
+    report = products.groupBy("brand", "iso_code", "month").agg(
+        F.count(F.lit(1)).alias("products"), F.min("price").cast("decimal(18,2)").alias("min_price"),
+        F.avg(F.col("price").cast("double")).alias("avg_price"), F.avg(F.col("rating_avg").cast("double")).alias("avg_rating"),
+        F.sum("classed").alias("reviews"), F.sum("positive").alias("positive"))
+    volumes = _answered_volumes(Tables(spark, base_dir).search_volumes)
+    report = report.join(volumes, (report["brand"] == volumes["answered"]) & (report["month"] == volumes["volume_month"]), "left")
+    share = F.when(F.col("reviews") > 0, F.col("positive") / F.col("reviews"))
+    return report.select("brand", "iso_code", "month", "products", "min_price", "avg_price", "avg_rating", "reviews",
+                         share.alias("positive_share"), "search_volume")
+
+
+def recrawl_queue(spark: SparkSession, base_dir: str, as_of: str = f"{DEFAULT_TO} 00:00:00", days: int = 30) -> DataFrame:
+    """Products to crawl next: known but never captured, or captured too long ago."""
+    return content.recrawl_queue(_captures(spark, base_dir), as_of, days)
+
+
 def link_pattern_count(spark: SparkSession, base_dir: str, pattern: str = "%/dp/%") -> DataFrame:
     caps = _captures(spark, base_dir)
     return caps.groupBy("iso_code").agg(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from settlekit.functions.dates import DEFAULT_TO, date_lit
 from settlekit.operators import ingest
 from settlekit.session import new_run_dir
 from settlekit.sources import relational
@@ -66,3 +69,40 @@ def ledger_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows prepared for a tenant-partitioned snapshot (see ``relational.snapshot``)."""
     t = Tables(spark, base_dir)
     return relational.snapshot_frame(t.ledger_sales, t.seller_channels)
+
+
+def snapshot_tables(tables: dict[str, DataFrame], channels: DataFrame, path: str, snapshot_date) -> DataFrame:
+    """Write each table below ``path`` as it is, under a date and tenant, and count what was written.
+
+    A table without a tenant_id takes that of its store (the store's smallest
+    channel_id), or null if it has no store either. Writing a date again
+    replaces it in every table and leaves other dates alone. To read a snapshot
+    back, open ``<path>/<table>`` with the table's schema and choose the date.
+    """
+    spark, day = channels.sparkSession, date_lit(snapshot_date)
+    owners = channels.groupBy(F.col("store_id").alias("owned_store")).agg(F.min_by("tenant_id", "channel_id").alias("snapshot_tenant"))
+    counts = []
+    for name, rows in tables.items():
+        if "tenant_id" in rows.columns:
+            placed = rows.withColumn("snapshot_tenant", F.col("tenant_id"))
+        elif "store_id" in rows.columns:
+            placed = rows.join(owners, rows["store_id"] == owners["owned_store"], "left").drop("owned_store")
+        else:
+            placed = rows.withColumn("snapshot_tenant", F.lit(None).cast("bigint"))
+        schema = T.StructType([*rows.schema.fields, T.StructField("snapshot_tenant", T.LongType()), T.StructField("snapshot_date", T.DateType())])
+        table = PartitionedTable(spark, f"{path}/{name}", schema, partition_col="snapshot_date")
+        table.replace_partitions(placed.withColumn("snapshot_date", day), spark.range(1).select(day.alias("snapshot_date")))
+        written = table.read().where(F.col("snapshot_date") == day)
+        counts.append(written.groupBy(F.lit(name).alias("table_name"), F.col("snapshot_tenant").alias("tenant_id"), "snapshot_date").agg(
+            F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+LOOKUP_TABLES = ("seller_channels", "channel_warehouses", "catalog_products", "seller_tiers", "pincode_map", "rate_cards", "fee_slabs")
+
+
+def lookup_snapshot(spark: SparkSession, base_dir: str, snapshot_date: str = DEFAULT_TO, path: str | None = None) -> DataFrame:
+    """Dated snapshot of the lookup tables of the fee audits, by default in a new folder below the shared one."""
+    t = Tables(spark, base_dir)
+    tables = {name: getattr(t, name) for name in LOOKUP_TABLES}
+    return snapshot_tables(tables, t.seller_channels, path or new_run_dir(spark, "lookups"), snapshot_date)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions import text
@@ -50,6 +50,30 @@ def return_rate_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.when(F.col("sold_units") != 0, F.col("returned_units") / F.col("sold_units")).alias("return_rate"))
 
 
+def gst_return_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed taxable value and taxes per tenant, month, place of supply and tax rate.
+
+    Sales and return cancellations add, cancellations and returns subtract. A
+    line uploaded again counts once.
+    """
+    report = Tables(spark, base_dir).fk_sales_report
+    lines = report.dropDuplicates([c for c in report.columns if c not in ("upload_id", "uploaded_at")])
+    event = F.col("event_sub_type")
+    sign = F.when(event.isin("Sale", "Return Cancellation"), 1).when(event.isin("Cancellation", "Return"), -1)
+    state = F.nullif(F.upper(text.strip_blanks(F.col("delivery_state"))), F.lit(""))
+    rate = sum((F.coalesce(c, F.lit(0.0)) for c in ("igst_rate", "cgst_rate", "sgst_rate")), F.lit(0.0))
+    lines = lines.withColumn("sign", sign).where(F.col("sign").isNotNull())
+
+    def signed(amount: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.abs(F.col(amount)) * F.col("sign")), F.lit(0)).cast(MONEY_SUM).alias(name)
+
+    return lines.groupBy(
+        "tenant_id", month_key(F.col("order_date")).alias("month_key"), F.coalesce(state, F.lit("UNKNOWN")).alias("place_of_supply"),
+        F.round(rate, 2).cast("decimal(5,2)").alias("tax_rate")).agg(
+        F.count(F.lit(1)).alias("lines"), signed("taxable_value", "taxable_value"), signed("igst_amount", "igst"),
+        signed("cgst_amount", "cgst"), signed("sgst_amount", "sgst"))
+
+
 def unsettled_items(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, wait_days: int = DEFAULT_WAIT_DAYS) -> DataFrame:
     t = Tables(spark, base_dir)
     led = t.ledger_sales.where(F.col("sale_status") == "Delivered").where(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,14 @@ class PartitionedTable:
         return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_row", T.BooleanType())])).parquet(path)
 
     def read(self) -> DataFrame:
-        return self._stored(self.path).where("_row").select(*self.schema.fieldNames())
+        """All rows; none if nothing has been written yet."""
+        try:
+            stored = self._stored(self.path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        return stored.where("_row").select(*self.schema.fieldNames())
 
     def create(self, df: DataFrame) -> None:
         # No repartition by tenant: a tenant holding a third of the rows must not become one task.

@@ -99,6 +99,15 @@ PRODUCT_RECORDS = _schema(
     ("ld_json", S), ("page_links", STRS),
 )
 
+FEE_SLABS = _schema(
+    ("slab_id", L), ("card_id", L), ("fee_type", S), ("valid_from", DT), ("valid_to", DT), ("payment_mode", S),
+    ("value_from", MONEY), ("value_to", MONEY), ("fee", MONEY),
+)
+
+SETTLEMENT_CHARGES = _schema(("payment_id", L), ("payment_mode", S), ("collection_fee", MONEY), ("fixed_fee", MONEY))
+
+SEARCH_VOLUMES = _schema(("pull_id", L), ("keyword", S), ("volume_month", DT), ("search_volume", L), ("received_at", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "fk_sales_report": SALES_REPORT,
     "amz_tax_report": TAX_REPORT,
@@ -112,6 +121,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "rate_cards": RATE_CARDS,
     "seller_tiers": TIERS,
     "product_records": PRODUCT_RECORDS,
+    "fee_slabs": FEE_SLABS,
+    "settlement_charges": SETTLEMENT_CHARGES,
+    "search_volumes": SEARCH_VOLUMES,
 }
 
 
