@@ -49,10 +49,12 @@ def card_days(slabs: DataFrame, fee_type: str, date_from, date_to) -> DataFrame:
     """The slabs of the card valid on each day of the period: latest start first, then the largest card_id."""
     first = F.greatest("valid_from", date_lit(date_from))
     last = F.least("valid_to", date_lit(date_to))
-    cards = slabs.where((F.col("fee_type") == fee_type) & F.col("valid_from").isNotNull()).groupBy(
-        "card_id", "valid_from", "valid_to").agg(F.collect_list(F.struct("payment_mode", "value_from", "value_to", "fee")).alias("slabs"))
-    days = cards.where(first <= last).select(F.explode(F.sequence(first, last)).alias("card_day"), "valid_from", "card_id", "slabs")
-    return days.groupBy("card_day").agg(F.max_by("slabs", F.struct("valid_from", "card_id")).alias("slabs"))
+    own = slabs.where(F.col("fee_type") == fee_type)
+    # Slabs of one card may name different periods; the card then holds in each, with all its slabs.
+    periods = own.where(F.col("valid_from").isNotNull() & (first <= last)).select("card_id", "valid_from", F.explode(F.sequence(first, last)).alias("card_day"))
+    days = periods.groupBy("card_day").agg(F.max(F.struct("valid_from", "card_id")).alias("card"))
+    cards = own.groupBy("card_id").agg(F.collect_list(F.struct("payment_mode", "value_from", "value_to", "fee")).alias("slabs"))
+    return days.join(cards, days["card.card_id"] == cards["card_id"]).select("card_day", "slabs")
 
 
 def with_applicable_fee(rows: DataFrame, days: DataFrame, value: str, payment_mode: str | None = None) -> DataFrame:
