@@ -14,6 +14,7 @@ it is the one piece that stays apart from the prefix's piece before it.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,9 +37,10 @@ class Pieces:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], unknown_id: int, by_rank: bool):
         self.pieces, self.byte_ids, self.unknown_id, self.by_rank = pieces, byte_ids, unknown_id, by_rank
-        self.longest = max(map(len, pieces), default=1)
+        self.beginnings = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
         self.lowest = min((s for _, s in pieces.values()), default=0.0) - _UNKNOWN_PENALTY
         self._apart: dict[tuple[str, str], bool] = {}
+        self._steps: dict[str, tuple[str, tuple[int, ...]]] = {}
 
     @classmethod
     def of_model(cls, model) -> Pieces:
@@ -77,32 +79,51 @@ class Pieces:
             known = self._apart[pair] = self.merged(left + right) == ([left, right] if left else [right])
         return known
 
+    def _step(self, seen: str) -> tuple[str, tuple[int, ...]]:
+        """What matters of the characters seen, and the lengths of the pieces that may end here, longest first.
+
+        That is the longest ending that begins a piece; every piece that ends here ends it too.
+        """
+        ending = seen
+        while ending and ending not in self.beginnings:
+            ending = ending[1:]
+        lengths = (*(n for n in range(len(ending), 1, -1) if ending[-n:] in self.pieces), 1)
+        if len(self._steps) >= REMEMBERED_PAIRS:
+            self._steps.clear()
+        self._steps[seen] = ending, lengths
+        return ending, lengths
+
     def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted distinct words."""
-        pieces, longest = self.pieces, self.longest
-        before, scores, last = "", [0.0], [""]
+        pieces, steps, apart = self.pieces, self._steps, self._apart
+        before, scores, last, endings = "", [0.0], [""], [""]
         for word in words:
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del scores[shared + 1 :], last[shared + 1 :]
+            del scores[shared + 1 :], last[shared + 1 :], endings[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
+                seen = endings[-1] + word[end - 1]
+                ending, lengths = steps.get(seen) or self._step(seen)
                 best, chosen = None, word[end - 1]
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    found = pieces.get(piece)
+                for length in lengths:
+                    piece = word[end - length : end]
                     if self.by_rank:
-                        if (found or end - start == 1) and self._stay_apart(last[start], piece):
-                            best, chosen = 0.0, piece
+                        pair = last[end - length], piece
+                        known = apart.get(pair)
+                        if self._stay_apart(*pair) if known is None else known:
+                            chosen = piece
                             break
-                    elif found or end - start == 1:
-                        score = scores[start] + (found[1] if found else self.lowest)
+                    else:
+                        found = pieces.get(piece)
+                        score = scores[end - length] + (found[1] if found else self.lowest)
                         if best is None or score > best:
                             best, chosen = score, piece
                 scores.append(best or 0.0)
                 last.append(chosen)
+                endings.append(ending)
             before = word
             parts, end = [], len(word)
             while end:
@@ -148,7 +169,7 @@ def _encoded(file: str):
                     known = {}
                     new = sorted({w for words in texts for w in words})
                 for word, found in zip(new, pieces.encode_sorted(new)):
-                    known[word] = np.array(found, dtype=np.int32).tobytes()
+                    known[word] = array("i", found).tobytes()
                 for words in texts:
                     joined = b"".join([known[w] for w in words])
                     ids.append(joined)
