@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -149,16 +150,18 @@ class Pieces:
         return out
 
 
+@lru_cache(maxsize=2)
 def _load(path: str):
+    """The model and its vocabulary, kept for the later tasks of a worker."""
     import sentencepiece
 
-    return sentencepiece.SentencePieceProcessor(model_file=path)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return model, Pieces.of_model(model)
 
 
 def _encoded(file: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _load(SparkFiles.get(file))
-        pieces = Pieces.of_model(model)
+        model, pieces = _load(SparkFiles.get(file))
         known: dict[str, bytes] = {}
         for batch in batches:
             ids, sizes = [], []
@@ -183,7 +186,7 @@ def _encoded(file: str):
 
 def _decoded(file: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = Pieces.of_model(_load(SparkFiles.get(file))).spellings().__getitem__
+        spell = _load(SparkFiles.get(file))[1].spellings().__getitem__
         for batch in batches:
             texts = [b"".join(map(spell, ids.values.to_numpy().tolist())).decode(errors="replace").removeprefix(" ") if ids.is_valid else None for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
