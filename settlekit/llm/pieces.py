@@ -24,12 +24,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import text_slices
+from settlekit.llm.arrays import SLICE_BYTES, text_slices
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 2_000_000
+#: Bounds of what a worker remembers; two workers for each core hold this much for as long as they live.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 250_000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -165,7 +166,7 @@ def _encoded(file: str):
         known: dict[str, bytes] = {}
         for batch in batches:
             ids, sizes = [], []
-            for row, end, _, _ in text_slices(batch["text"]):
+            for row, end, _, _ in text_slices(batch["text"], SLICE_BYTES // 2):
                 texts = [WORD.findall(model.normalize(t)) if t else [] for t in batch["text"].slice(row, end - row).to_pylist()]
                 new = sorted({w for words in texts for w in words if w not in known})
                 if len(known) + len(new) > REMEMBERED_WORDS:
