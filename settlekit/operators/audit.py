@@ -61,13 +61,14 @@ def pin_is_nonzero(pin: Column) -> Column:
     return F.coalesce(F.trim(pin).try_cast("bigint"), F.lit(0)) != 0
 
 
-def _first_payment(payments: DataFrame, key: str) -> DataFrame:
-    """Smallest payment_id per (store_id, key) among lines with settlement details.
+def _first_payment(payments: DataFrame, stores: DataFrame, key: str) -> DataFrame:
+    """Smallest payment_id per (store_id, key) among lines of ``stores`` with settlement details.
 
     The fee and zone are parsed from the details before the shuffle, so the
     exchange carries a few narrow columns instead of the settlement text.
     """
-    lines = payments.where(F.col("extra_details").isNotNull()).select(
+    lines = payments.where(F.col("extra_details").isNotNull()).join(stores.select("store_id"), "store_id", "left_semi")
+    lines = lines.select(
         "store_id", key, "payment_id", "shipping_fee",
         lookups.handling_fee(F.col("extra_details")).alias("handling_fee"),
         lookups.applied_zone_text(F.col("extra_details")).alias("pay_zone"))
@@ -143,7 +144,7 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(pin_is_nonzero(F.col("pin_code")))
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
-    pay = _first_payment(inp.payments, "order_id")
+    pay = _first_payment(inp.payments, stores, "order_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
@@ -172,7 +173,7 @@ def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
         pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
-    pay = _first_payment(inp.payments, "order_item_id")
+    pay = _first_payment(inp.payments, stores, "order_item_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_item_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     # Warehouse source: the store's smallest known warehouse postal code.
@@ -251,8 +252,8 @@ def project(audit: DataFrame) -> DataFrame:
 
 
 def both_audits(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
-    """Union of both marketplaces' audit frames (with win, tier, payment_id, sales_id)."""
-    extra = ["win", "tier", "payment_id", "sales_id"]
+    """Union of both marketplaces' audit frames (with win, tier, payment_id, sales_id, sellerId)."""
+    extra = ["win", "tier", "payment_id", "sales_id", "sellerId"]
     az = amazon_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
     fk = flipkart_audit_rows(inp, date_from, date_to, switch).select(*AUDIT_COLUMNS, *extra)
     return az.unionByName(fk)

@@ -174,13 +174,9 @@ def overcharge_by_store_month(spark: SparkSession, base_dir: str, date_from=DEFA
                               date_to=DEFAULT_TO) -> DataFrame:
     """Shipping overcharges per marketplace, store and month: audited rows, overcharged rows and amounts.
 
-    Audit rows carry their ledger row id; the store comes from the ledger by
-    that key, and the totals are a partial (map-side) aggregation.
+    Audit rows carry their store, so the totals are one partial (map-side) aggregation.
     """
-    t = Tables(spark, base_dir)
     rows = both_audits(spark, base_dir, date_from, date_to)
-    stores = t.ledger_sales.select(F.col("sales_id").alias("_sid"), "sellerId")
-    rows = rows.join(stores, rows["sales_id"] == stores["_sid"], "inner")
     over = F.col("gap") > 0
     return rows.groupBy("marketplace", "tenant_id", "sellerId",
                         F.date_format("order_date", "yyyy_MM").alias("month_key")).agg(
