@@ -2,10 +2,9 @@
 
 Every lookup first reduces its table to one row per lookup key, so joining it
 never multiplies the fact rows and no post-join deduplication (and shuffle) is
-needed. Reference tables with a domain bound - the pincode directory (at most
-one row per six-digit code) and the rate cards - are broadcast explicitly.
-Store-level tables grow with the number of stores, so their join strategy is
-left to Spark's size checks: the planner broadcasts a side estimated under
+needed. Only the rate cards, a handful of rows, are broadcast explicitly. The
+pincode directory and store-level tables grow, so their join strategy is left
+to Spark's size checks: the planner broadcasts a side estimated under
 ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans from measured sizes,
 splitting skewed partitions of a hot store.
 """
@@ -64,10 +63,10 @@ def pincode_directory(pincodes: DataFrame) -> DataFrame:
 
 def with_pincode(rows: DataFrame, directory: DataFrame, pin: Column, prefix: str) -> DataFrame:
     """Left-join a pincode's district/region/state as ``<prefix>_district`` etc. plus ``<prefix>_found``."""
-    d = F.broadcast(directory.select(
+    d = directory.select(
         F.col("pincode").alias(f"{prefix}_pin"), F.col("district").alias(f"{prefix}_district"),
         F.col("region").alias(f"{prefix}_region"), F.col("statename").alias(f"{prefix}_state"),
-        F.lit(True).alias(f"{prefix}_found")))
+        F.lit(True).alias(f"{prefix}_found"))
     rows = rows.withColumn(f"_{prefix}_key", pin)
     out = rows.join(d, rows[f"_{prefix}_key"] == d[f"{prefix}_pin"], "left")
     return out.withColumn(f"{prefix}_found", F.coalesce(F.col(f"{prefix}_found"), F.lit(False))).drop(
