@@ -16,6 +16,9 @@ one start that its content alone selects, so equal windows select equal starts.
 
 Starts that too many different passages share for one task are compared by a
 distributed count of window hashes instead.
+
+Passages can also be measured in words. A run of words that occurs more than once
+is found by its hash, again only around starts that another text selects too.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import span_hashes, text_slices, whole_groups
+from settlekit.llm.arrays import VISIBLE, gram_hashes, span_hashes, text_slices, whole_groups, word_spans
 from settlekit.llm.lineage import settled
 
 SPAN = 400
@@ -35,6 +38,15 @@ CORE = 160
 LARGEST_GROUP = 20_000
 
 
+def _least_of_each(values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of every `reach` consecutive values."""
+    count, width = len(values) - reach + 1, 1
+    while 2 * width <= reach:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[:count], values[reach - width : reach - width + count])
+
+
 def selected_starts(data: np.ndarray, offsets: np.ndarray, span: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that select the same start: first window, last window, start and its hash.
 
@@ -47,11 +59,7 @@ def selected_starts(data: np.ndarray, offsets: np.ndarray, span: int, core: int)
     hashes = span_hashes(data, np.arange(count), np.arange(count) + core, fold_case=False)
     place_bits = np.uint64(max(21, int(count).bit_length()))
     least = (hashes >> place_bits << place_bits) | np.arange(count, dtype=np.uint64)
-    width, reach = 1, span - core + 1
-    while 2 * width <= reach:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[:windows], least[reach - width : reach - width + windows])
+    least = _least_of_each(least, span - core + 1)
     starts = (least & np.uint64((1 << int(place_bits)) - 1)).astype(np.int64)
     change = np.zeros(len(data) + 1, dtype=np.int32)
     long = np.diff(offsets) >= span
@@ -253,6 +261,13 @@ def _without_spans(whole_characters: bool):
     return run
 
 
+def _without(texts: DataFrame, found: DataFrame, whole_characters: bool) -> DataFrame:
+    """Every text without its spans in `found`."""
+    rows = texts.join(found, "text_key", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "spans", "text")
+    shape = f"doc_id {dict(texts.dtypes)['doc_id']}, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
+    return rows.mapInArrow(_without_spans(whole_characters), shape)
+
+
 def remove_repeated_passages(documents: DataFrame, span: int = SPAN, core: int = CORE, whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of `span` bytes that also starts elsewhere.
 
@@ -266,7 +281,88 @@ def remove_repeated_passages(documents: DataFrame, span: int = SPAN, core: int =
     `whole_characters`, a character that a removed run would cut stays in `kept`.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = repeated_spans(texts, span, core)
-    rows = texts.join(found, "text_key", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "spans", "text")
-    shape = f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    return rows.mapInArrow(_without_spans(whole_characters), shape)
+    return _without(texts, repeated_spans(texts, span, core), whole_characters)
+
+
+def passage_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the index of each text's first word.
+
+    Words end at white space. Han, kana and Thai are written without it, so each
+    of their characters counts as a word.
+    """
+    starts, ends, bounds = word_spans(data, offsets, VISIBLE)
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    alone[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    if alone.any():
+        at = np.flatnonzero(alone)
+        edges = np.r_[at, at + 3]
+        edges = edges[edges < len(data)]
+        split = np.union1d(starts, edges[VISIBLE[data[edges]]])
+        ends = np.minimum(ends[np.searchsorted(starts, split, side="right") - 1], np.append(split[1:], len(data)))
+        starts, bounds = split, np.searchsorted(split, offsets)
+    return starts, ends, bounds
+
+
+def _word_passages(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Every run of `words` words within a text: its text, first and last byte, hash, selected start and that start's hash."""
+    starts, ends, bounds = passage_words(data, offsets)
+    if len(starts) < words:
+        return (np.empty(0, dtype=np.int64),) * 3 + (np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64))
+    hashes = span_hashes(data, starts, ends, fold_case=False)
+    core = (words + 1) // 2
+    cores = gram_hashes(hashes, core)
+    bits = np.uint64(max(21, len(cores).bit_length()))
+    least = _least_of_each((cores >> bits << bits) | np.arange(len(cores), dtype=np.uint64), words - core + 1)
+    chosen = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    first = np.arange(len(least))
+    owner = np.searchsorted(bounds, first, side="right") - 1
+    inside = first + words <= bounds[owner + 1]
+    first, owner, chosen = first[inside], owner[inside], chosen[inside]
+    return owner, starts[first] - offsets[owner], ends[first + words - 1] - offsets[owner], gram_hashes(hashes, words)[first], chosen, cores[chosen]
+
+
+def _word_cores(words: int):
+    """One row for every selected start."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in text_slices(batch["text"]):
+                owner, *_, chosen, cores = _word_passages(data, offsets, words)
+                new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]]) if len(chosen) else chosen
+                yield pa.RecordBatch.from_arrays([batch["text_key"].take(pa.array(owner[new] + row)), pa.array(cores[new].view(np.int64))], names=["text_key", "core"])
+
+    return run
+
+
+def _wanted_passages(words: int):
+    """The runs of words around the wanted starts."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch["text"]):
+                owner, start, stop, hashes, _, cores = _word_passages(data, offsets, words)
+                wanted = batch["wanted"].slice(row, end - row).flatten().to_numpy(zero_copy_only=False)
+                keep = np.isin(cores.view(np.int64), wanted)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["text_key"].take(pa.array(owner[keep] + row)), pa.array(start[keep].astype(np.int32)), pa.array(stop[keep].astype(np.int32)), pa.array(hashes[keep].view(np.int64))],
+                    names=["text_key", "start", "end", "hash"],
+                )
+
+    return run
+
+
+def remove_repeated_wording(documents: DataFrame, words: int) -> DataFrame:
+    """Remove each run of `words` words that occurs more than once, and so all longer ones.
+
+    Words are compared as they are written, whatever white space stands between
+    them. Otherwise this works like `remove_repeated_passages` and returns the
+    same columns.
+    """
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    cores = settled(texts.select("text_key", "text").mapInArrow(_word_cores(words), "text_key long, core long"))
+    shared = cores.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
+    wanted = cores.join(shared, "core", "left_semi").groupBy("text_key").agg(F.collect_set("core").alias("wanted"))
+    passages = settled(texts.join(wanted, "text_key").select("text_key", "text", "wanted").mapInArrow(_wanted_passages(words), "text_key long, start int, end int, hash long"))
+    again = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    found = passages.join(again, "hash", "left_semi").groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return _without(texts, found.mapInArrow(_merged, "text_key long, spans array<struct<start: int, end: int>>"), whole_characters=False)

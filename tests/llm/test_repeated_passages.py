@@ -1,5 +1,6 @@
 """Repeated passages against a count of every string of the given length."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,28 @@ def test_removal_equals_a_full_count(spark, rng, prose, monkeypatch, largest_gro
         assert (row.n_bytes, sum(s.end - s.start for s in spans), len(spans), bytes(row.kept)) == expected, i
 
 
+def test_repeated_wording_equals_a_full_count(spark, rng, prose):
+    # Made-up texts that share runs of 5 to 20 words, with copies, periodic text, odd rows and Japanese.
+    shared = [prose(40).split() for _ in range(6)]
+    texts = []
+    for _ in range(150):
+        parts = prose(rng.randint(0, 30)).split()
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, 20)
+            parts += [*rng.choice(shared)[at : at + rng.randint(5, 20)], *prose(rng.randint(1, 10)).split()]
+        texts.append(rng.choice([" ", "\n", "  "]).join(parts))
+    texts += [texts[3], None, None, "", "short", "ab " * 30, "私は毎日新しい本を読みます。é x", "é z 私は毎日新しい本を読みます。"]
+    words = [[m.span() for m in re.finditer(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", t or "")] for t in texts]
+    runs = [[tuple(t[a:b] for a, b in w[i : i + 11]) for i in range(len(w) - 10)] for t, w in zip(texts, words)]
+    seen = Counter(run for of_text in runs for run in of_text)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: bytes(r.kept).decode() for r in rp.remove_repeated_wording(rows, 11).collect()}
+    for i, text in enumerate(texts):
+        gone = {at for k, run in enumerate(runs[i]) if seen[run] > 1 for at in range(words[i][k][0], words[i][k + 10][1])}
+        assert got[i] == "".join(c for at, c in enumerate(text or "") if at not in gone), i
+    assert got[len(texts) - 2] == "é x" and sum(len(g) < len(t or "") for g, t in zip(got.values(), texts)) > 20
+
+
 def test_repeated_rows_and_missing_ids(spark, prose):
     text = prose(30)
     rows = spark.createDataFrame([(1, text), (1, text), (None, prose(30)), (None, None)], "doc_id long, text string")
