@@ -3,10 +3,13 @@
 Every byte is predicted bit by bit. For each run of up to five preceding bytes
 a Krichevsky-Trofimov estimator holds how often each bit was 0 or 1, and the
 context-tree weights say how far longer contexts explained the training texts
-better than shorter ones. Nodes live in a table of fixed size per context
-length, so the model that every task holds is bounded. Of the nodes that meet in
-a slot the most frequent one stays; where one is missing, shorter contexts
-predict, and all probabilities stay proper.
+better than shorter ones.
+
+All nodes count. The distinct runs of six bytes are a table, and a task computes
+the nodes of those that have the two bytes before the last in common. Only the
+nodes of the two shortest context lengths, at most 65,790, are summed over all
+tasks and shared. Texts are scored in blocks: the distinct runs of a block are
+joined with their scores and meet its texts again.
 
 A word-frequency score with add-one smoothing is returned beside it.
 """
@@ -14,23 +17,24 @@ A word-frequency score with add-one smoothing is returned beside it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.llm.arrays import VISIBLE, Tally, mix, slice_words, text_slices
+from settlekit.llm.arrays import VISIBLE, Tally, mix, slice_words, text_slices, whole_groups
 from settlekit.llm.lineage import settled
 
 DEPTH = 5
-#: Nodes kept per context length; all of the two shortest fit.
-SLOTS = (1 << 8, 1 << 18, 1 << 19, 1 << 20, 1 << 21, 1 << 22)
+#: Bytes of text that are scored together.
+BLOCK_BYTES = 1 << 25
 COMMON_WORDS = 1 << 17
 _EDGE = 255
 _MEMO = 1 << 21
-_READ = 1 << 20
 END_OF_TEXT = np.uint64(0x1F3D5B79A2C4E687)
 
 
@@ -57,76 +61,34 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams[real], bounds
 
 
-def node_ids(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """Ids of the nodes that predict one bit of the last byte from `depth` bytes before it."""
-    context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-    node = np.uint64(1 << bit) | ((grams & np.uint64(255)) >> np.uint64(8 - bit))
-    return mix((context << np.uint64(8) | node) + np.uint64((depth + 1) << 58))
-
-
-def slots_of(ids: np.ndarray, depth: int) -> np.ndarray:
-    return (ids & np.uint64(SLOTS[depth] - 1)).astype(np.int64) + sum(SLOTS[:depth])
-
-
-def tags_of(ids: np.ndarray) -> np.ndarray:
-    """What tells a slot's node from others; 0 marks a free slot."""
-    return (ids >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-
-
 def next_bits(grams: np.ndarray, bit: int) -> np.ndarray:
     return (grams >> np.uint64(7 - bit)) & np.uint64(1) > 0
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of byte grams (kind 1), merged within the task."""
-    tallies = [Tally(), Tally()]
+    """Counts in training texts of words (kind 0) and of byte grams (kind 1), and 0 for the grams of other texts (kind 2), merged within the task."""
+    tallies = [Tally(), Tally(), Tally()]
 
     def out(final: bool) -> Iterator[pa.RecordBatch]:
         for kind, tally in enumerate(tallies):
             if taken := tally.take(final):
                 for at in range(0, len(taken[0]), 1 << 17):
                     keys, counts = (x[at : at + (1 << 17)] for x in taken)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], names=["kind", "key", "n"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(keys), min(kind, 1), np.int32)), pa.array(keys.view(np.int64)), pa.array(counts * (kind < 2))], names=["kind", "key", "n"]
+                    )
 
     for batch in batches:
-        for row, end, words, _ in slice_words(batch["text"], VISIBLE):
+        train = batch.filter(pc.invert(batch["held_out"]))
+        for row, end, words, _ in slice_words(train["text"], VISIBLE):
             tallies[0].add(np.append(words, np.full(end - row, END_OF_TEXT)))
-        for _, _, data, offsets in text_slices(batch["text"]):
-            tallies[1].add(byte_grams(data, offsets)[0])
+        for kind, part in ((1, train), (2, batch.filter(batch["held_out"]))):
+            for _, _, data, offsets in text_slices(part["text"]):
+                tallies[kind].add(byte_grams(data, offsets)[0])
         yield from out(False)
     yield from out(True)
 
 
-def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bit counts of all nodes on the paths of counted grams, summed over up to a million grams at a time."""
-    held: list[pa.RecordBatch] = []
-
-    def out() -> Iterator[pa.RecordBatch]:
-        grams = np.concatenate([b["key"].to_numpy() for b in held]).view(np.uint64)
-        counts = np.concatenate([b["n"].to_numpy() for b in held])
-        for depth in range(DEPTH + 1):
-            for bit in range(8):
-                ids = node_ids(grams, depth, bit)
-                order = np.argsort(ids)
-                bounds = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
-                first = order[bounds]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slots_of(ids[first], depth)), pa.array(ids[first].view(np.int64)),
-                     pa.array(node_ids(grams[first], max(0, depth - 1), bit).view(np.int64)),
-                     pa.array(np.add.reduceat((next_bits(grams, bit) * counts)[order], bounds)), pa.array(np.add.reduceat(counts[order], bounds))],
-                    names=["slot", "node", "above", "ones", "total"],
-                )
-
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-        if sum(b.num_rows for b in held) >= 1 << 20:
-            yield from out()
-            held = []
-    if held:
-        yield from out()
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x > 0, by Stirling's series."""
     shift = np.log(x) + np.log(x + 1) + np.log(x + 2) + np.log(x + 3) + np.log(x + 4) + np.log(x + 5)
@@ -134,69 +96,158 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def weighted_model(read: Callable[..., pa.Table]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot: its node's tag, the estimate that the bit is 1, and that estimate's weight against longer contexts.
+def _estimate(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log-probability of the counted bits under one Krichevsky-Trofimov estimator."""
+    return _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi)
+
+
+def _weighted(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the bits under a node and all below it, and the node's own weight in it."""
+    both = np.logaddexp(own, below) - math.log(2)
+    return both, np.exp(np.minimum(0, own - math.log(2) - both))
+
+
+def _mixed(one: np.ndarray, known: np.ndarray, ones: np.ndarray, total: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mix the chance of a 1 from longer contexts with that of the next shorter one."""
+    weight = np.where(known, weight, 1)
+    return np.where(total > 0, weight * (ones + 0.5) / (total + 1) + (1 - weight) * one, one), known | (total > 0)
 
-    `read` gives the asked columns (slot, tag, above, ones, total) of the nodes in
-    a range of slots, so that only a part of them is in memory at a time.
+
+def subtrees(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per bit, what contexts of two and more bytes say about distinct grams.
+
+    Yields, in the order of `grams`, the chance that the bit is 1, whether any such
+    context was seen and the node one byte above; then, for each node with two bytes
+    of context, the node above it, its log-probability, ones and total. All grams
+    with the same two bytes before the last must be given together.
     """
-    ranges = [
-        (depth, at, min(at + _READ, sum(SLOTS[: depth + 1]))) for depth in range(DEPTH, -1, -1) for at in range(sum(SLOTS[:depth]), sum(SLOTS[: depth + 1]), _READ)
-    ]
-    tags = np.zeros(sum(SLOTS), dtype=np.uint16)
-    for _, low, high in ranges:
-        part = read(low, high, "slot", "tag")
-        tags[part["slot"].to_numpy()] = part["tag"].to_numpy()
-    chance, weight = np.full(len(tags), 0.5, dtype=np.float32), np.ones(len(tags), dtype=np.float16)
-    below = np.zeros(len(tags))
-    for depth, low, high in ranges:
-        part = read(low, high, "slot", "above", "ones", "total")
-        at, n1, n = part["slot"].to_numpy(), part["ones"].to_numpy().astype(float), part["total"].to_numpy().astype(float)
-        chance[at] = (n1 + 0.5) / (n + 1)
-        both = own = _log_gamma(n1 + 0.5) + _log_gamma(n - n1 + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
-        if depth < DEPTH:
-            both = np.logaddexp(own, below[at]) - math.log(2)
-            weight[at] = np.exp(np.minimum(0, own - math.log(2) - both))
-        if depth:
-            parents = part["above"].to_numpy().view(np.uint64)
-            places = slots_of(parents, depth - 1)
-            kept = tags[places] == tags_of(parents)
-            np.add.at(below, places[kept], both[kept])
-    return tags, chance, weight
-
-
-class Scorer:
-    """Natural log-probabilities of byte grams under a model; the latest ones are remembered."""
-
-    def __init__(self, tags: np.ndarray, chance: np.ndarray, weight: np.ndarray):
-        self.tags, self.chance, self.weight = tags, chance, weight
-        self._keys, self._values = np.zeros(_MEMO, dtype=np.uint64), np.zeros(_MEMO, dtype=np.float32)
-
-    def fresh(self, grams: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            one = np.full(len(grams), 0.5)
-            known = np.zeros(len(grams), dtype=bool)
-            for depth in range(DEPTH, -1, -1):
-                ids = node_ids(grams, depth, bit)
-                slots = slots_of(ids, depth)
-                seen = self.tags[slots] == tags_of(ids)
-                weight = np.where(known, self.weight[slots], 1).astype(float)
-                one = np.where(seen, weight * self.chance[slots] + (1 - weight) * one, one)
-                known |= seen
-            total += np.log(np.where(next_bits(grams, bit), one, 1 - one))
-        return total
+    # The nearest byte comes first, so that a shorter context is a prefix.
+    keys = grams & np.uint64(255)
+    for place in range(1, DEPTH + 1):
+        keys |= (grams >> np.uint64(8 * place) & np.uint64(255)) << np.uint64(8 * (DEPTH + 1 - place))
+    levels, held = [], counts.astype(float)
+    for depth in range(DEPTH, 1, -1):
+        keys, up = np.unique(keys, return_inverse=True)
+        held = np.bincount(up, held, len(keys))
+        levels.append((keys, up, held))
+        keys = keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
+    for bit in range(8):
+        one, known = np.full(len(grams), 0.5), np.zeros(len(grams), dtype=bool)
+        place, below = np.arange(len(grams)), None
+        for keys, up, held in levels:
+            node = keys >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(node))))
+            total, ones = np.add.reduceat(held, first), np.add.reduceat(held * next_bits(keys, bit), first)
+            own = _estimate(ones, total)
+            if below is None:
+                both, weight = own, np.ones(len(own))
+            else:
+                both, weight = _weighted(own, np.bincount(owner[up[below[0]]], below[1], len(first)))
+            below = first, both
+            place = up[place]
+            at = owner[place]
+            one, known = _mixed(one, known, ones[at], total[at], weight[at])
+        above = (keys >> np.uint64(16) << np.uint64(8) | np.uint64(1 << bit) | (keys & np.uint64(255)) >> np.uint64(8 - bit)).astype(np.int64)
+        yield one, known, above[place], above[first], both, ones, total
+
+
+def _tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums for the nodes with one byte of context."""
+    sums = np.zeros((3, 1 << 16))
+    for table, _ in whole_groups(batches, ["near"]):
+        for *_, above, both, ones, total in subtrees(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()):
+            for row, values in zip(sums, (both, ones, total)):
+                row += np.bincount(above, values, 1 << 16)
+    seen = np.flatnonzero(sums[2])
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *sums[:, seen])], names=["node", "below", "ones", "total"])
+
+
+def top_levels(node: np.ndarray, *sums: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ones, totals and weights of all nodes with one byte of context and with none."""
+    below, ones, total = (np.bincount(node, x, 1 << 16) for x in sums)
+    levels = []
+    for _ in range(2):
+        both, weight = _weighted(_estimate(ones, total), below)
+        levels.append((ones, total, weight))
+        below, ones, total = (x.reshape(-1, 256).sum(axis=0) for x in (both, ones, total))
+    return levels
+
+
+def gram_scores(grams: np.ndarray, counts: np.ndarray, top: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Natural log-probabilities of the last bytes of distinct grams; for what must be given together see `subtrees`."""
+    score = np.zeros(len(grams))
+    for bit, (one, known, above, *_) in enumerate(subtrees(grams, counts)):
+        for ones, total, weight in top:
+            at = above & (len(ones) - 1)
+            one, known = _mixed(one, known, ones[at], total[at], weight[at])
+        score += np.log(np.where(next_bits(grams, bit), one, 1 - one))
+    return score
+
+
+def _scored(top: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ["near"]):
+            keys = table["key"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(gram_scores(keys.view(np.uint64), table["n"].to_numpy(), top))], names=["gram", "value"])
+
+    return run
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parts of the batches that belong to one block each; the rows are sorted by block."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        cuts = np.r_[0, np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if high > low:
+                yield int(blocks[low]), batch.slice(low, high - low)
+
+
+def _block_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each block."""
+    for block, parts in groupby(_by_block(batches), key=lambda x: x[0]):
+        tally = Tally()
+        for _, part in parts:
+            for _, _, data, offsets in text_slices(part["text"]):
+                tally.add(byte_grams(data, offsets)[0])
+        keys = tally.take(final=True)[0].view(np.int64)
+        for at in range(0, len(keys), 1 << 17):
+            some = keys[at : at + (1 << 17)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block, np.int32)), pa.array(some)], names=["block", "gram"])
+
+
+class Scores:
+    """Scores of the distinct grams of a block, given in ascending order; most are found by their hash."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        self.grams, self.values = grams, values
+        self._places = np.zeros(_MEMO, dtype=np.int32)
+        self._places[self._slots(grams)] = np.arange(len(grams))
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (mix(grams) & np.uint64(_MEMO - 1)).astype(np.int64)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        """The same for many grams in text order."""
-        slots = (mix(grams + np.uint64(1)) & np.uint64(_MEMO - 1)).astype(np.int64)
-        values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != grams + np.uint64(1))
-        if len(missed):
-            new, place = np.unique(grams[missed], return_inverse=True)
-            values[missed] = self.fresh(new).astype(np.float32)[place]
-            self._keys[slots[missed]] = grams[missed] + np.uint64(1)
-            self._values[slots[missed]] = values[missed]
-        return values
+        places = self._places[self._slots(grams)]
+        missed = np.flatnonzero(self.grams[places] != grams)
+        places[missed] = np.searchsorted(self.grams, grams[missed])
+        return self.values[places]
+
+
+def _with_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Scores]]:
+    """Texts with the scores of their block, which come before them."""
+    for _, parts in groupby(_by_block(batches), key=lambda x: x[0]):
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        scores = None
+        for _, part in parts:
+            count = len(part) - part["gram"].null_count
+            if count:
+                held.append((part["gram"].slice(0, count).to_numpy().view(np.uint64), part["value"].slice(0, count).to_numpy()))
+            if count < len(part):
+                scores = scores or Scores(*map(np.concatenate, zip(*held)))
+                yield part.slice(count), scores
 
 
 def score_texts(documents: DataFrame, held_out) -> DataFrame:
@@ -213,32 +264,28 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = settled(
-        rows.where("not held_out").select("text").mapInArrow(_counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    )
+    counted = settled(rows.select("text", "held_out").mapInArrow(_counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
     words = counted.where("kind = 0").select(F.col("key").alias("word"), F.col("n").alias("seen"))
     total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     # At most COMMON_WORDS rows; all other words are looked up by a join.
     common = words.orderBy(F.desc("seen"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
-    # All grams with the same two bytes before the last meet in one task, so most nodes are complete there.
-    nodes = settled(
-        counted.where("kind = 1").select("key", "n").repartition(F.expr("key & 16776960")).mapInArrow(_nodes, "slot long, node long, above long, ones long, total long")
-        .repartition("slot").groupBy("slot", "node").agg(F.min("above").alias("above"), F.sum("ones").alias("ones"), F.sum("total").alias("total"))
-        .groupBy("slot").agg(F.max(F.struct("total", "node", "above", "ones")).alias("x"))
-        .select(
-            F.col("slot").cast("int").alias("slot"), F.expr("cast(shiftrightunsigned(x.node, 48) as int) | 1").alias("tag"),
-            "x.above", F.col("x.ones").cast("float").alias("ones"), F.col("x.total").cast("float").alias("total"),
-        )
-    )
-    model = weighted_model(lambda low, high, *columns: nodes.where(F.col("slot").between(low, high - 1)).select(*columns).toArrow())
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["seen"].to_numpy(), *model))
+    near = F.expr("key & 16776960").alias("near")
+    grams = counted.where("kind = 1").select(near, "key", "n").repartition("near").sortWithinPartitions("near")
+    tops = grams.mapInArrow(_tops, "node long, below double, ones double, total double").groupBy("node").agg(*(F.sum(c).alias(c) for c in ("below", "ones", "total"))).toArrow()
+    scores = grams.mapInArrow(_scored(top_levels(*(tops[c].to_numpy() for c in ("node", "below", "ones", "total")))), "gram long, value double")
+
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
+    asked = rows.select("block", "text").repartition("block").sortWithinPartitions("block").mapInArrow(_block_grams, "block int, gram long")
+    answered = asked.join(scores, "gram").select("block", "gram", F.col("value").cast("float").alias("value"))
+    together = answered.unionByName(rows, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("gram"))
+    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["seen"].to_numpy()))
     floor = math.log10(total + distinct + 1)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, *trained = shared.value
+        known, seen = shared.value
         gain = np.append(np.log10(seen + 1.0), 0)
-        scorer = Scorer(*trained)
-        for batch in batches:
+        for batch, scorer in _with_scores(batches):
             tokens, found, base, scores, rare = [], [], [], [], []
             for row, end, words, bounds in slice_words(batch["text"], VISIBLE):
                 ends = bounds + np.arange(end - row + 1)
@@ -269,7 +316,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
                 )
 
     shape = f"doc_id {dict(documents.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
-    scanned = settled(rows.mapInArrow(scan, shape).withColumn("row", F.monotonically_increasing_id()))
+    scanned = settled(together.mapInArrow(scan, shape).withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("seen") + 1)).alias("gain"))
     return scanned.drop("rare").join(rare, "row", "left").select(

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from settlekit.llm import language_model as lm
-from settlekit.llm.arrays import Tally, text_slices
 
 HELD_OUT = "crc32(coalesce(cast(doc_id as string), '')) % 7 = 2"
 
@@ -60,7 +59,8 @@ def plain_score(counts, text):
     return total
 
 
-def test_scores(spark, prose):
+def test_scores(spark, prose, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 5000)
     texts = [(i, prose(40)) for i in range(25)] + [(60, None), (61, ""), (62, "É ñ  \n\tzz"), (None, "one two"), (3, "Two TWO two"), (63, prose(3000))]
     rows = spark.createDataFrame([(a, b, 1.0) for a, b in texts], "doc_id long, text string, score double").repartition(3)
     got = {(r.doc_id, r.n_tokens): r for r in lm.score_texts(rows, F.expr(HELD_OUT)).collect()}
@@ -82,36 +82,35 @@ def test_scores(spark, prose):
         assert row.n_known == sum(w in seen for w in tokens(text))
         expected = sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in tokens(text))
         assert math.isclose(row.base_score, expected, rel_tol=1e-9)
-        if doc_id in (0, 1, 2, 61, 62):
-            assert math.isclose(row.score, plain_score(tree, text or ""), rel_tol=0.1, abs_tol=0.5)
+        if doc_id in (0, 1, 2, 9, 61, 62):
+            assert math.isclose(row.score, plain_score(tree, text or ""), rel_tol=1e-5)
 
 
-def model_of(texts):
-    """The model of a few texts, without Spark."""
-    tally = Tally()
-    for _, _, data, offsets in text_slices(pa.array(texts)):
-        tally.add(lm.byte_grams(data, offsets)[0])
-    keys, counts = tally.take(final=True)
-    nodes = pa.Table.from_batches(list(lm._nodes([pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])])))
-    nodes = nodes.append_column("tag", pa.array(lm.tags_of(nodes["node"].to_numpy().view(np.uint64))))
-    slots = nodes["slot"].to_numpy()
-    return lm.Scorer(*lm.weighted_model(lambda low, high, *columns: nodes.filter(pa.array((slots >= low) & (slots < high))).select(list(columns))))
+def grams_of(text):
+    return lm.byte_grams(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text.encode())]))[0]
 
 
-def test_scores_equal_a_plain_tree(monkeypatch, prose):
-    monkeypatch.setattr(lm, "SLOTS", (1 << 8, 1 << 18, 1 << 21, 1 << 22, 1 << 23, 1 << 23))
+def scores_of(texts, asked):
+    """Scores of byte grams under the model of a few texts, without Spark."""
+    seen = Counter(g for t in texts for g in grams_of(t).tolist())
+    grams = np.array(sorted({*seen, *asked.tolist()}), dtype=np.uint64)
+    counts = np.array([seen[g] for g in grams.tolist()])
+    table = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(grams))), pa.array(grams.view(np.int64)), pa.array(counts)], names=["near", "key", "n"])
+    top = next(lm._tops([table]))
+    return lm.gram_scores(grams, counts, lm.top_levels(*(c.to_numpy() for c in top.columns)))[np.searchsorted(grams, asked)]
+
+
+def test_scores_equal_a_plain_tree(prose):
     texts = [prose(30) for _ in range(6)]
-    tree, scorer = plain_tree(texts), model_of(texts)
+    tree = plain_tree(texts)
     for text in [*texts[:2], prose(40), ""]:
-        grams = lm.byte_grams(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text)]))[0]
-        assert math.isclose(scorer.fresh(grams).sum() / math.log(10), plain_score(tree, text), rel_tol=0.01)
+        assert math.isclose(scores_of(texts, grams_of(text)).sum() / math.log(10), plain_score(tree, text), rel_tol=1e-6)
 
 
 def test_next_byte_probabilities_sum_to_one(prose):
-    scorer = model_of([prose(200)])
     for context in (b"\xff\xff\xffab", b"     ", b"\x00" * 5):
         every = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
-        assert abs(np.exp(scorer.fresh(every)).sum() - 1) < 1e-5
+        assert abs(np.exp(scores_of([prose(200)], every)).sum() - 1) < 1e-5
 
 
 def test_empty_table(spark):
