@@ -3,13 +3,16 @@
 Each page is parsed into a tree. A node is dense if it has many characters per
 tag and few of them are links; the node whose children's densities have the
 largest sum holds the article. Parts that their tag, role or class names as
-furniture (menus, adverts, notices, comments and so on) count for nothing.
+furniture (menus, adverts, notices, comments and so on) count for nothing. Layout
+wrappers carry such names too ("has-sidebar", "text-widget"), so a class or id is
+not believed where it would take away the page's article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -25,22 +28,27 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted related reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A class or id that is just one of these is always believed: comments can be articles of their own.
+TALK = frozenset("comment comments".split())
 CONTENT_TAGS = frozenset("html body main article".split())
 #: Open tags that a start tag ends, and the tags beyond which it ends none.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 _PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "object"})
 _SPACE = re.compile(r"\s+")
+_NO_WORD = re.compile(r"[^a-z0-9]+")
+_NUMBER = re.compile(r"\d+")
 
 
 class Node:
     """An element with its text and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "content", "furniture", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "content", "furniture", "names", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.content: list[Node | str] = []
+        self.names: frozenset[str] = frozenset()
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
@@ -70,12 +78,14 @@ class PageParser(HTMLParser):
         if tag == "body":
             self.open = self.root
         names = dict(attrs)
-        words = set(re.split(r"[^a-z0-9]+", f"{names.get('class') or ''} {names.get('id') or ''}".lower()))
+        called = f"{names.get('class') or ''} {names.get('id') or ''}".lower()
         furniture = tag not in CONTENT_TAGS and (
-            tag in FURNITURE_TAGS or bool(words & FURNITURE_NAMES) or (names.get("role") or "").lower() in FURNITURE_ROLES or "hidden" in names
+            tag in FURNITURE_TAGS or not TALK.isdisjoint(called.split()) or (names.get("role") or "").lower() in FURNITURE_ROLES or "hidden" in names
             or tag == "header" and not self._within({"article", "main"})
         )
         node = Node(tag, self.open, furniture)
+        if tag not in CONTENT_TAGS and not furniture:
+            node.names = frozenset(_NUMBER.sub("", c) for c in called.split() if not FURNITURE_NAMES.isdisjoint(_NO_WORD.split(c)))
         self.open.content.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -100,6 +110,39 @@ class PageParser(HTMLParser):
         self.open.content.append(data)
 
 
+def _believe_names(nodes: list[Node]) -> None:
+    """Mark elements with names of furniture, except those that hold the article.
+
+    These are elements around `main` or the only `article`, and all with the same
+    compound names that together have over half of the page's text outside links.
+    """
+    articles = [n for n in nodes if n.tag == "article"]
+    holders: set[int] = set()
+    for node in nodes:
+        if node.tag == "main" or articles == [node]:
+            above: list[Node] = []
+            at: Node | None = node
+            while at is not None and not at.furniture:
+                above.append(at)
+                at = at.parent
+            if at is None:
+                holders.update(map(id, above))
+    plain: Counter[frozenset[str]] = Counter()
+    nearest: dict[int, frozenset[str]] = {}
+    for node in nodes:
+        node.furniture |= id(node) not in holders and not FURNITURE_NAMES.isdisjoint(node.names)
+        if not node.furniture and node.tag != "a" and (node.parent is None or id(node.parent) in nearest):
+            nearest[id(node)] = node.names or (nearest[id(node.parent)] if node.parent else node.names)
+            plain[nearest[id(node)]] += sum(len(_SPACE.sub(" ", c).strip()) for c in node.content if isinstance(c, str))
+    bulk = {names for names, chars in plain.items() if names and 2 * chars > plain.total()}
+    for node in reversed(nodes):
+        if id(node) in holders or node.names in bulk and id(node) in nearest:
+            holders.add(id(node))
+            holders.add(id(node.parent))
+        elif node.names:
+            node.furniture = True
+
+
 def _measure(nodes: list[Node]) -> Node:
     """Fill in counts and densities bottom-up; returns the body."""
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
@@ -158,6 +201,7 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
+    _believe_names(parser.nodes)
     body = _measure(parser.nodes)
     sums = {id(n): 0.0 for n in parser.nodes}
     for node in parser.nodes:

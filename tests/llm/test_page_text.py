@@ -10,6 +10,12 @@ PAGES = [
     (f"<html><body><nav><a href=/>Home</a></nav><div class=ad>Buy now</div><article><h1>Title</h1><p><b>{LONG}<br><p>Sec&ouml;nd &amp;\n part</p></article><footer>&copy; x</footer></body></html>", f"Title\n{LONG.strip()}\nSecönd & part"),
     (f"<body><div id=wrap><header><h1>Site</h1></header><div class=content><h2>Head</h2><div><p>{LONG}</p><p>{LONG}</p></div></div><div class='side sidebar'>{LONG}</div><div id=comments><p>{LONG}</p></div></div>", f"Head\n{LONG.strip()}\n{LONG.strip()}"),
     (f"<article><header><h1>T</h1></header><section><p>{LONG}</p></section><section><ul><li>one<li>two</ul></section><form><input>Mail</form></article>", f"T\n{LONG.strip()}\none\ntwo"),
+    (f"<body><div id=page class=no-sidebar><div class='content has-sidebar'><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div></body>", f"T\n{LONG.strip()}\n{LONG.strip()}"),
+    ("<body><div class=wrap>" + "".join(f"<div class='elementor-element-{i} elementor-widget elementor-widget-text-editor'><div><p>{i} {LONG}</p></div></div>" for i in range(3)) + "</div><div class=related><p>More</p></div></body>",
+     "\n".join(f"{i} {LONG.strip()}" for i in range(3))),
+    (f"<body><div class='site has-navbar'><article><p>{LONG}</p></article><div class=promo>{LONG}</div><div class=sponsor>{LONG}</div></div></body>", LONG.strip()),
+    (f"<body><div class=post><p>{LONG}</p><p>{LONG}</p></div><ol class=comment-list>" + f"<li class=comment><article class=comment-body><p>{LONG}</p></article>" * 9 + "</ol></body>", f"{LONG.strip()}\n{LONG.strip()}"),
+    (f"<body><div class=ad>{LONG}</div><p>Short.</p></body>", "Short."),
     ("<article><h1>Short.</h1><p>Short.", "Short.\nShort."),
     ("<script>var a='<p>no</p>'</script><style>p{}</style>", ""),
     ("plain text", "plain text"),
