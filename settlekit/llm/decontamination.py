@@ -121,12 +121,13 @@ def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     items (ids of the items, sorted as text), n_items, items_sha256 (of the
     comma-joined ids) and contaminated (at least one word in twenty is hit).
     Null and wordless texts have no words and no hits. Repeated rows are judged
-    one by one; of repeated items with one id, each text counts.
+    one by one; of repeated items with one id, each text counts. Passages of items
+    without an id are hits too, but add nothing to the ids.
     """
     spark = documents.sparkSession
     shape = "id {}, n_words long, found " + _FOUND
     item_type = dict(items.dtypes)["item_id"]
-    texts = items.where("item_id is not null").select("item_id", "text")
+    texts = items.select("item_id", "text")
     prints = texts.mapInArrow(_fingerprints(list(range(1, SPAN)), None), shape.format(item_type))
     short = [r[0] for r in prints.where(f"n_words between 1 and {SPAN - 1}").select(F.col("n_words").cast("int")).distinct().collect()]
     shared = spark.sparkContext.broadcast(_bitmap(prints))

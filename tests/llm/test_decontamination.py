@@ -16,8 +16,8 @@ def brute(documents, items):
     windows = {}
     for item, text in items:
         found = words(text)
-        for i in range(max(1, len(found) - 12) if found and item is not None else 0):
-            windows.setdefault(tuple(found[i : i + 13]), set()).add(str(item))
+        for i in range(max(1, len(found) - 12) if found else 0):
+            windows.setdefault(tuple(found[i : i + 13]), set()).update([] if item is None else [str(item)])
     out = []
     for doc, text in documents:
         found, hit, which = words(text), set(), set()
@@ -43,7 +43,7 @@ def test_hits_equal_a_full_search(spark, rng, prose):
             at = rng.randint(0, max(0, len(source) - 5))
             parts += [" ".join(source[at : at + rng.randint(5, 40)]).upper() if rng.random() < 0.2 else ", ".join(source[at:]), prose(rng.randint(0, 30))]
         documents.append((i, "\n".join(parts)))
-    documents += [(200, None), (201, ""), (202, "one two"), (203, "again " * 500), (None, items[5][1]), (7, documents[7][1]), (204, prose(50000) + " " + items[5][1])]
+    documents += [(200, None), (201, ""), (202, "one two"), (203, "again " * 500), (None, items[5][1]), (7, documents[7][1]), (204, prose(50000) + " " + items[5][1]), (205, items[45][1])]
     got = find_contamination(
         spark.createDataFrame([(a, b, 1) for a, b in documents], "doc_id long, text string, row int").repartition(4),
         spark.createDataFrame([(a, b, "x") for a, b in items], "item_id long, text string, print string"),
