@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm.decontamination import find_contamination
+from settlekit.llm.filter_audit import audit_filters
 from settlekit.llm.language_model import score_texts
+from settlekit.llm.lineage import settled
 from settlekit.llm.near_duplicates import near_duplicates
 from settlekit.llm.page_text import extract_main_text
 from settlekit.llm.pieces import decode_pieces, encode_texts
@@ -16,6 +19,7 @@ from settlekit.llm.quality import score_quality
 from settlekit.llm.repeated_passages import remove_repeated_passages
 from settlekit.llm.token_counts import context_totals, length_histogram
 from settlekit.llm.url_filter import judge_urls
+from settlekit.llm.vector_codes import compress_vectors
 from settlekit.llm.vector_search import nearest_neighbours
 from settlekit.sources.tables import table_path
 
@@ -88,3 +92,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_context_limit(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Token totals of the documents for every context limit."""
     return context_totals(length_histogram(table(spark, folder, "documents"), ranks_path or vocabulary("byte_bpe_multi_50k.tiktoken")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of eight entries, with the error by vector and by label, and a checksum of the codebooks."""
+    result = compress_vectors(table(spark, folder, "embeddings"))
+    codes = settled(result.codes)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, result.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common corpus filters remove, keep and lose in all orders, by language."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
