@@ -13,6 +13,7 @@ from settlekit.llm.filter_audit import audit_filters
 from settlekit.llm.language_model import score_texts
 from settlekit.llm.lineage import settled
 from settlekit.llm.near_duplicates import near_duplicates
+from settlekit.llm.ngram_join import join_similar
 from settlekit.llm.page_text import extract_main_text
 from settlekit.llm.pieces import decode_pieces, encode_texts
 from settlekit.llm.quality import score_quality
@@ -103,6 +104,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their five-word n-grams."""
+    return join_similar(table(spark, folder, "documents"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five common corpus filters remove, keep and lose in all orders, by language."""
     return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
