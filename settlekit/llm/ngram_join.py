@@ -3,7 +3,8 @@
 All n-grams have one order, from common to rare. Two sets of at least the wanted
 similarity share an n-gram among the rarest few of both (their signatures), so
 texts meet in groups by signature n-gram. Most groups hold the same texts as
-another one and are left out.
+another one and are left out. A histogram of each set's hashes bounds how much two
+sets can share, which spares most texts that only have a passage in common.
 
 Inside a group, the sets are stored in a tree, common n-grams first, so that sets
 with the same beginning share a path. A set that looks for partners walks down the
@@ -22,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.arrays import VISIBLE, gram_hashes, mix, slice_words, whole_groups
@@ -31,10 +32,12 @@ from settlekit.llm.lineage import settled
 from settlekit.llm.near_duplicates import shingle_sets
 
 #: N-grams are counted in so many slots; the order of n-grams with one count is that of their hashes.
-SLOT_BITS = 20
+SLOT_BITS = 18
 _SLOTS_PER_ROW = 1 << 12
 #: N-grams of all sets of a block, about.
 BLOCK_GRAMS = 1 << 19
+#: Bits of the map of wanted texts; the map is broadcast, so its size is fixed.
+MAP_BITS = 1 << 27
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -75,34 +78,72 @@ def signature_size(size: int, similarity: tuple[int, int]) -> int:
     return size - -(-top * size // bottom) + 1
 
 
+def histogram(grams: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each bin, up to 255; there are two to four hashes per bin."""
+    bins = 1 << max(len(grams).bit_length() - 2, 3)
+    return np.minimum(np.bincount((grams % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8)
+
+
 def _signed(words: int, similarity: tuple[int, int], counts: np.ndarray):
+    """Size, class (equal for equal sets), signature and histogram of each text's n-gram set."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, signatures = [], [], []
+            sizes, found = [], []
             for grams in shingle_sets(batch["text"], words):
                 sizes.append(len(grams))
                 if len(grams):
                     both = np.array([grams.sum(), np.bitwise_xor.reduce(mix(grams))], dtype=np.uint64)
-                    classes.append(int(mix(both * np.array([3, 5], dtype=np.uint64)).sum().view(np.int64)))
+                    name = int(mix(both * np.array([3, 5], dtype=np.uint64)).sum().view(np.int64))
                     rarest = np.argsort(counts[_slots(grams)], kind="stable")[: signature_size(len(grams), similarity)]
-                    signatures.append(grams[rarest].tobytes())
+                    found.append((name, grams[rarest].tobytes(), histogram(grams).tobytes()))
                 else:
-                    classes.append(None)
-                    signatures.append(None)
+                    found.append((None, None, None))
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "text_key", "n_shingles", "class", "signature"],
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), *columns], names=["doc_id", "text_key", "n_shingles", "class", "signature", "histogram"]
             )
 
     return run
 
 
-def _signature_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            lengths = pc.binary_length(batch["signature"]).to_numpy() // 8
-            grams = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.repeat(batch["class"].to_numpy(), lengths))], names=["gram", "class"])
+def _signature_grams(counts: np.ndarray):
+    """One row per n-gram of each signature; `frequent` ones lie in slots far above the average."""
+    limit = 4 * counts.mean() + 1000
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lengths = pc.binary_length(batch["signature"]).to_numpy() // 8
+                grams = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams.view(np.int64)), pa.array(np.repeat(batch["class"].to_numpy(), lengths)), pa.array(counts[_slots(grams)] > limit)], names=["gram", "class", "frequent"]
+                )
+
+    return run
+
+
+def different_groups(members: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """`members` of only one of all groups (by `keys`) that hold the same `values`, with the group's size; single rows go."""
+    groups = members.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64(*values)).alias("x"), F.bit_xor(F.xxhash64(F.lit("again"), *values)).alias("y")
+    )
+    one = groups.where("size > 1").groupBy("size", "x", "y").agg(F.min(F.struct(*keys)).alias("one")).select("one.*", "size")
+    return members.join(one, keys)
+
+
+def signature_groups(rows: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(bucket, class): classes that share an n-gram of their signatures, each different group once.
+
+    Most n-grams have one class only. They are dropped right where equal n-grams
+    meet; the frequent ones, which would overload a task there, are grouped with
+    partial sums instead.
+    """
+    grams = rows.where("class is not null").select("class", "signature").mapInArrow(_signature_grams(counts), "gram long, class long, frequent boolean")
+    rare = grams.where("not frequent").select("gram", "class").repartition("gram").distinct()
+    rare = rare.withColumn("size", F.count("*").over(Window.partitionBy("gram"))).where("size > 1").select("gram", "class")
+    members = settled(rare.unionByName(grams.where("frequent").select("gram", "class").distinct()))
+    return different_groups(members, ["gram"], ["class"]).withColumnRenamed("gram", "bucket")
 
 
 class PrefixTree:
@@ -181,6 +222,73 @@ def linked(sets: list[np.ndarray], seekers: list[int], component: np.ndarray, si
     return found
 
 
+def may_share_enough(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which of `others` can reach the similarity with set `one`, as far as their histograms and sizes tell.
+
+    Two sets share no more than the smaller count of each bin; bins that are full hide the rest.
+    """
+    top, bottom = similarity
+    hidden = np.minimum(size - one.sum(dtype=np.int64), sizes - others.sum(axis=1, dtype=np.int64))
+    shared = np.minimum(one, others).sum(axis=1, dtype=np.int64) + hidden
+    return np.minimum(shared, np.minimum(size, sizes)) * (top + bottom) >= top * (size + sizes)
+
+
+def folded(histograms: np.ndarray, bins: int) -> np.ndarray:
+    """The same histograms (last axis) with fewer bins."""
+    shape = (*histograms.shape[:-1], -1, bins)
+    return np.minimum(histograms.reshape(shape).sum(axis=-2, dtype=np.int64), 255).astype(np.uint8)
+
+
+def possible_partners(histograms: list[np.ndarray], sizes: np.ndarray, component: np.ndarray, seeks: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which sets of a block may have a partner in another component, the one seeking and the other not."""
+    top, bottom = similarity
+    keep = np.zeros(len(sizes), dtype=bool)
+    stored = np.flatnonzero(~seeks)
+    stored = stored[np.argsort(sizes[stored], kind="stable")]
+    bins = np.array([len(h) for h in histograms])
+    # Per number of bins that seekers have: the stored histograms, brought to it where they have more.
+    for count in np.unique(bins[seeks]):
+        for other_count in np.unique(bins[stored]):
+            common = min(count, other_count)
+            rows = stored[bins[stored] == other_count]
+            matrix = folded(np.array([histograms[r] for r in rows]), common)
+            for one in np.flatnonzero(seeks & (bins == count)):
+                # Stored sets are in order of size, and similar sets differ little in it.
+                low = np.searchsorted(sizes[rows] * bottom, top * sizes[one])
+                high = np.searchsorted(sizes[rows] * top, bottom * sizes[one], side="right")
+                found = may_share_enough(folded(histograms[one], common), sizes[one], matrix[low:high], sizes[rows[low:high]], similarity)
+                found = rows[low:high][found & (component[rows[low:high]] != component[one])]
+                keep[found] = True
+                keep[one] |= len(found) > 0
+    return keep
+
+
+def _possible(similarity: tuple[int, int]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ["bucket", "low", "high"]):
+            histograms = [np.frombuffer(h, dtype=np.uint8) for h in table["histogram"].to_pylist()]
+            sizes, component, seeks = (table[name].to_numpy() for name in ("n_shingles", "component", "seeks"))
+            keep = [possible_partners(histograms[a:b], sizes[a:b], component[a:b], seeks[a:b], similarity) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield from table.select(["bucket", "low", "high", "class", "component", "seeks"]).filter(pa.array(np.concatenate(keep))).combine_chunks().to_batches()
+
+    return run
+
+
+def wanted_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(class, text) of the `wanted` classes (class, text_key, of), from the documents with that text_key and doc_id.
+
+    A broadcast map of 2**27 bits tells most unwanted texts before they are
+    shuffled. With very many wanted texts it lets more pass; the join decides.
+    """
+    slot = F.pmod(F.col("text_key"), F.lit(MAP_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = keyed.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("page")).where(F.call_function("getbit", byte, place % 8) == 1)
+    wanted = wanted.withColumnRenamed("text_key", "key")
+    return marked.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("of"))).select("class", "text")
+
+
 def _links(words: int, similarity: tuple[int, int]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["bucket", "low", "high"]):
@@ -189,18 +297,17 @@ def _links(words: int, similarity: tuple[int, int]):
             for start, end in zip(bounds[:-1], bounds[1:]):
                 names, first, place = np.unique(classes[start:end], return_index=True, return_inverse=True)
                 seekers = np.unique(place[seeks[start:end]]).tolist()
-                if len(names) > 1 and seekers:
-                    sets = list(shingle_sets(table["text"].take(pa.array(start + first)), words))
-                    pairs += [(names[a], names[b]) for a, b in linked(sets, seekers, component[start + first], similarity)]
+                sets = list(shingle_sets(table["text"].take(pa.array(start + first)), words))
+                pairs += [(names[a], names[b]) for a, b in linked(sets, seekers, component[start + first], similarity)]
             yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"])
 
     return run
 
 
-def _compared(seekers: DataFrame, stored: DataFrame, texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """Links between the `seekers` and the `stored` texts of each bucket (both: bucket, class, component, n_shingles).
+def _compared(seekers: DataFrame, stored: DataFrame, classes: DataFrame, keyed: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Links between the `seekers` and the `stored` classes of each bucket (both: bucket, class, component, n_shingles).
 
-    Both sides are dealt into blocks by their total size; each block of seekers meets each stored one.
+    Both sides are dealt into blocks by the size of their sets; each block of seekers meets each stored one.
     """
 
     def sized(side: DataFrame, name: str) -> DataFrame:
@@ -212,14 +319,17 @@ def _compared(seekers: DataFrame, stored: DataFrame, texts: DataFrame, words: in
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+
     blocks = settled(sized(seekers, "lows").join(sized(stored, "highs"), "bucket"))
     low = seekers.join(blocks, "bucket").select("bucket", block("lows").alias("low"), each("highs").alias("high"), "class", "component", F.lit(True).alias("seeks"))
     high = stored.join(blocks, "bucket").select("bucket", each("lows").alias("low"), block("highs").alias("high"), "class", "component", F.lit(False).alias("seeks"))
-    return (
-        low.unionByName(high).join(texts, "class")
-        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-        .select("bucket", "low", "high", "class", "component", "seeks", "text").mapInArrow(_links(words, similarity), "a long, b long")
-    )
+    known = low.unionByName(high).join(classes.select("class", "n_shingles", "histogram"), "class")
+    possible = settled(dealt(known).mapInArrow(_possible(similarity), "bucket long, low int, high int, class long, component long, seeks boolean"))
+    possible = settled(different_groups(possible, ["bucket", "low", "high"], ["class", "seeks"]).drop("size"))
+    texts = wanted_texts(keyed, settled(classes.join(possible, "class", "left_semi").select("class", "text_key", F.col("doc_id").alias("of"))))
+    return settled(dealt(possible.join(texts, "class")).select(*possible.columns, "text").mapInArrow(_links(words, similarity), "a long, b long"))
 
 
 def join_similar(documents: DataFrame, words: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -235,33 +345,27 @@ def join_similar(documents: DataFrame, words: int = 5, similarity: tuple[int, in
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     counts = gram_counts(keyed, words)
-    rows = settled(keyed.mapInArrow(_signed(words, similarity, counts), f"doc_id {dict(keyed.dtypes)['doc_id']}, text_key long, n_shingles long, class long, signature binary"))
+    schema = f"doc_id {dict(keyed.dtypes)['doc_id']}, text_key long, n_shingles long, class long, signature binary, histogram binary"
+    rows = settled(keyed.mapInArrow(_signed(words, similarity, counts), schema))
     classes = settled(
         rows.where("class is not null").groupBy("class")
-        .agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "signature"), F.struct("doc_id", "text_key")).alias("x"), F.min("doc_id").alias("first_id"))
+        .agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "histogram"), F.struct("doc_id", "text_key")).alias("x"), F.min("doc_id").alias("first_id"))
         .select("class", "first_id", "x.*")
     )
+    members = settled(signature_groups(rows, counts).join(classes.select("class", "n_shingles"), "class"))
 
-    grams = classes.select("class", "signature").mapInArrow(_signature_grams, "gram long, class long")
-    groups = grams.groupBy("gram").agg(F.count("*").alias("size"), F.bit_xor("class").alias("x"), F.bit_xor(F.xxhash64("class")).alias("y")).where("size > 1")
-    groups = groups.groupBy("size", "x", "y").agg(F.min("gram").alias("gram")).select("gram", "size")
-    members = settled(grams.join(groups, "gram").join(classes.select("class", "n_shingles"), "class").withColumnRenamed("gram", "bucket"))
-
-    central = settled(members.groupBy("class").agg(F.sum("size").alias("degree")))
-    wanted = classes.join(central, "class", "left_semi").select("class", "text_key", F.col("doc_id").alias("of"))
-    texts = settled(keyed.join(wanted, (keyed.text_key == wanted.text_key) & keyed.doc_id.eqNullSafe(F.col("of"))).select("class", "text"))
-
-    centres = members.join(central, "class").groupBy("bucket").agg(F.max(F.struct("degree", "class", "n_shingles")).alias("top")).select("bucket", "top.*")
-    stars = members.join(centres.select("bucket", F.col("class").alias("centre")), "bucket").where("class <> centre")
-    stars = stars.select(F.col("centre").alias("bucket"), "class", F.col("class").alias("component"), "n_shingles").distinct()
-    seekers = centres.select(F.col("class").alias("bucket"), "class", F.col("class").alias("component"), "n_shingles").distinct()
-    links = settled(_compared(seekers, stars, texts, words, similarity))
+    central = members.groupBy("class").agg(F.sum("size").alias("degree"))
+    centres = members.join(central, "class").groupBy("bucket").agg(F.max(F.struct("degree", "class", "n_shingles")).alias("top"))
+    centres = settled(centres.select("bucket", F.col("top.class").alias("centre"), F.col("top.n_shingles").alias("centre_shingles")))
+    stars = members.join(centres, "bucket").where("class <> centre").select(F.col("centre").alias("bucket"), "class", F.col("class").alias("component"), "n_shingles")
+    seekers = centres.select(F.col("centre").alias("bucket"), F.col("centre").alias("class"), F.col("centre").alias("component"), F.col("centre_shingles").alias("n_shingles"))
+    links = _compared(seekers.distinct(), stars.distinct(), classes, keyed, words, similarity)
 
     component = connected_components(links).withColumnRenamed("node", "class")
     members = settled(members.join(component, "class", "left").select("bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")))
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
     still = members.join(parts.where("parts > 1").select("bucket", F.col("top.component").alias("largest")), "bucket")
-    more = settled(_compared(still.where("component <> largest").drop("largest"), still.drop("largest"), texts, words, similarity))
+    more = _compared(still.where("component <> largest").drop("largest"), still.drop("largest"), classes, keyed, words, similarity)
     component = connected_components(links.unionByName(more)).withColumnRenamed("node", "class")
 
     placed = classes.select("class", "first_id").join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -4,7 +4,7 @@ import numpy as np
 from plain_groups import brute, changed
 
 import settlekit.llm.ngram_join as ngram_join
-from settlekit.llm.ngram_join import PrefixTree, join_similar, signature_size
+from settlekit.llm.ngram_join import PrefixTree, histogram, join_similar, possible_partners, signature_size
 
 
 def joined(spark, rows, **options):
@@ -52,3 +52,18 @@ def test_tree_finds_all_partners():
 
 def test_signature_covers_the_largest_difference():
     assert [signature_size(n, (80, 100)) for n in (1, 4, 5, 10, 11)] == [1, 1, 2, 3, 3]
+
+
+def test_histograms_rule_out_no_similar_set():
+    random = np.random.default_rng(5)
+    base = random.integers(0, 1 << 62, 3000).astype(np.uint64)
+    sets = [np.unique(np.append(base[: random.integers(1, 3000)], random.integers(0, 1 << 62, random.integers(1, 400)).astype(np.uint64))) for _ in range(60)]
+    # Multiples of a large power of two all fall into one bin, which is full.
+    sets += [np.arange(1, n, dtype=np.uint64) << np.uint64(40) for n in (500, 520, 900)]
+    similar = np.array([[5 * len(np.intersect1d(a, b)) >= 4 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    sizes, names, seeks = np.array([len(s) for s in sets]), np.arange(len(sets)), np.arange(len(sets)) % 2 == 0
+    kept = possible_partners([histogram(s) for s in sets], sizes, names, seeks, (80, 100))
+    needed = (similar & (seeks[:, None] != seeks[None])).any(axis=1)
+    assert needed.any() and kept[needed].all()
+    others = [np.unique(random.integers(0, 1 << 62, n).astype(np.uint64)) for n in (10, 300, 310, 5000, 5100, 20000, 21000)]
+    assert not possible_partners([histogram(s) for s in others], np.array([len(s) for s in others]), np.arange(7), np.arange(7) % 2 == 0, (80, 100)).any()
