@@ -32,7 +32,7 @@ from settlekit.llm.lineage import settled
 from settlekit.llm.near_duplicates import shingle_sets
 
 #: N-grams are counted in so many slots; the order of n-grams with one count is that of their hashes.
-SLOT_BITS = 18
+SLOT_BITS = 20
 _SLOTS_PER_ROW = 1 << 12
 #: N-grams of all sets of a block, about.
 BLOCK_GRAMS = 1 << 19
