@@ -6,17 +6,22 @@ order_item_id). Phase 1 may update the invoice and amount columns; phases 2-4
 update only the identity and status columns, and their inserts carry no
 invoice number or date.
 
-Applying sheets one phase at a time is a fold over (sheet, phase, row) order.
-The fold has a closed form, so any number of sheets is applied in one pass:
-
-* identity and status columns come from the last application of the key,
-* invoice/amount columns from the last phase-1 application, else they stay
-  as they are (existing rows) or as first inserted (new keys),
-* a new key's remaining columns come from its first application.
-
-That is one aggregation of the report by key and one join with the ledger,
-instead of four staging round trips per sheet; applying sheets in batches, in
-order, gives the same ledger as applying them all at once.
+A sheet is the rows of one upload_id, and its time is the earliest upload time
+among them, whatever pieces it arrives in. Sheets apply by time, then upload_id.
+Applying them one phase at a time is a fold over (sheet, phase, row) order with a
+closed form:
+
+* identity and status columns come from the last line of the key,
+* invoice/amount columns from the last phase-1 line, else they stay as they
+  are (existing rows) or as first inserted (new keys),
+* a new key's remaining columns come from its first line.
+
+So all that has to be kept of a sheet is the last, last phase-1 and first line of
+each key (`sheet_lines`). These merge in any order, and the order among sheets is
+settled only when the ledger is computed: a piece that comes late, or one that
+moves its sheet to an earlier time, takes its place as if it had always been there.
+
+A line without an item key matches nothing; each is inserted as a row of its own.
 """
 
 from __future__ import annotations
@@ -25,8 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.functions.nulls import null_safe_key
-
 PHASES = ("Delivered", "Cancellation", "Return", "Return Cancellation")
 # Report columns the ledger load never uses.
 UNUSED_REPORT_COLUMNS = (
@@ -66,41 +69,59 @@ def map_sheet_rows(report: DataFrame) -> DataFrame:
         F.col("buyer_invoice_id").alias("invoice_number"), F.col("buyer_invoice_date").alias("invoice_date"),
         F.col("order_date").alias("sale_date"), F.col("billing_pincode").alias("pin_code"),
         F.col("billing_state").alias("state"), F.col("sku").alias("sku_code"), phase.alias("phase"),
-        F.col("buyer_invoice_id").alias("_inv_order"),
     )
     # Deterministic order among rows tied on every ordering column.
-    mapped = mapped.withColumn("_tiebreak", F.xxhash64(*[F.col(c) for c in mapped.columns]))
+    mapped = mapped.withColumn("line_hash", F.xxhash64(*[F.col(c) for c in mapped.columns]))
     return mapped.where(F.col("phase") > 0)
 
 
-def _application_order() -> Column:
-    return F.struct("uploaded_at", "upload_id", "phase", "sale_date", "_inv_order", "_tiebreak")
+#: What identifies a kept line: the item, or the line itself where it has none.
+LINE_KEYS = ("tenant_id", "item_key", "upload_id")
+
 
+def sheet_lines(report: DataFrame) -> DataFrame:
+    """Per tenant, item and sheet: the last, the last phase-1 and the first line, each behind its place in the sheet.
 
-def fold_by_key(mapped: DataFrame) -> DataFrame:
-    """Per (tenant, key): last application, last phase-1 application and first application."""
-    order = _application_order()
-    ident = F.struct(*[F.col(c) for c in IDENTITY_COLS])
-    p1 = F.struct(*[F.col(c) for c in PHASE1_COLS])
-    first = F.struct("phase", *[F.col(c) for c in (*PHASE1_COLS, *INSERT_ONLY_COLS)])
-    return (
-        mapped.withColumn("_nk", null_safe_key(F.col("order_item_id")))
-        .groupBy("tenant_id", "_nk").agg(
-            F.max_by(ident, order).alias("last"),
-            F.max_by(p1, F.when(F.col("phase") == 1, order)).alias("last_p1"),
-            F.min_by(first, order).alias("first"))
+    Equal lines without an item are one row, with their number in `copies`.
+    """
+    mapped = map_sheet_rows(report)
+    place = [F.col(c) for c in ("phase", "sale_date", "invoice_number", "uploaded_at", "line_hash")]
+    item = F.coalesce(F.concat(F.lit("item "), "order_item_id"), F.concat(F.lit("line "), F.col("line_hash").cast("string")))
+    first = F.struct(*place, *[F.col(c).alias(f"new_{c}") for c in (*PHASE1_COLS, *INSERT_ONLY_COLS)])
+    return mapped.groupBy("tenant_id", item.alias("item_key"), "upload_id").agg(
+        F.max(F.struct(*place, *[F.col(c).alias(f"new_{c}") for c in IDENTITY_COLS])).alias("last"),
+        F.max(F.when(F.col("phase") == 1, F.struct(*place, *[F.col(c).alias(f"new_{c}") for c in PHASE1_COLS]))).alias("last_p1"),
+        F.min(first).alias("first"), F.count("*").alias("copies"),
     )
 
 
-def apply_sheets(ledger: DataFrame, report: DataFrame) -> DataFrame:
-    """The ledger after applying every sheet of ``report`` in (uploaded_at, upload_id) order."""
-    folded = fold_by_key(map_sheet_rows(report)).withColumnRenamed("tenant_id", "_f_tenant")
-    led = ledger.select(*LEDGER_OUT).withColumn("_lk", null_safe_key(F.col("order_item_id")))
-    joined = led.join(folded, (led["tenant_id"] == folded["_f_tenant"]) & (led["_lk"] == folded["_nk"]), "full_outer")
+def merged_lines(lines: DataFrame) -> DataFrame:
+    """One row per tenant, item and sheet from several results of `sheet_lines`, in any order and also repeated."""
+    return lines.groupBy(*LINE_KEYS).agg(F.max("last").alias("last"), F.max("last_p1").alias("last_p1"), F.min("first").alias("first"), F.max("copies").alias("copies"))
+
+
+def sheet_times(report: DataFrame) -> DataFrame:
+    """(upload_id, sheet_time): the earliest upload time of each sheet."""
+    return report.groupBy("upload_id").agg(F.min("uploaded_at").alias("sheet_time"))
+
+
+def ledger_after(ledger: DataFrame, lines: DataFrame, times: DataFrame) -> DataFrame:
+    """The ledger after the kept lines of all sheets, applied by sheet time and upload_id."""
+    def at(side: str) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct("sheet_time", "upload_id", side))
+
+    folded = lines.join(times, "upload_id").groupBy(F.col("tenant_id").alias("_f_tenant"), "item_key").agg(
+        F.max(at("last"))["last"].alias("last"), F.max(at("last_p1"))["last_p1"].alias("last_p1"),
+        F.min(at("first"))["first"].alias("first"), F.max("copies").alias("copies"),
+    )
+    # A ledger row without an item gets a key of its own, so that such rows neither match nor meet in one task.
+    own = F.coalesce(F.concat(F.lit("item "), "order_item_id"), F.concat(F.lit("row "), F.col("sales_id").cast("string")), F.lit("row"))
+    led = ledger.select(*LEDGER_OUT).withColumn("_lk", own)
+    joined = led.join(folded, (led["tenant_id"] == folded["_f_tenant"]) & (led["_lk"] == folded["item_key"]), "full_outer")
     existing = F.col("_lk").isNotNull()
-    touched = F.col("_nk").isNotNull()
+    touched = F.col("item_key").isNotNull()
     has_p1 = F.col("last_p1").isNotNull()
-    first_is_p1 = F.col("first.phase") == 1
+    repeats = F.when(F.col("item_key").startswith("line "), F.col("copies").cast("int")).otherwise(1)
 
     def pick(c: str) -> Column:
         if c == "sales_id":
@@ -108,14 +129,17 @@ def apply_sheets(ledger: DataFrame, report: DataFrame) -> DataFrame:
         if c == "tenant_id":
             return F.coalesce(F.col("tenant_id"), F.col("_f_tenant"))
         if c in IDENTITY_COLS:
-            return F.when(touched, F.col(f"last.{c}")).otherwise(F.col(c))
+            return F.when(touched, F.col(f"last.new_{c}")).otherwise(F.col(c))
+        inserted = F.col(f"first.new_{c}")
         if c in PHASE1_COLS:
-            inserted = F.col(f"first.{c}")
             if c in ("invoice_number", "invoice_date"):
-                inserted = F.when(first_is_p1, inserted)
-            return (F.when(touched & has_p1, F.col(f"last_p1.{c}"))
-                    .when(existing, F.col(c)).otherwise(inserted))
-        return F.when(existing, F.col(c)).otherwise(F.col(f"first.{c}"))
+                inserted = F.when(F.col("first.phase") == 1, inserted)
+            return F.when(touched & has_p1, F.col(f"last_p1.new_{c}")).when(existing, F.col(c)).otherwise(inserted)
+        return F.when(existing, F.col(c)).otherwise(inserted)
+
+    return joined.select(*[pick(c).alias(c) for c in LEDGER_OUT], F.explode(F.array_repeat(F.lit(0), repeats)).alias("_copy")).drop("_copy")
 
-    return joined.select(*[pick(c).alias(c) for c in LEDGER_OUT])
 
+def apply_sheets(ledger: DataFrame, report: DataFrame) -> DataFrame:
+    """The ledger after applying every sheet of ``report``, each of which must be complete."""
+    return ledger_after(ledger, sheet_lines(report), sheet_times(report))

@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 
 from settlekit.functions.dates import DEFAULT_TO, date_lit
 from settlekit.operators import ingest
-from settlekit.session import new_run_dir
+from settlekit.session import new_run_dir, settled
 from settlekit.sources import relational
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
-from settlekit.sources.tables import LEDGER, Tables
+from settlekit.sources.tables import LEDGER, SALES_REPORT, Tables
 
 LEDGER_TABLE = T.StructType([LEDGER[c] for c in ingest.LEDGER_OUT])
-SHEETS = T.StructType([T.StructField("uploaded_at", T.TimestampNTZType()), T.StructField("upload_id", T.LongType())])
+PIECES = T.StructType([SALES_REPORT[c] for c in ("tenant_id", "upload_id", "uploaded_at")])
 
 
 def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,37 +25,61 @@ def sales_report_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.apply_sheets(t.ledger_sales, t.fk_sales_report)
 
 
+class SheetLedger:
+    """A ledger table that sheets are loaded into piece by piece, in any order.
+
+    Beside the ledger lie the ledger as it was at first, the kept lines of all
+    sheets so far (see ``operators.ingest``) and a list of the pieces that came.
+    A piece is the rows of one sheet and tenant with one upload time. Each load
+    merges its lines into the kept ones and recomputes the tenants whose
+    sheets it touches. A load that was cut short can be repeated: nothing counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ledger: DataFrame):
+        self.spark = spark
+        self.ledger = PartitionedTable(spark, path, LEDGER_TABLE)
+        self.first = PartitionedTable(spark, f"{path}_first", LEDGER_TABLE)
+        lines = ingest.sheet_lines(spark.createDataFrame([], SALES_REPORT)).schema
+        self.lines = PartitionedTable(spark, f"{path}_lines", lines)
+        self.pieces_path = f"{path}_pieces"
+        log = ProgressLog(spark, f"{path}_progress")
+        if "initial" not in log.tags():
+            self.first.create(ledger.select(*ingest.LEDGER_OUT))
+            self.ledger.create(self.first.read())
+            self.lines.create(spark.createDataFrame([], lines))
+            spark.createDataFrame([], PIECES).write.mode("overwrite").parquet(self.pieces_path)
+            log.add("initial")
+
+    def pieces(self) -> DataFrame:
+        return self.spark.read.schema(PIECES).parquet(self.pieces_path)
+
+    def load(self, report: DataFrame) -> None:
+        """Apply report lines; what came before of their sheets may be anywhere in the order."""
+        new = settled(report.select(*PIECES.fieldNames()).distinct())
+        known = self.pieces().unionByName(new)
+        touched = settled(known.join(new.select("upload_id").distinct(), "upload_id", "left_semi").select("tenant_id").distinct())
+        lines = self.lines.partitions_of(touched).unionByName(ingest.sheet_lines(report))
+        self.lines.replace_partitions(ingest.merged_lines(lines), touched)
+        after = ingest.ledger_after(self.first.partitions_of(touched), self.lines.partitions_of(touched), ingest.sheet_times(known))
+        self.ledger.replace_partitions(after, touched)
+        new.write.mode("append").parquet(self.pieces_path)
+
+
 def ingest_sheets_resumable(spark: SparkSession, ledger: DataFrame, report: DataFrame, table_path: str,
                             months_per_step: int = 12) -> DataFrame:
-    """Apply the sheets of ``report`` that a tenant-partitioned ledger table hasn't seen yet.
-
-    A sheet is the rows of one (uploaded_at, upload_id). The applied ones are
-    listed beside the table, so a restarted or later run takes exactly the
-    others, whatever month they belong to. Each step applies the new sheets of
-    some months of upload time in order, and replaces only the partitions of
-    the tenants they belong to. A step that was cut short before its sheets
-    were listed is applied again, which changes nothing. Sheets that arrive
-    after later ones are applied when they arrive.
+    """Load the pieces of sheets in ``report`` that the ledger table at ``table_path`` hasn't seen yet.
+
+    Each step loads the new pieces of some months of upload time. A restarted
+    or later run takes exactly the pieces that no finished step has listed.
     """
-    table = PartitionedTable(spark, table_path, LEDGER_TABLE)
-    log = ProgressLog(spark, f"{table_path}_progress")
-    seen_path = f"{table_path}_sheets"
-    if "initial" not in log.tags():
-        table.create(ledger.select(*ingest.LEDGER_OUT))
-        spark.createDataFrame([], SHEETS).write.mode("append").parquet(seen_path)
-        log.add("initial")
-    seen = spark.read.schema(SHEETS).parquet(seen_path)
-    new = report.join(seen, report["uploaded_at"].eqNullSafe(seen["uploaded_at"])
-                      & report["upload_id"].eqNullSafe(seen["upload_id"]), "left_anti")
-    # Sheets without an upload time come first, as in a single pass.
-    month = F.coalesce(F.trunc("uploaded_at", "month"), F.lit("0001-01-01").cast("date"))
+    table = SheetLedger(spark, table_path, ledger)
+    new = report.join(table.pieces(), PIECES.fieldNames(), "left_anti")
+    month = F.trunc("uploaded_at", "month")
     months = [r.month for r in new.select(month.alias("month")).distinct().sort("month").collect()]
     for at in range(0, len(months), months_per_step):
         step = months[at:at + months_per_step]
-        sheets = new.where(month.between(step[0], step[-1]))
-        table.replace_partitions(ingest.apply_sheets(table.partitions_of(sheets), sheets), sheets)
-        sheets.select(*SHEETS.fieldNames()).distinct().write.mode("append").parquet(seen_path)
-    return table.read()
+        table.load(new.where(month.between(step[0], step[-1])))
+    return table.ledger.read()
 
 
 def run_sales_report_ingest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

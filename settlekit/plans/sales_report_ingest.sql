@@ -1,7 +1,8 @@
--- Ledger after applying every sheet: each distinct (uploaded_at, upload_id) in that order, phases
--- Delivered, Cancellation, Return, Return Cancellation, rows of a phase by order date then invoice id.
+-- Ledger after applying every sheet (the rows of one upload_id) by its earliest upload time, then upload_id, in phases
+-- Delivered, Cancellation, Return, Return Cancellation, rows of a phase by order date, invoice id and own upload time.
+-- Lines without an item match nothing and are inserted one by one.
 WITH s AS (
-  SELECT tenant_id, upload_id, uploaded_at, order_date, buyer_invoice_date, final_invoice_amount, taxable_value,
+  SELECT tenant_id, upload_id, uploaded_at, min(uploaded_at) OVER (PARTITION BY upload_id) AS sheet_time, order_date, buyer_invoice_date, final_invoice_amount, taxable_value,
          item_quantity,
          replace(replace(replace(store_id, 'SKU:', ''), '"', ''), '''', '') AS store_id,
          replace(replace(replace(order_id, 'SKU:', ''), '"', ''), '''', '') AS order_id,
@@ -13,7 +14,7 @@ WITH s AS (
          replace(replace(replace(sku, 'SKU:', ''), '"', ''), '''', '') AS sku
   FROM fk_sales_report
 ), m AS (
-  SELECT tenant_id, uploaded_at, upload_id, order_item_id, store_id AS sellerId, order_id, order_id AS reference_no,
+  SELECT tenant_id, sheet_time, uploaded_at, upload_id, order_item_id, store_id AS sellerId, order_id, order_id AS reference_no,
          CAST(tenant_id AS VARCHAR) AS created_by, 'Manual' AS staff_note,
          CASE WHEN event_sub_type = 'Sale' THEN 'Delivered' ELSE event_sub_type END AS sale_status,
          abs(final_invoice_amount) AS grand_total, abs(taxable_value) AS total, abs(item_quantity) AS total_items,
@@ -22,16 +23,17 @@ WITH s AS (
          CASE WHEN event_sub_type = 'Sale' THEN 1 WHEN event_sub_type = 'Cancellation' THEN 2
               WHEN event_sub_type = 'Return' THEN 3 WHEN event_sub_type = 'Return Cancellation' THEN 4 END AS phase
   FROM s
-), a AS (SELECT * FROM m WHERE phase IS NOT NULL),
+), n AS (SELECT * FROM m WHERE phase IS NOT NULL),
+a AS (SELECT * FROM n WHERE order_item_id IS NOT NULL),
 last_app AS (
-  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY tenant_id, order_item_id ORDER BY uploaded_at DESC,
-    upload_id DESC, phase DESC, sale_date DESC NULLS LAST, invoice_number DESC NULLS LAST) = 1
+  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY tenant_id, order_item_id ORDER BY sheet_time DESC,
+    upload_id DESC, phase DESC, sale_date DESC NULLS LAST, invoice_number DESC NULLS LAST, uploaded_at DESC) = 1
 ), last_p1 AS (
   SELECT * FROM a WHERE phase = 1 QUALIFY row_number() OVER (PARTITION BY tenant_id, order_item_id ORDER BY
-    uploaded_at DESC, upload_id DESC, sale_date DESC NULLS LAST, invoice_number DESC NULLS LAST) = 1
+    sheet_time DESC, upload_id DESC, sale_date DESC NULLS LAST, invoice_number DESC NULLS LAST, uploaded_at DESC) = 1
 ), first_app AS (
-  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY tenant_id, order_item_id ORDER BY uploaded_at ASC,
-    upload_id ASC, phase ASC, sale_date ASC NULLS FIRST, invoice_number ASC NULLS FIRST) = 1
+  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY tenant_id, order_item_id ORDER BY sheet_time ASC,
+    upload_id ASC, phase ASC, sale_date ASC NULLS FIRST, invoice_number ASC NULLS FIRST, uploaded_at ASC) = 1
 ), k AS (
   SELECT f.tenant_id, f.order_item_id AS k,
          l.order_id AS l_order_id, l.reference_no AS l_reference_no, l.created_by AS l_created_by,
@@ -43,11 +45,11 @@ last_app AS (
          f.total_items AS f_total_items, f.grand_total AS f_grand_total, f.total AS f_total, f.pin_code AS f_pin_code,
          f.state AS f_state, f.staff_note AS f_staff_note, f.sale_date AS f_sale_date, f.sku_code AS f_sku_code
   FROM first_app f
-  JOIN last_app l ON l.tenant_id = f.tenant_id AND l.order_item_id IS NOT DISTINCT FROM f.order_item_id
-  LEFT JOIN last_p1 p ON p.tenant_id = f.tenant_id AND p.order_item_id IS NOT DISTINCT FROM f.order_item_id
+  JOIN last_app l ON l.tenant_id = f.tenant_id AND l.order_item_id = f.order_item_id
+  LEFT JOIN last_p1 p ON p.tenant_id = f.tenant_id AND p.order_item_id = f.order_item_id
 ), j AS (
   SELECT g.*, k.*, g.tenant_id IS NOT NULL AS existing, k.tenant_id IS NOT NULL AS touched
-  FROM ledger_sales g FULL OUTER JOIN k ON g.tenant_id = k.tenant_id AND g.order_item_id IS NOT DISTINCT FROM k.k
+  FROM ledger_sales g FULL OUTER JOIN k ON g.tenant_id = k.tenant_id AND g.order_item_id = k.k
 )
 SELECT sales_id, coalesce(j.tenant_id, j.tenant_id_1) AS tenant_id,
   CASE WHEN touched THEN l_sellerId ELSE sellerId END AS sellerId,
@@ -69,3 +71,7 @@ SELECT sales_id, coalesce(j.tenant_id, j.tenant_id_1) AS tenant_id,
   CASE WHEN touched AND has_p1 THEN p_state WHEN existing THEN state ELSE f_state END AS state,
   CASE WHEN existing THEN sku_code ELSE f_sku_code END AS sku_code
 FROM j
+UNION ALL
+SELECT NULL, tenant_id, sellerId, order_id, NULL, reference_no, created_by, staff_note, sale_status, grand_total, total, total_items,
+  CASE WHEN phase = 1 THEN invoice_number END, CASE WHEN phase = 1 THEN invoice_date END, sale_date, pin_code, state, sku_code
+FROM n WHERE order_item_id IS NULL

@@ -46,25 +46,18 @@ def _start(df_writer, checkpoint: str, available_now: bool, spark: SparkSession
 
 def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFrame, table_path: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply arriving sheets to a tenant-partitioned ledger with the batch load's cleaning and phased upsert.
+    """Load arriving pieces of sheets into a tenant-partitioned ledger, with the batch load's result at any time.
 
-    Each micro-batch reads only the partitions of the tenants its sheets
-    belong to, applies the sheets and replaces those partitions; the batch id
-    is then recorded, so a batch replayed after a restart is skipped.
+    Each micro-batch rewrites only the tenants whose sheets it touches; the
+    batch id is then recorded, so a batch replayed after a restart is skipped.
     """
-    from settlekit.plans.ingest_jobs import LEDGER_TABLE
+    from settlekit.plans.ingest_jobs import SheetLedger
 
-    table = PartitionedTable(spark, table_path, LEDGER_TABLE)
+    table = SheetLedger(spark, table_path, ledger)
     log = ProgressLog(spark, f"{table_path}_progress")
-    if "initial" not in log.tags():
-        table.create(ledger.select(*ingest.LEDGER_OUT))
-        log.add("initial")
-
-    def apply_batch(batch: DataFrame, name: str) -> None:
-        table.replace_partitions(ingest.apply_sheets(table.partitions_of(batch), batch), batch)
 
     stream = file_stream(spark, source, SALES_REPORT)
-    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, apply_batch)), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, lambda batch, name: table.load(batch))), checkpoint, available_now)
 
 
 STATEMENT_LINE_KEYS = ["tenant_id", "store_id", "nk", "event_sub_type", "upload_id"]

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from settlekit.operators import ingest
-from settlekit.sources.tables import LEDGER, SALES_REPORT
+from settlekit.plans.ingest_jobs import SheetLedger
+from settlekit.sources.tables import LEDGER, SALES_REPORT, Tables
 
 T0 = dt.datetime(2021, 1, 1)
 
@@ -90,12 +91,56 @@ def test_reapplying_last_sheet_changes_nothing(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
 
 
-def test_batches_equal_one_pass_on_tables(spark, sf001):
-    from settlekit.sources.tables import Tables
-    t = Tables(spark, sf001.replace("sf0.01", "sf0.001"))
-    rep, led = t.fk_sales_report, t.ledger_sales
-    cut = "2021-06-01 00:00:00"
-    once = ingest.apply_sheets(led, rep)
-    step = ingest.apply_sheets(ingest.apply_sheets(led, rep.where(F.col("uploaded_at") <= cut)),
-                               rep.where(F.col("uploaded_at") > cut))
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, step.collect()), key=repr)
+def test_lines_without_item_are_inserted_one_by_one(spark):
+    report = [_report_row(1, 1, None, "Sale", Decimal("3.00"), "I1"), _report_row(1, 1, None, "Sale", Decimal("3.00"), "I1"),
+              _report_row(1, 1, None, "Return", Decimal("4.00"), "I2"), _report_row(2, 2, None, "Sale", Decimal("3.00"), "I1")]
+    ledger = [_ledger_row(1, None, Decimal("1.00")), _ledger_row(2, None, Decimal("2.00"))]
+    out = ingest.apply_sheets(spark.createDataFrame(ledger, LEDGER), spark.createDataFrame(report, SALES_REPORT)).collect()
+    assert sorted((r.sales_id or 0, r.sale_status, r.grand_total, r.invoice_number or "") for r in out) == [
+        (0, "Delivered", Decimal("3.00"), "I1"), (0, "Delivered", Decimal("3.00"), "I1"), (0, "Delivered", Decimal("3.00"), "I1"),
+        (0, "Return", Decimal("4.00"), ""), (1, "Shipped", Decimal("1.00"), "OLDINV"), (2, "Shipped", Decimal("2.00"), "OLDINV")]
+
+
+def _pieces(spark):
+    # Made-up sheets in pieces: sheet 1 starts before sheet 2 and goes on after it, so sheet 2 has the last word on A.
+    # Sheet 3 seems to be the latest until a piece from before all others turns up.
+    rows = [
+        _report_row(1, 1, "A", "Sale", Decimal("1.00"), "S1"), _report_row(2, 5, "A", "Cancellation", Decimal("2.00"), "S2"),
+        _report_row(1, 9, "A", "Return", Decimal("3.00"), "S1late"), _report_row(1, 9, "B", "Sale", Decimal("4.00"), "B1"),
+        _report_row(3, 20, "B", "Sale", Decimal("5.00"), "B3"), _report_row(3, 0, "C", "Sale", Decimal("6.00"), "C3"),
+        _report_row(3, 20, None, "Sale", Decimal("7.00"), "N3"), _report_row(3, 20, None, "Sale", Decimal("7.00"), "N3"),
+    ]
+    ledger = spark.createDataFrame([_ledger_row(1, "A", Decimal("9.00")), _ledger_row(2, None, Decimal("8.00"))], LEDGER)
+    return spark.createDataFrame(rows, SALES_REPORT), ledger
+
+
+def test_late_pieces_take_their_sheets_place(spark):
+    report, ledger = _pieces(spark)
+    out = _by_item(ingest.apply_sheets(ledger, report))
+    assert out["A", 1].sale_status == "Cancellation" and out["A", 1].grand_total == Decimal("1.00")
+    assert out["B", None].grand_total == Decimal("4.00") and out["B", None].invoice_number == "B1"
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_pieces_in_any_order_give_the_same_ledger(spark, tmp_path):
+    report, ledger = _pieces(spark)
+    whole = _rows(ingest.apply_sheets(ledger, report))
+    for number, hours in enumerate([(0, 1, 5, 9, 20), (20, 9, 5, 1, 0), (5, 20, 0, 9, 1)]):
+        table = SheetLedger(spark, str(tmp_path / str(number)), ledger)
+        for hour in hours:
+            table.load(report.where(F.col("uploaded_at") == T0 + dt.timedelta(hours=hour)))
+        assert _rows(table.ledger.read()) == whole
+        table.load(report.where("upload_id = 3"))
+        assert _rows(table.ledger.read()) == whole
+
+
+def test_loads_in_two_parts_equal_one_pass(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    table = SheetLedger(spark, str(tmp_path / "ledger"), t.ledger_sales)
+    late = F.col("uploaded_at") > "2021-06-01 00:00:00"
+    table.load(t.fk_sales_report.where(late))
+    table.load(t.fk_sales_report.where(~late))
+    assert _rows(table.ledger.read()) == _rows(ingest.apply_sheets(t.ledger_sales, t.fk_sales_report))
