@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-FURNITURE_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
+FURNITURE_TAGS = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
+FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search alert menu menubar".split())
+#: Furniture unless they hold the article: many sites put a whole page into a form.
+DOUBTFUL = frozenset("form dialog".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted related reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -58,15 +60,27 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
         self.nodes = [self.root]
+        self.open_tags: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as `<![if IE]>` are comments, whatever their keyword."""
+        return self.parse_bogus_comment(i, report)
+
+    def _return_to(self, node: Node) -> None:
+        while self.open is not node:
+            self.open_tags[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def _close(self, ends: set[str], stops: set[str]) -> None:
+        if not self._within(ends):
+            return
         at, found = self.open, None
         while at is not self.root and at.tag not in stops:
             if at.tag in ends:
                 found = at
             at = at.parent
         if found:
-            self.open = found.parent
+            self._return_to(found.parent)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -76,7 +90,7 @@ class PageParser(HTMLParser):
         elif tag not in INLINE:
             self._close(*_PARAGRAPH)
         if tag == "body":
-            self.open = self.root
+            self._return_to(self.root)
         names = dict(attrs)
         called = f"{names.get('class') or ''} {names.get('id') or ''}".lower()
         furniture = tag not in CONTENT_TAGS and (
@@ -85,26 +99,27 @@ class PageParser(HTMLParser):
         )
         node = Node(tag, self.open, furniture)
         if tag not in CONTENT_TAGS and not furniture:
-            node.names = frozenset(_NUMBER.sub("", c) for c in called.split() if not FURNITURE_NAMES.isdisjoint(_NO_WORD.split(c)))
+            kinds = {f"<{kind}>" for kind in (tag, (names.get("role") or "").lower()) if kind in DOUBTFUL}
+            node.names = frozenset(_NUMBER.sub("", c) for c in called.split() if not FURNITURE_NAMES.isdisjoint(_NO_WORD.split(c))) | kinds
         self.open.content.append(node)
         self.nodes.append(node)
         if tag not in VOID:
             self.open = node
+            self.open_tags[tag] += 1
 
-    def _within(self, tags: set[str]) -> bool:
-        at = self.open
-        while at is not None and at.tag not in tags:
-            at = at.parent
-        return at is not None
+    def _within(self, tags: Iterable[str]) -> bool:
+        return any(self.open_tags[tag] for tag in tags)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         at = self.open
         while at is not self.root and at.tag != tag:
             if tag in INLINE and at.tag not in INLINE:
                 return
             at = at.parent
         if at is not self.root:
-            self.open = at.parent
+            self._return_to(at.parent)
 
     def handle_data(self, data: str) -> None:
         self.open.content.append(data)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for the pattern's lookahead; the characters are those that `\s` means in it.
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANKS = re.compile(f"(?<![{_BLANK}])[{_BLANK}]{{10000,}}")
+
+
+def token_count(text: str, words, pieces) -> int:
+    """Tokens of `text` under the encoding `words`.
+
+    The pattern makes a run of white space one piece, except for its last
+    character where text follows. `pieces`, the same vocabulary without a
+    pattern, encodes such a piece where the run is long.
+    """
+    total, at = 0, 0
+    for run in LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
+        end = run.end() - (run.end() < len(text))
+        total += len(words.encode_ordinary(text[at : run.start()])) + len(pieces.encode_ordinary(text[run.start() : end]))
+        at = end
+    return total + len(words.encode_ordinary(text[at:]))
 
 
 def _lengths(file: str):
@@ -20,9 +39,9 @@ def _lengths(file: str):
 
         with open(SparkFiles.get(file), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        words, pieces = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, r"[\s\S]+"))
         for batch in batches:
-            lengths = np.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in batch["text"]], dtype=np.int64)
+            lengths = np.array([token_count(t.as_py() or "", words, pieces) for t in batch["text"]], dtype=np.int64)
             found, documents = np.unique(lengths, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(documents)], names=["n_tokens", "documents"])
 

@@ -18,6 +18,11 @@ PAGES = [
     (f"<body><div class=ad>{LONG}</div><p>Short.</p></body>", "Short."),
     ("<article><h1>Short.</h1><p>Short.", "Short.\nShort."),
     ("<script>var a='<p>no</p>'</script><style>p{}</style>", ""),
+    (f"<body><form action=go><div>{LONG}</div><div>{LONG}</div><input></form></body>", f"{LONG.strip()}\n{LONG.strip()}"),
+    (f"<body><div role=dialog><p>{LONG}</p></div></body>", LONG.strip()),
+    (f"<body><p>{LONG}</p><form><label>Your mail</label><input></form><div role=dialog>We use cookies.</div></body>", LONG.strip()),
+    (f"<body><![foo[ x ]]><![if IE]><p>{LONG}</p><![endif]></body>", LONG.strip()),
+    ("<div>" * 20_000 + LONG, LONG.strip()),
     ("plain text", "plain text"),
     ("", ""),
     (None, ""),
@@ -34,3 +39,7 @@ def test_whole_table(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert {r.page_id: r.text for r in got if r.page_id is not None} == {i: t for i, (_, t) in enumerate(PAGES)}
     assert all(r.n_chars == len(r.text) for r in got) and max(r.n_chars for r in got) > 100_000
+
+
+def test_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []

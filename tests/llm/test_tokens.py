@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.llm.pieces import Pieces, decode_pieces, encode_texts
-from settlekit.llm.token_counts import PATTERN, context_totals, length_histogram
+from settlekit.llm.token_counts import PATTERN, context_totals, length_histogram, token_count
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
@@ -60,3 +60,16 @@ def test_totals_for_every_limit(spark, prose):
         assert r.tokens_truncated == sum(min(n, r.n_tokens) for n in lengths) and r.tokens_within == sum(n for n in lengths if n <= r.n_tokens)
         assert abs(r.share_within - sum(n <= r.n_tokens for n in lengths) / len(lengths)) < 1e-12
     assert context_totals(length_histogram(spark.createDataFrame([], "text string"), RANKS)).count() == 0
+
+
+@needs_vocabulary
+def test_long_blanks_count_like_short_ones(spark):
+    import tiktoken
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, open(RANKS, "rb"))}
+    words, pieces = (tiktoken.Encoding("x", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, r"[\s\S]+"))
+    for blanks in (" " * 10_000, " " * 30_001, "\n \t" * 7000, "\u3000" * 12_000 + "\n"):
+        for text in (blanks, f"one{blanks}two", f"{blanks}. {blanks}", f"a\x1c{blanks}\x1cb", f"é {blanks}7"):
+            assert token_count(text, words, pieces) == len(words.encode_ordinary(text))
+    documents = spark.createDataFrame([("a" + " " * 1_500_000 + "b",)], "text string")
+    assert length_histogram(documents, RANKS).count() == 1
