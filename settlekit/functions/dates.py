@@ -7,10 +7,12 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole period the back office holds orders for; jobs default to it so a run
+# Jobs default to the period from the first orders on, without an end, so a run
 # without parameters covers every row.
 DEFAULT_FROM = "2020-07-01"
-DEFAULT_TO = "2022-07-01"
+DEFAULT_TO = "9999-12-31"
+# The day that reports and snapshots refer to unless another one is given.
+DEFAULT_DAY = "2022-07-01"
 
 
 def _iso(d) -> str:

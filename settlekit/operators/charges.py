@@ -2,8 +2,8 @@
 
 Collection, fixed and closing fees depend on the order value and on the fee
 card valid on the order date. Each audit reduces the ledger to one row per
-item, sums the settlement lines per key before they are joined, and finds the
-card by a join on the day.
+item, sums the settlement lines per key before they are joined, and picks the
+card from the few dated ones inside each row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions import text
-from settlekit.functions.dates import date_lit, day_start, month_key
+from settlekit.functions.dates import day_start, month_key
 from settlekit.operators import lookups
 from settlekit.operators.audit import pick_one
 from settlekit.operators.recon import stores_of_types
@@ -45,19 +45,16 @@ def charged_lines(charges: DataFrame, payments: DataFrame, key: str) -> DataFram
         F.max(F.coalesce(cod, F.lit(False))).alias("cod"))
 
 
-def card_days(slabs: DataFrame, fee_type: str, date_from, date_to) -> DataFrame:
-    """The slabs of the card valid on each day of the period: latest start first, then the largest card_id."""
-    first = F.greatest("valid_from", date_lit(date_from))
-    last = F.least("valid_to", date_lit(date_to))
+def fee_cards(slabs: DataFrame, fee_type: str) -> Column:
+    """The cards of one fee with their slabs, for `lookups.with_valid_card`."""
     own = slabs.where(F.col("fee_type") == fee_type)
     # Slabs of one card may name different periods; the card then holds in each, with all its slabs.
-    periods = own.where(F.col("valid_from").isNotNull() & (first <= last)).select("card_id", "valid_from", F.explode(F.sequence(first, last)).alias("card_day"))
-    days = periods.groupBy("card_day").agg(F.max(F.struct("valid_from", "card_id")).alias("card"))
+    periods = own.select("card_id", "valid_from", "valid_to").distinct()
     cards = own.groupBy("card_id").agg(F.collect_list(F.struct("payment_mode", "value_from", "value_to", "fee")).alias("slabs"))
-    return days.join(cards, days["card.card_id"] == cards["card_id"]).select("card_day", "slabs")
+    return lookups.dated_cards(periods.join(cards, "card_id"), "slabs")
 
 
-def with_applicable_fee(rows: DataFrame, days: DataFrame, value: str, payment_mode: str | None = None) -> DataFrame:
+def with_applicable_fee(rows: DataFrame, cards: Column, value: str, payment_mode: str | None = None) -> DataFrame:
     """Add the fee that the card of the order date asks for, and the gap to the fee applied.
 
     Slabs without a payment mode fit every order, others only that of the
@@ -69,9 +66,9 @@ def with_applicable_fee(rows: DataFrame, days: DataFrame, value: str, payment_mo
             mode |= slab["payment_mode"] == F.col(payment_mode)
         return mode & (slab["value_from"] <= F.col(value)) & (slab["value_to"].isNull() | (F.col(value) < slab["value_to"]))
 
-    rows = rows.join(days, rows["order_date"] == days["card_day"], "left")
-    fee = F.array_max(F.transform(F.filter("slabs", fits), lambda slab: slab["fee"])).cast(MONEY)
-    rows = rows.withColumn("applicable_fee", fee).drop("slabs", "card_day")
+    rows = lookups.with_valid_card(rows, cards, "order_date")
+    fee = F.array_max(F.transform(F.filter("card.slabs", fits), lambda slab: slab["fee"])).cast(MONEY)
+    rows = rows.withColumn("applicable_fee", fee).drop("card")
     return rows.withColumn("gap", (F.col("applied_fee") - F.col("applicable_fee")).cast(MONEY))
 
 
@@ -87,14 +84,14 @@ def collection_fees(ledger: DataFrame, channels: DataFrame, payments: DataFrame,
         F.to_date(F.min("sold")).alias("order_date"), F.max("cod").alias("cod"),
         _or_zero(F.sum("value")).cast(MONEY).alias("order_value"), (-_or_zero(F.sum("collection_fee"))).cast(MONEY).alias("applied_fee"))
     orders = orders.where(F.col("cod").isNotNull()).withColumn("payment_mode", F.when(F.col("cod"), F.lit("COD")).otherwise(F.lit("PREPAID")))
-    return with_applicable_fee(orders, card_days(slabs, "collection_fee", date_from, date_to), "order_value", "payment_mode")
+    return with_applicable_fee(orders, fee_cards(slabs, "collection_fee"), "order_value", "payment_mode")
 
 
-def _item_fees(items: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
+def _item_fees(items: DataFrame, lines: DataFrame, cards: Column) -> DataFrame:
     """Items with settlement lines (line_store, line_key, applied_fee), their applicable fee and the gap."""
     rows = items.join(lines, (items["sellerId"] == lines["line_store"]) & (items["order_item_id"] == lines["line_key"]))
     rows = rows.withColumns({"item_id": F.col("order_item_id"), "order_date": F.to_date("sale_date"), "item_value": F.col("grand_total")})
-    return with_applicable_fee(rows, days, "item_value")
+    return with_applicable_fee(rows, cards, "item_value")
 
 
 def fixed_fees(ledger: DataFrame, channels: DataFrame, payments: DataFrame, charges: DataFrame, slabs: DataFrame,
@@ -103,7 +100,7 @@ def fixed_fees(ledger: DataFrame, channels: DataFrame, payments: DataFrame, char
     items = audited_items(ledger, channels, "flipkart", date_from, date_to)
     lines = charged_lines(charges, payments, "order_item_id").select(
         "line_store", "line_key", (-_or_zero(F.col("fixed_fee"))).cast(MONEY).alias("applied_fee"))
-    return _item_fees(items, lines, card_days(slabs, "fixed_fee", date_from, date_to))
+    return _item_fees(items, lines, fee_cards(slabs, "fixed_fee"))
 
 
 def closing_fees(ledger: DataFrame, channels: DataFrame, payments: DataFrame, slabs: DataFrame, date_from, date_to) -> DataFrame:
@@ -113,7 +110,7 @@ def closing_fees(ledger: DataFrame, channels: DataFrame, payments: DataFrame, sl
     lines = payments.where(F.col("extra_details").isNotNull()).groupBy(
         F.col("store_id").alias("line_store"), F.col("order_item_id").alias("line_key")).agg(
         F.round(-_or_zero(F.sum(fee)), 2).cast(MONEY).alias("applied_fee"))
-    return _item_fees(items, lines, card_days(slabs, "closing_fee", date_from, date_to))
+    return _item_fees(items, lines, fee_cards(slabs, "closing_fee"))
 
 
 def net_proceeds(ledger: DataFrame, payments: DataFrame, charges: DataFrame) -> DataFrame:

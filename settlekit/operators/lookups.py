@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from settlekit.functions import rates
 
 SOURCE_UNKNOWN = "source pincode unknown"
-# Last day an open-ended rate card is expanded to when resolving cards by date.
-CARD_HORIZON = "2099-12-31"
 
 
 # --------------------------------------------------------------------------- stores
@@ -247,30 +245,36 @@ def card_slabs(cards: DataFrame) -> DataFrame:
         F.transform("rates", lambda r: r.try_cast("int")).alias("rates"))
 
 
-def card_calendar(cards: DataFrame) -> DataFrame:
-    """Day -> shipping card valid that day (latest valid_from, ties to the largest card_id).
+def dated_cards(periods: DataFrame, *content: str) -> Column:
+    """All cards as one array value, the first to hold on a day being the valid one (see `with_valid_card`).
 
-    Bounded by the card table (fixed size) times the days it spans, so it is
-    broadcast and joined on the row's date: an equi-join instead of a
-    nested-loop range join.
+    ``periods`` has card_id, valid_from, valid_to (inclusive, null = open) and
+    the ``content`` columns; a card may have several periods. It is a fixed-size
+    table, read once per query as a scalar subquery, so rows need no join and
+    no row per day. A period that ends before it starts holds on no day.
     """
-    valid = rate_card_rows(cards).select("card_id", "valid_from", "valid_to").distinct()
-    # A period that ends before it starts covers no day.
-    valid = valid.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
-    days = valid.select(
-        "card_id", "valid_from",
-        F.explode(F.sequence(F.col("valid_from"),
-                             F.coalesce(F.col("valid_to"), F.lit(CARD_HORIZON).cast("date")))).alias("day"))
-    best = F.max_by(F.col("card_id"), F.struct("valid_from", "card_id"))
-    return days.groupBy("day").agg(best.alias("card_id"))
+    latest_first = F.sort_array(F.collect_list(F.struct("valid_from", "card_id", "valid_to", *content)), asc=False)
+    return periods.where("valid_from is not null").agg(latest_first).scalar()
+
+
+def with_valid_card(rows: DataFrame, cards: Column, day: str) -> DataFrame:
+    """Add ``card``, the one valid on the date column ``day``: latest valid_from, then largest card_id; null if there is none."""
+    def holds(card: Column) -> Column:
+        return (card["valid_from"] <= F.col(day)) & (card["valid_to"].isNull() | (F.col(day) <= card["valid_to"]))
+
+    return rows.withColumn("_cards", cards).withColumn("card", F.get(F.filter("_cards", holds), F.lit(0))).drop("_cards")
+
+
+def shipping_cards(cards: DataFrame) -> Column:
+    """Shipping cards with the slabs of their zones; cards without any rate are left out."""
+    rated = rate_card_rows(cards).select("card_id", "valid_from", "valid_to").distinct()
+    zones = card_slabs(cards).groupBy("card_id").agg(F.collect_list(F.struct("zone", "labels", "rates")).alias("zones"))
+    return dated_cards(rated.join(zones, "card_id"), "zones")
 
 
 def with_card_fee(rows: DataFrame, cards: DataFrame, weight: Column, overage_factor: int = 2) -> DataFrame:
     """Flipkart slab fee of ``weight`` in the row's applicable_zone, from the card valid on order_date."""
-    cal = F.broadcast(card_calendar(cards).withColumnRenamed("card_id", "_card_id"))
-    slabs = F.broadcast(card_slabs(cards).select(F.col("card_id").alias("_s_card"), F.col("zone").alias("_s_zone"),
-                                                 "labels", "rates"))
-    out = rows.join(cal, rows["order_date"] == cal["day"], "left").drop("day")
-    out = out.join(slabs, (out["_card_id"] == slabs["_s_card"]) & (out["applicable_zone"] == slabs["_s_zone"]), "left")
-    fee = rates.flipkart_slab_fee(weight, F.col("labels"), F.col("rates"), overage_factor)
-    return out.withColumn("card_fee", fee).drop("_s_card", "_s_zone", "labels", "rates")
+    out = with_valid_card(rows, shipping_cards(cards), "order_date")
+    out = out.withColumn("_slabs", F.get(F.filter("card.zones", lambda z: z["zone"] == F.col("applicable_zone")), F.lit(0)))
+    fee = rates.flipkart_slab_fee(weight, F.col("_slabs.labels"), F.col("_slabs.rates"), overage_factor)
+    return out.withColumn("card_fee", fee).drop("_slabs", "card")

@@ -6,7 +6,7 @@ pay AS (
 ), l AS (
   SELECT l.*, pay.payment_id, pay.extra_details FROM ledger_sales l
   JOIN pay ON pay.store_id = l.sellerId AND pay.order_id = l.order_id
-  WHERE l.sale_date BETWEEN TIMESTAMP '2020-07-01 00:00:00' AND TIMESTAMP '2022-07-01 00:00:00'
+  WHERE l.sale_date >= TIMESTAMP '2020-07-01 00:00:00'
     AND coalesce(TRY_CAST(trim(l.pin_code) AS BIGINT), 0) <> 0
     AND EXISTS (SELECT 1 FROM stores s WHERE s.tenant_id = l.tenant_id AND s.store_id = l.sellerId)
   QUALIFY row_number() OVER (PARTITION BY l.tenant_id, l.order_id ORDER BY l.order_item_id ASC NULLS LAST, l.sales_id) = 1

@@ -14,7 +14,7 @@ base AS (
   JOIN pay ON pay.store_id = l.sellerId AND pay.order_item_id = l.order_item_id
   LEFT JOIN wh ON wh.store_id = l.sellerId
   LEFT JOIN ch ON ch.tenant_id = l.tenant_id AND ch.store_id = l.sellerId
-  WHERE l.sale_date BETWEEN TIMESTAMP '2020-07-01 00:00:00' AND TIMESTAMP '2022-07-01 00:00:00'
+  WHERE l.sale_date >= TIMESTAMP '2020-07-01 00:00:00'
     AND coalesce(TRY_CAST(trim(l.pin_code) AS BIGINT), 0) <> 0 AND l.shipment_length IS NOT NULL
     AND EXISTS (SELECT 1 FROM stores s WHERE s.tenant_id = l.tenant_id AND s.store_id = l.sellerId)
 ), flag AS (SELECT count(*) FILTER (WHERE from_wh) > 0 AS f FROM base),

@@ -10,7 +10,7 @@ WITH sa AS (
 ), stores AS (SELECT DISTINCT tenant_id, store_id FROM seller_channels WHERE lower(channel_type) = 'amazon'),
 l AS (
   SELECT tenant_id, invoice_number AS k, grand_total FROM ledger_sales l
-  WHERE sale_date BETWEEN TIMESTAMP '2020-07-01 00:00:00' AND TIMESTAMP '2022-07-01 00:00:00'
+  WHERE sale_date >= TIMESTAMP '2020-07-01 00:00:00'
     AND (sale_status IS NULL OR sale_status NOT IN ('Cancelled', 'Cancel', 'Unshipped'))
     AND EXISTS (SELECT 1 FROM stores s WHERE s.tenant_id = l.tenant_id AND s.store_id = l.sellerId)
 ), la0 AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions import text
-from settlekit.functions.dates import DEFAULT_TO
+from settlekit.functions.dates import DEFAULT_DAY
 from settlekit.operators import content
 from settlekit.plans.physical import ordered_row_number
 from settlekit.sources.tables import Tables
@@ -50,7 +50,7 @@ def json_key_search(spark: SparkSession, base_dir: str, key: str = "name") -> Da
     return content.json_key_search(_captures(spark, base_dir), key)
 
 
-def link_id_harvest(spark: SparkSession, base_dir: str, created_at: str = f"{DEFAULT_TO} 00:00:00") -> DataFrame:
+def link_id_harvest(spark: SparkSession, base_dir: str, created_at: str = f"{DEFAULT_DAY} 00:00:00") -> DataFrame:
     return content.link_ids(_captures(spark, base_dir), created_at)
 
 
@@ -165,7 +165,7 @@ def brand_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
                          share.alias("positive_share"), "search_volume")
 
 
-def recrawl_queue(spark: SparkSession, base_dir: str, as_of: str = f"{DEFAULT_TO} 00:00:00", days: int = 30) -> DataFrame:
+def recrawl_queue(spark: SparkSession, base_dir: str, as_of: str = f"{DEFAULT_DAY} 00:00:00", days: int = 30) -> DataFrame:
     """Products to crawl next: known but never captured, or captured too long ago."""
     return content.recrawl_queue(_captures(spark, base_dir), as_of, days)
 

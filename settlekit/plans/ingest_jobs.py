@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.functions.dates import DEFAULT_TO, date_lit
+from settlekit.functions.dates import DEFAULT_DAY, date_lit
 from settlekit.operators import ingest
 from settlekit.session import new_run_dir, settled
 from settlekit.sources import relational
@@ -125,7 +125,7 @@ def snapshot_tables(tables: dict[str, DataFrame], channels: DataFrame, path: str
 LOOKUP_TABLES = ("seller_channels", "channel_warehouses", "catalog_products", "seller_tiers", "pincode_map", "rate_cards", "fee_slabs")
 
 
-def lookup_snapshot(spark: SparkSession, base_dir: str, snapshot_date: str = DEFAULT_TO, path: str | None = None) -> DataFrame:
+def lookup_snapshot(spark: SparkSession, base_dir: str, snapshot_date: str = DEFAULT_DAY, path: str | None = None) -> DataFrame:
     """Dated snapshot of the lookup tables of the fee audits, by default in a new folder below the shared one."""
     t = Tables(spark, base_dir)
     tables = {name: getattr(t, name) for name in LOOKUP_TABLES}

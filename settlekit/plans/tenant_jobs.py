@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.functions.dates import DEFAULT_TO
+from settlekit.functions.dates import DEFAULT_DAY
 from settlekit.plans.physical import ordered_row_number
 from settlekit.sources.tables import Tables
 
-DEFAULT_AS_OF = f"{DEFAULT_TO} 00:00:00"
+DEFAULT_AS_OF = f"{DEFAULT_DAY} 00:00:00"
 DEFAULT_LINK_PREFIX = "https://www.amazon.in/dp/"
 DEFAULT_TERM = "pack"
 

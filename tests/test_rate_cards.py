@@ -26,10 +26,21 @@ def test_a_missing_rate_keeps_later_slabs_in_place(spark):
     assert (row.zone, row.labels, row.rates) == ("Local", ["0.0-0.5", "0.5-1.0", "1.0-1.5"], [30, None, 6])
 
 
-def test_a_period_that_ends_before_it_starts_covers_no_day(spark):
-    extra = "{" + SLABS + ', "LOCAL": {"a": 30}}'
-    assert lookups.card_calendar(_cards(spark, extra, dt.date(2021, 1, 6), dt.date(2021, 1, 1))).isEmpty()
-    assert lookups.card_calendar(_cards(spark, extra, dt.date(2021, 1, 1), dt.date(2021, 1, 6))).count() == 6
+def test_the_latest_open_nested_or_closed_period_holds(spark):
+    cards = spark.createDataFrame(
+        [(1, "2021-01-01", None), (2, "2021-03-01", "2021-03-10"), (3, "2021-03-05", "2021-03-06"), (4, "2021-03-05", "2021-03-05"),
+         (5, "2021-03-08", "2021-03-02"), (6, None, None), (7, "2020-01-01", "2020-01-31"), (7, "2020-03-01", "2020-03-31")],
+        "card_id long, f string, t string").selectExpr("card_id", "date(f) valid_from", "date(t) valid_to", "card_id name")
+    days = ["2019-12-31", "2020-01-31", "2020-02-10", "2020-03-01", "2021-02-28", "2021-03-04", "2021-03-05", "2021-03-06", "2021-03-08", "2021-03-11", "2150-01-01"]
+    rows = lookups.with_valid_card(spark.createDataFrame([(d,) for d in days], "d string").selectExpr("date(d) d"), lookups.dated_cards(cards, "name"), "d")
+    assert {str(r.d): r.card and r.card["name"] for r in rows.collect()} == dict(zip(days, [None, 7, None, 7, 1, 2, 4, 3, 2, 1, 1]))
+
+
+def test_shipping_fee_of_the_card_and_zone(spark):
+    cards = _cards(spark, "{" + SLABS + ', "LOCAL": {"a": 30, "b": 5, "c": 6}}', dt.date(2021, 1, 1), dt.date(2021, 1, 6))
+    rows = spark.createDataFrame([("Local", dt.date(2021, 1, 6)), ("Zonal", dt.date(2021, 1, 6)), ("Local", dt.date(2021, 1, 7)), (None, None)], "applicable_zone string, order_date date")
+    fees = lookups.with_card_fee(rows, cards, F.lit(0.3)).collect()
+    assert [r.card_fee is None for r in fees] == [False, True, True, True] and fees[0].card_fee == 30
 
 
 def test_only_arrays_give_gallery_images(spark):
