@@ -116,27 +116,31 @@ def flipkart_statement_lines(report: DataFrame) -> DataFrame:
 def flipkart_recon(report: DataFrame, ledger: DataFrame, channels: DataFrame, date_from, date_to) -> DataFrame:
     """Sales report (sales net of cancellations per item) against the ledger, per tenant and item."""
     stmt = flipkart_statement_lines(report).withColumn("rows", F.lit(1))
-    return flipkart_recon_from_lines(stmt, ledger, channels, date_from, date_to)
+    return flipkart_recon_from_lines(stmt, flipkart_ledger_lines(ledger, channels, date_from, date_to))
 
 
-def flipkart_recon_from_lines(lines: DataFrame, ledger: DataFrame, channels: DataFrame, date_from,
-                              date_to) -> DataFrame:
-    """Reconciliation from statement lines ``(tenant_id, store_id, nk, event_sub_type, upload_id, amount, rows)``.
+def flipkart_ledger_lines(ledger: DataFrame, channels: DataFrame, date_from, date_to) -> DataFrame:
+    """Ledger rows to reconcile as ``(tenant_id, nk, amount, rows)``, with the item key of the statement lines."""
+    led = ledger_in_scope(ledger, channels, ("flipkart", "2gud"), date_from, date_to, FLIPKART_LEDGER_EXCLUDED)
+    return led.select("tenant_id", null_safe_key(F.regexp_replace(F.col("order_item_id"), "'", "")).alias("nk"),
+                      F.col("grand_total").alias("amount"), F.lit(1).alias("rows"))
+
+
+def latest_uploads(lines: DataFrame) -> DataFrame:
+    """Of lines repeating (store, item, event) only those of the latest upload."""
+    repeated = Window.partitionBy("store_id", "nk", "event_sub_type")
+    return lines.withColumn("_latest", F.max("upload_id").over(repeated)).where("upload_id = _latest").drop("_latest")
+
 
-    ``amount``/``rows`` may be per-line (1 row) or already summed per upload,
-    as a streaming aggregation emits them; the result is the same.
+def flipkart_recon_from_lines(lines: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+    """Reconciliation of statement lines ``(tenant_id, store_id, nk, event_sub_type, upload_id, amount, rows)``
+    with ledger lines ``(tenant_id, nk, amount, rows)``.
+
+    ``amount``/``rows`` may be per line (1 row) or already summed; the result is the same.
     """
-    # Of rows repeating (store, item, event) only the latest upload counts.
-    latest = Window.partitionBy("store_id", "nk", "event_sub_type")
-    stmt = (
-        lines.withColumn("_latest", F.max("upload_id").over(latest))
-        .where(F.col("upload_id") == F.col("_latest"))
-        .select("tenant_id", "nk", "event_sub_type", "amount", "rows", F.lit("S").alias("side"))
-    )
-    led = ledger_in_scope(ledger, channels, ("flipkart", "2gud"), date_from, date_to, FLIPKART_LEDGER_EXCLUDED)
-    led = led.select("tenant_id", null_safe_key(F.regexp_replace(F.col("order_item_id"), "'", "")).alias("nk"),
-                     F.lit(None).cast("string").alias("event_sub_type"),
-                     F.col("grand_total").alias("amount"), F.lit(1).alias("rows"), F.lit("L").alias("side"))
+    stmt = latest_uploads(lines).select("tenant_id", "nk", "event_sub_type", "amount", "rows", F.lit("S").alias("side"))
+    led = ledger_lines.select("tenant_id", "nk", F.lit(None).cast("string").alias("event_sub_type"), "amount", "rows",
+                              F.lit("L").alias("side"))
     is_sale = (F.col("side") == "S") & (F.col("event_sub_type") == "Sale")
     is_cancel = (F.col("side") == "S") & (F.col("event_sub_type") == "Cancellation")
     is_ledger = F.col("side") == "L"

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO
+from settlekit.functions.nulls import null_safe_key
 from settlekit.operators import recon
+from settlekit.session import settled
+from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import Tables
 
 
@@ -20,6 +24,74 @@ def flipkart_statement_recon(spark: SparkSession, base_dir: str, date_from=DEFAU
     return recon.flipkart_recon(t.fk_sales_report, t.ledger_sales, t.seller_channels, date_from, date_to)
 
 
+LEDGER_SUMS = (T.StructType().add("bucket", "integer").add("tenant_id", "long").add("nk", "string")
+               .add("amount", "decimal(28,2)").add("rows", "long"))
+STATEMENT_SUMS = T.StructType([*LEDGER_SUMS.fields]).add("store_id", "string").add("event_sub_type", "string").add(
+    "upload_id", "long").add("piece", "string")
+ITEM_RESULTS = (T.StructType().add("bucket", "integer").add("tenant_id", "long").add("order_item_id", "string")
+                .add("statement_amount", "decimal(18,2)").add("ledger_amount", "decimal(18,2)")
+                .add("difference", "decimal(18,2)").add("recon_class", "string"))
+
+
+class RunningStatementRecon:
+    """The sales-report reconciliation as a table that arriving report lines keep current.
+
+    Below ``path`` lie the ledger's sums per item, the statement's sums per item
+    and the result, all split by a hash of the item key. A load opens only the
+    buckets of the items it brings and computes only these items again.
+    Sums of an upload that a later one replaces are dropped, so what is kept
+    grows with the items, not with the uploads. Sums carry the name of the
+    piece they came with: loading a piece again after a stop counts nothing twice.
+
+    ``buckets`` is fixed when the tables are first written; choose it so that a
+    bucket of ledger sums suits one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ledger: DataFrame, channels: DataFrame,
+                 date_from=DEFAULT_FROM, date_to=DEFAULT_TO, buckets: int = 1024):
+        self.buckets = buckets
+        self.ledger = PartitionedTable(spark, f"{path}/ledger", LEDGER_SUMS, "bucket")
+        self.statement = PartitionedTable(spark, f"{path}/statement", STATEMENT_SUMS, "bucket")
+        self.results = PartitionedTable(spark, f"{path}/results", ITEM_RESULTS, "bucket")
+        log = ProgressLog(spark, f"{path}/progress")
+        first = {tag for tag in log.tags() if tag.startswith("buckets:")}
+        if first and first != {f"buckets:{buckets}"}:
+            raise ValueError(f"the tables at {path} were written with {first}, not with {buckets} buckets")
+        if not first:
+            lines = recon.flipkart_ledger_lines(ledger, channels, date_from, date_to)
+            sums = lines.groupBy("tenant_id", "nk").agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows"))
+            self.ledger.create(self._placed(sums))
+            self.statement.create(spark.createDataFrame([], STATEMENT_SUMS))
+            self.results.create(self._reconciled(self.statement.read(), self.ledger.read()))
+            log.add(f"buckets:{buckets}")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with the bucket of their item key, each bucket in one task, hence in one file."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("nk"), F.lit(self.buckets)).cast("int")).repartition("bucket")
+
+    def _reconciled(self, statement: DataFrame, ledger: DataFrame) -> DataFrame:
+        rows = recon.flipkart_recon_from_lines(statement, ledger)
+        return self._placed(rows.withColumn("nk", null_safe_key(F.col("order_item_id")))).drop("nk")
+
+    def load(self, report: DataFrame, piece: str) -> None:
+        """Take in report lines; ``piece`` names them, so that a repeated load replaces its own sums."""
+        sums = recon.flipkart_statement_lines(report).groupBy("tenant_id", "store_id", "nk", "event_sub_type", "upload_id").agg(
+            F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("rows"))
+        new = settled(self._placed(sums.withColumn("piece", F.lit(piece))))
+        items = new.select("bucket", "nk").distinct()
+        before = self.statement.partitions_of(new).where(F.col("piece") != piece)
+        self.statement.replace_partitions(recon.latest_uploads(before.unionByName(new)).repartition("bucket"), new)
+
+        changed = self._reconciled(self.statement.partitions_of(new).join(items, ["bucket", "nk"], "left_semi"),
+                                   self.ledger.partitions_of(new).join(items, ["bucket", "nk"], "left_semi"))
+        others = self.results.partitions_of(new).withColumn("nk", null_safe_key(F.col("order_item_id"))).join(
+            items, ["bucket", "nk"], "left_anti").drop("nk")
+        self.results.replace_partitions(others.unionByName(changed).repartition("bucket"), new)
+
+    def read(self) -> DataFrame:
+        return self.results.read().drop("bucket")
+
+
 def amazon_statement_recon(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     t = Tables(spark, base_dir)
     return recon.amazon_recon(t.amz_tax_report, t.ledger_sales, t.seller_channels, date_from, date_to)

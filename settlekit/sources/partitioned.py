@@ -1,8 +1,8 @@
 """A partitioned Parquet table updated partition by partition, and a progress log.
 
 Incremental loads touch few partitions (tenants, months, key buckets) per step. Instead of rewriting the whole
-table, a step reads only the partitions it touches (partition pruning through
-a semi join with the step's tenants), computes their new content, stages it,
+table, a step reads only the partitions it touches (their values are part of
+the scan's partition filter), computes their new content, stages it,
 and replaces exactly those partitions with Spark's dynamic partition
 overwrite. A step is recorded in the progress log only after its partitions
 are replaced; re-running an unrecorded step is safe when the step itself is
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from settlekit.session import settled
+
 _LOG_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("step", T.LongType()),
                             T.StructField("at", T.TimestampNTZType())])
 
@@ -92,9 +94,14 @@ class PartitionedTable:
         rows.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
 
     def partitions_of(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the partitions named in ``keys`` (a frame with the partition column)."""
-        wanted = keys.select(self.partition_col).distinct()
-        return self.read().join(wanted, self.partition_col, "left_semi")
+        """Current rows of the partitions named in ``keys`` (a frame with the partition column).
+
+        The values are fetched, at most one per folder of the table, so that the
+        scan opens these folders only. A semi join would read the whole table:
+        Spark prunes partitions by a join only if its other side is filtered.
+        """
+        values = [r[0] for r in keys.select(self.partition_col).where(F.col(self.partition_col).isNotNull()).distinct().collect()]
+        return self.read().where(F.col(self.partition_col).isin(values))
 
     def replace_partitions(self, df: DataFrame, touched: DataFrame) -> None:
         """Replace the partitions named in ``touched`` (a frame with the partition column) with the rows of ``df``.
@@ -117,6 +124,7 @@ class PartitionedTable:
         the partitions the rows fall in."""
         from settlekit.operators.upsert import upsert
 
+        rows = settled(rows)
         self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys), rows)
 
 

@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlekit.functions import text
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, month_key
-from settlekit.operators import audit, ingest, recon
+from settlekit.operators import audit
+from settlekit.plans.ingest_jobs import SheetLedger
+from settlekit.plans.recon_jobs import RunningStatementRecon
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
 from settlekit.streaming.common import each_batch_once, file_stream
@@ -51,8 +53,6 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
     Each micro-batch rewrites only the tenants whose sheets it touches; the
     batch id is then recorded, so a batch replayed after a restart is skipped.
     """
-    from settlekit.plans.ingest_jobs import SheetLedger
-
     table = SheetLedger(spark, table_path, ledger)
     log = ProgressLog(spark, f"{table_path}_progress")
 
@@ -60,54 +60,17 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
     return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, lambda batch, name: table.load(batch))), checkpoint, available_now)
 
 
-STATEMENT_LINE_KEYS = ["tenant_id", "store_id", "nk", "event_sub_type", "upload_id"]
-STATEMENT_LINES = T.StructType([
-    T.StructField("tenant_id", T.LongType()), T.StructField("store_id", T.StringType()),
-    T.StructField("nk", T.StringType()), T.StructField("event_sub_type", T.StringType()),
-    T.StructField("upload_id", T.LongType()), T.StructField("amount", T.DecimalType(28, 2)),
-    T.StructField("rows", T.LongType()),
-])
-RECON_TABLE = T.StructType([
-    T.StructField("tenant_id", T.LongType()), T.StructField("order_item_id", T.StringType()),
-    T.StructField("statement_amount", T.DecimalType(18, 2)), T.StructField("ledger_amount", T.DecimalType(18, 2)),
-    T.StructField("difference", T.DecimalType(18, 2)), T.StructField("recon_class", T.StringType()),
-])
-
-
-def statement_recon_stream(spark: SparkSession, source: str, ledger: DataFrame, channels: DataFrame,
-                           lines_path: str, result_path: str, checkpoint: str, date_from=DEFAULT_FROM,
-                           date_to=DEFAULT_TO, available_now: bool = True,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the sales-report reconciliation current as report lines stream in.
+def statement_recon_stream(spark: SparkSession, source: str, table: RunningStatementRecon, batches: str,
+                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the sales-report reconciliation in ``table`` current as report lines stream in.
 
-    Lines are summed per (tenant, store, item, event, upload) in Spark's state
-    store (update mode). Each micro-batch upserts the changed sums into a
-    tenant-partitioned line table and recomputes the reconciliation of the
-    tenants it touched only, replacing their partitions of the result table,
-    so a late upload that supersedes an earlier one takes effect when it
-    arrives and untouched tenants cost nothing. The result starts as the
-    ledger-only reconciliation of every tenant.
+    Each micro-batch reconciles only the items it brings lines of, so a late
+    upload that replaces an earlier one takes effect when it arrives. The
+    batches applied are listed at ``batches``.
     """
-    lines_table = PartitionedTable(spark, lines_path, STATEMENT_LINES)
-    result = PartitionedTable(spark, result_path, RECON_TABLE)
-    log = ProgressLog(spark, f"{result_path}_progress")
-    if "initial" not in log.tags():
-        lines_table.create(spark.createDataFrame([], STATEMENT_LINES))
-        result.create(recon.flipkart_recon_from_lines(lines_table.read(), ledger, channels, date_from, date_to))
-        log.add("initial")
-    sums = (file_stream(spark, source, SALES_REPORT).transform(recon.flipkart_statement_lines)
-            .groupBy(*STATEMENT_LINE_KEYS)
-            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
-
-    def work(batch: DataFrame, name: str) -> None:
-        lines_table.upsert_rows(batch, STATEMENT_LINE_KEYS)
-        touched = batch.select("tenant_id").distinct()
-        led = ledger.join(touched, "tenant_id", "left_semi")
-        result.replace_partitions(recon.flipkart_recon_from_lines(
-            lines_table.partitions_of(batch), led, channels, date_from, date_to), batch)
-
-    return _start(sums.writeStream.outputMode("update").foreachBatch(each_batch_once(spark, log, checkpoint, work)), checkpoint, available_now, spark,
-                  state_partitions)
+    log = ProgressLog(spark, batches)
+    stream = file_stream(spark, source, SALES_REPORT)
+    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, table.load)), checkpoint, available_now)
 
 
 CAPTURE_BUCKETS = 64
