@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from settlekit.functions import rates
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO
 from settlekit.operators import audit, lookups
+from settlekit.plans.charge_jobs import keep_variances
+from settlekit.session import settled
 from settlekit.sources.tables import Tables
 
 FEE_SCHEDULE_MAX_KG = 20.0
@@ -65,13 +67,19 @@ def _inputs(spark: SparkSession, base_dir: str) -> audit.AuditInputs:
 
 
 def amazon_shipping_fee_audit(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM,
-                              date_to=DEFAULT_TO) -> DataFrame:
-    return audit.project(audit.amazon_audit_rows(_inputs(spark, base_dir), date_from, date_to))
+                              date_to=DEFAULT_TO, table_path: str | None = None) -> DataFrame:
+    """Audit the amazon orders of a period and upsert them into the variance table (see ``keep_variances``)."""
+    rows = settled(audit.project(audit.amazon_audit_rows(_inputs(spark, base_dir), date_from, date_to)))
+    keep_variances(rows, table_path)
+    return rows
 
 
 def flipkart_shipping_fee_audit(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM,
-                                date_to=DEFAULT_TO) -> DataFrame:
-    return audit.project(audit.flipkart_audit_rows(_inputs(spark, base_dir), date_from, date_to))
+                                date_to=DEFAULT_TO, table_path: str | None = None) -> DataFrame:
+    """Audit the flipkart order items of a period and upsert them into the variance table (see ``keep_variances``)."""
+    rows = settled(audit.project(audit.flipkart_audit_rows(_inputs(spark, base_dir), date_from, date_to)))
+    keep_variances(rows, table_path)
+    return rows
 
 
 def both_audits(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,15 +70,20 @@ def variance_rows(t: Tables, date_from, date_to) -> DataFrame:
     for fees, marketplace, head in heads:
         rows = fees(t, date_from, date_to).withColumns({"marketplace": F.lit(marketplace), "reco_head": F.lit(head)})
         parts.append(rows.withColumnRenamed("whid", "warehouse"))
-    columns = [f for f in VARIANCE_SCHEMA if f.name not in ("channel", "payment_status")]
+    return reduce(DataFrame.unionByName, map(variance_columns, parts))
+
 
-    def shaped(rows: DataFrame) -> DataFrame:
-        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns])
+def variance_columns(rows: DataFrame) -> DataFrame:
+    """Audit rows in the columns of the variance table; a column they lack is null."""
+    rows = rows.withColumns({"channel": F.col("marketplace"), "payment_status": F.lit("")})
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in VARIANCE_SCHEMA])
 
-    union = shaped(parts[0])
-    for part in parts[1:]:
-        union = union.unionByName(shaped(part))
-    return union.withColumns({"channel": F.col("marketplace"), "payment_status": F.lit("")}).select(*VARIANCE_SCHEMA.names)
+
+def keep_variances(rows: DataFrame, table_path: str | None) -> None:
+    """Upsert audit rows into the variance table at ``table_path``, by default a new one below the shared folder."""
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, table_path or new_run_dir(spark, "fee_variance"), VARIANCE_SCHEMA)
+    table.upsert_rows(variance_columns(rows), VARIANCE_KEYS)
 
 
 def charges_variance_run(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
@@ -89,6 +96,5 @@ def charges_variance_run(spark: SparkSession, base_dir: str, date_from=DEFAULT_F
     the table goes to a new folder below the shared one.
     """
     rows = settled(variance_rows(Tables(spark, base_dir), date_from, date_to))
-    table = PartitionedTable(spark, table_path or new_run_dir(spark, "fee_variance"), VARIANCE_SCHEMA)
-    table.upsert_rows(rows, VARIANCE_KEYS)
+    keep_variances(rows, table_path)
     return rows

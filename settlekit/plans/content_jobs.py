@@ -9,6 +9,7 @@ from settlekit.functions import text
 from settlekit.functions.dates import DEFAULT_DAY
 from settlekit.operators import content
 from settlekit.plans.physical import ordered_row_number
+from settlekit.session import new_run_dir, settled
 from settlekit.sources.tables import Tables
 
 KEYWORD_BATCH = 700
@@ -50,12 +51,25 @@ def json_key_search(spark: SparkSession, base_dir: str, key: str = "name") -> Da
     return content.json_key_search(_captures(spark, base_dir), key)
 
 
-def link_id_harvest(spark: SparkSession, base_dir: str, created_at: str = f"{DEFAULT_DAY} 00:00:00") -> DataFrame:
-    return content.link_ids(_captures(spark, base_dir), created_at)
+def link_id_harvest(spark: SparkSession, base_dir: str, created_at: str = f"{DEFAULT_DAY} 00:00:00",
+                    path: str | None = None) -> DataFrame:
+    """Append the products linked from captures to the listing table at ``path``, unless it has them already.
+
+    Returns all linked products. Without a path the table is a new one below the shared folder.
+    """
+    rows = settled(content.link_ids(_captures(spark, base_dir), created_at))
+    content.append_new_listings(spark, rows, path or new_run_dir(spark, "listings"))
+    return rows
 
 
-def product_record_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return content.product_records(_captures(spark, base_dir))
+def product_record_build(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write one JSON document per capture below ``path``, replacing those of the same captures.
+
+    Returns the records. Without a path they go to a new folder below the shared one.
+    """
+    records = settled(content.product_records(_captures(spark, base_dir)))
+    content.write_product_documents(records, path or new_run_dir(spark, "product_documents"))
+    return records
 
 
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:

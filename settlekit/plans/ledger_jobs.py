@@ -10,6 +10,7 @@ from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, date_lit, month_
 from settlekit.functions.nulls import null_safe_key
 from settlekit.operators import lookups, phrases, recon
 from settlekit.plans import audit_jobs, recon_jobs
+from settlekit.session import new_run_dir, settled
 from settlekit.sources.tables import Tables
 
 CANCELLED_STATUSES = ("Cancelled", "Cancel", "Cancellation", "Merchant Cancelled", "User Cancelled")
@@ -265,9 +266,11 @@ def sku_string_pipe(spark: SparkSession, base_dir: str, steps=DEFAULT_SKU_STEPS)
     return cat.select("product_id", string_pipe(F.col("code"), steps).alias("piped"))
 
 
-def sales_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = Tables(spark, base_dir).fk_sales_report
-    return validate_sales_report(rep).select("upload_id", "order_item_id", "event_sub_type", "valid", "reason")
+def sales_report_validation(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Split the sales report into ``<path>/clean`` and ``<path>/quarantine``; by default in a new folder below the shared one."""
+    checked = settled(validate_sales_report(Tables(spark, base_dir).fk_sales_report))
+    write_validated(checked, path or new_run_dir(spark, "sales_report"))
+    return checked.select("upload_id", "order_item_id", "event_sub_type", "valid", "reason")
 
 
 KNOWN_EVENTS = ("Sale", "Cancellation", "Return", "Return Cancellation")
@@ -285,13 +288,21 @@ def validate_sales_report(rep: DataFrame) -> DataFrame:
     return out.withColumn("valid", F.col("reason").isNull()).drop("_copy")
 
 
-def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    validated.where("valid").write.mode("overwrite").parquet(clean_path)
-    validated.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
+def write_validated(checked: DataFrame, path: str) -> None:
+    """Lines without a ``reason`` to ``<path>/clean``, the others to ``<path>/quarantine``, replacing what was there."""
+    checked.where("reason is null").write.mode("overwrite").parquet(f"{path}/clean")
+    checked.where("reason is not null").write.mode("overwrite").parquet(f"{path}/quarantine")
+
+
+def tax_report_validation(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Split the tax report into ``<path>/clean`` and ``<path>/quarantine``; by default in a new folder below the shared one."""
+    checked = settled(validate_tax_report(Tables(spark, base_dir).amz_tax_report))
+    write_validated(checked, path or new_run_dir(spark, "tax_report"))
+    return checked.select("order_id", "report_type", "transaction_type", "invoice_number", "invoice_ts", "reason")
 
 
-def tax_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = Tables(spark, base_dir).amz_tax_report
+def validate_tax_report(rep: DataFrame) -> DataFrame:
+    """Every report line with its parsed ``invoice_ts`` and the first ``reason`` why it can't be reconciled."""
     d = F.col("invoice_date")
     plain = F.regexp_extract(d, r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$", 1)
     iso_day = F.regexp_extract(d, r"^(\d{4}-\d{2}-\d{2})T\d{2}:\d{2}:\d{2}(?:[+-]\d{2}:?\d{2}|Z)$", 1)
@@ -301,8 +312,7 @@ def tax_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     reason = (F.when(F.col("invoice_ts").isNull(), F.lit("bad date"))
               .when(F.col("invoice_number").isNull(), F.lit("no invoice"))
               .when(F.col("invoice_amount").isNull(), F.lit("no amount")))
-    return rep.withColumn("invoice_ts", ts).select(
-        "order_id", "report_type", "transaction_type", "invoice_number", "invoice_ts", reason.alias("reason"))
+    return rep.withColumn("invoice_ts", ts).withColumn("reason", reason)
 
 
 def ledger_statement_view(spark: SparkSession, base_dir: str, tenant_id: int | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO
 from settlekit.functions.nulls import null_safe_key
 from settlekit.operators import recon
-from settlekit.session import settled
+from settlekit.session import new_run_dir, settled
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import Tables
 
@@ -120,8 +120,12 @@ def all_marketplace_problems(spark: SparkSession, base_dir: str, date_from=DEFAU
     return fk.unionByName(az).unionByName(pt).where(F.col("recon_class") != "equal")
 
 
-def recon_export(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
-    return all_marketplace_problems(spark, base_dir, date_from, date_to)
+def recon_export(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
+                 path: str | None = None) -> DataFrame:
+    """Write the problems of all marketplaces as CSV files for download, by default in a new folder below the shared one."""
+    problems = settled(all_marketplace_problems(spark, base_dir, date_from, date_to))
+    write_recon_export(problems, path or new_run_dir(spark, "recon_export"))
+    return problems
 
 
 def write_recon_export(problems: DataFrame, path: str) -> None:

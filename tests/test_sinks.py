@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settlekit.operators import content, recon
-from settlekit.plans import content_jobs, ingest_jobs, ledger_jobs, recon_jobs
+from settlekit.plans import audit_jobs, charge_jobs, content_jobs, ingest_jobs, ledger_jobs, recon_jobs
 from settlekit.sources import relational
 from settlekit.sources.files import read_product_json
 from settlekit.sources.partitioned import PartitionedTable
@@ -29,9 +29,8 @@ def test_class_outputs_one_folder_per_problem_class(spark, sf001):
 
 
 def test_recon_export_csv_with_header(spark, sf001):
-    problems = recon_jobs.recon_export(spark, sf001)
     out = os.path.join(_tmp("export-"), "csv")
-    recon_jobs.write_recon_export(problems, out)
+    problems = recon_jobs.recon_export(spark, sf001, path=out)
     back = spark.read.option("header", True).csv(out)
     assert back.columns[:8] == ["marketplace", "tenant_id", "report_type", "key", "statement_amount",
                                 "ledger_amount", "difference", "recon_class"]
@@ -40,21 +39,39 @@ def test_recon_export_csv_with_header(spark, sf001):
 
 def test_validation_splits_clean_and_quarantine(spark, sf001):
     rep = Tables(spark, sf001).fk_sales_report
-    v = ledger_jobs.validate_sales_report(rep)
     base = _tmp("valid-")
-    ledger_jobs.write_validated(v, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    ledger_jobs.sales_report_validation(spark, sf001, path=base)
     clean = spark.read.parquet(os.path.join(base, "clean"))
     bad = spark.read.parquet(os.path.join(base, "quarantine"))
     assert clean.count() + bad.count() == rep.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
+def test_tax_report_lines_with_a_reason_are_quarantined(spark, odd):
+    base = _tmp("tax-")
+    for _ in range(2):  # a second run changes nothing
+        checked = ledger_jobs.tax_report_validation(spark, odd, path=base)
+        clean, bad = (spark.read.parquet(os.path.join(base, name)) for name in ("clean", "quarantine"))
+        assert clean.where("invoice_ts is null or invoice_number is null or invoice_amount is null").count() == 0
+        assert bad.count() == checked.where("reason is not null").count() > 0
+        assert clean.count() + bad.count() == Tables(spark, odd).amz_tax_report.count()
+
+
+def test_shipping_audits_share_a_variance_table(spark, odd):
+    path = os.path.join(_tmp("variance-"), "t")
+    amazon = audit_jobs.amazon_shipping_fee_audit(spark, odd, table_path=path).count()
+    flipkart = audit_jobs.flipkart_shipping_fee_audit(spark, odd, table_path=path).count()
+    audit_jobs.amazon_shipping_fee_audit(spark, odd, table_path=path)
+    table = PartitionedTable(spark, path, charge_jobs.VARIANCE_SCHEMA).read()
+    assert {r.marketplace: r["count"] for r in table.groupBy("marketplace").count().collect()} == {
+        "amazon": amazon, "flipkart": flipkart}
+
+
 def test_listing_append_adds_only_new_rows(spark, sf001):
-    rows = content_jobs.link_id_harvest(spark, sf001)
     path = os.path.join(_tmp("listing-"), "t")
-    content.append_new_listings(spark, rows, path)
-    content.append_new_listings(spark, rows, path)
-    assert spark.read.parquet(path).count() == rows.count()
+    for _ in range(2):
+        rows = content_jobs.link_id_harvest(spark, sf001, path=path)
+        assert spark.read.parquet(path).count() == rows.count()
 
 
 def test_snapshot_partitions_by_tenant_and_month(spark, sf001):
