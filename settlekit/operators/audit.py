@@ -49,6 +49,8 @@ class AuditInputs:
     pincodes: DataFrame
     tiers: DataFrame
     cards: DataFrame
+    # First settlement lines per order_id and order_item_id if they are kept (see ``FirstSettlements``).
+    first_lines: dict[str, DataFrame] | None = None
 
     @classmethod
     def from_tables(cls, t) -> "AuditInputs":
@@ -61,24 +63,25 @@ def pin_is_nonzero(pin: Column) -> Column:
     return F.coalesce(F.trim(pin).try_cast("bigint"), F.lit(0)) != 0
 
 
-def _first_payment(payments: DataFrame, stores: DataFrame, key: str) -> DataFrame:
-    """Smallest payment_id per (store_id, key) among lines of ``stores`` with settlement details.
+def settlement_lines(payments: DataFrame, key: str) -> DataFrame:
+    """Settlement lines with details as ``(store_id, key, payment_id, shipping_fee, handling_fee, pay_zone)``.
 
-    The fee and zone are parsed from the details before the shuffle, so the
-    exchange carries a few narrow columns instead of the settlement text.
+    The fee and zone are parsed here, so that later shuffles carry a few narrow
+    columns instead of the settlement text.
     """
-    lines = payments.where(F.col("extra_details").isNotNull()).join(stores.select("store_id"), "store_id", "left_semi")
-    lines = lines.select(
-        "store_id", key, "payment_id", "shipping_fee",
+    return payments.where(F.col("extra_details").isNotNull()).select(
+        "store_id", F.col(key).alias("key"), "payment_id", "shipping_fee",
         lookups.handling_fee(F.col("extra_details")).alias("handling_fee"),
         lookups.applied_zone_text(F.col("extra_details")).alias("pay_zone"))
-    pick = F.min_by(F.struct("payment_id", "handling_fee", "pay_zone", "shipping_fee"), F.col("payment_id"))
-    return (
-        lines.groupBy("store_id", key).agg(pick.alias("pay"))
-        .select(F.col("store_id").alias("_pay_store"), F.col(key).alias("_pay_key"),
-                F.col("pay.payment_id").alias("payment_id"), F.col("pay.handling_fee").alias("handling_fee"),
-                F.col("pay.pay_zone").alias("pay_zone"), F.col("pay.shipping_fee").alias("shipping_fee"))
-    )
+
+
+def _first_payment(inp: AuditInputs, stores: DataFrame, key: str) -> DataFrame:
+    """Smallest payment_id per (store_id, key) among lines of ``stores`` with settlement details."""
+    lines = settlement_lines(inp.payments, key) if inp.first_lines is None else inp.first_lines[key]
+    lines = lines.join(stores.select("store_id"), "store_id", "left_semi")
+    if inp.first_lines is None:
+        lines = pick_one(lines, ["store_id", "key"], F.col("payment_id"))
+    return lines.withColumnsRenamed({"store_id": "_pay_store", "key": "_pay_key"})
 
 
 def pick_one(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
@@ -144,7 +147,7 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(pin_is_nonzero(F.col("pin_code")))
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
-    pay = _first_payment(inp.payments, stores, "order_id")
+    pay = _first_payment(inp, stores, "order_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
@@ -173,7 +176,7 @@ def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
         pin_is_nonzero(F.col("pin_code")) & F.col("shipment_length").isNotNull())
     led = led.join(stores, (led["tenant_id"] == stores["tenant_id"]) & (led["sellerId"] == stores["store_id"]),
                    "left_semi")
-    pay = _first_payment(inp.payments, stores, "order_item_id")
+    pay = _first_payment(inp, stores, "order_item_id")
     led = led.join(pay, (led["sellerId"] == pay["_pay_store"]) & (led["order_item_id"] == pay["_pay_key"]), "inner")
     led = led.drop("_pay_store", "_pay_key")
     # Warehouse source: the store's smallest known warehouse postal code.
@@ -201,8 +204,8 @@ def warehouse_switch(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
                    "left_semi")
     wh = inp.warehouses.where(F.col("postal_code").isNotNull()).select(F.col("store_id").alias("_wh_store"))
     led = led.join(wh, led["sellerId"] == wh["_wh_store"], "left_semi")
-    paid = inp.payments.where(F.col("extra_details").isNotNull()).select(
-        F.col("store_id").alias("_pay_store"), F.col("order_item_id").alias("_pay_item"))
+    paid = settlement_lines(inp.payments, "order_item_id") if inp.first_lines is None else inp.first_lines["order_item_id"]
+    paid = paid.select(F.col("store_id").alias("_pay_store"), F.col("key").alias("_pay_item"))
     led = led.join(paid, (led["sellerId"] == paid["_pay_store"]) & (led["order_item_id"] == paid["_pay_item"]),
                    "left_semi")
     return led.groupBy(F.col("win").alias("_flag_win")).agg(F.lit(True).alias("_switch"))

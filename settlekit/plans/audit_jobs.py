@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from settlekit.functions import rates
 from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO
 from settlekit.operators import audit, lookups
 from settlekit.plans.charge_jobs import keep_variances
+from settlekit.plans.settlement_jobs import FirstSettlements
 from settlekit.session import settled
 from settlekit.sources.tables import Tables
 
@@ -62,22 +65,30 @@ def fee_schedule(spark: SparkSession, base_dir: str, max_kg: float = FEE_SCHEDUL
     return amazon.unionByName(flipkart)
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> audit.AuditInputs:
-    return audit.AuditInputs.from_tables(Tables(spark, base_dir))
+def _inputs(spark: SparkSession, base_dir: str, settlements_path: str | None = None) -> audit.AuditInputs:
+    """Tables of an audit. With ``settlements_path`` the first settlement lines are kept there, and only new ones are parsed."""
+    inputs = audit.AuditInputs.from_tables(Tables(spark, base_dir))
+    if settlements_path is None:
+        return inputs
+    kept = FirstSettlements(spark, settlements_path)
+    kept.load(inputs.payments)
+    return replace(inputs, first_lines=kept.read())
 
 
 def amazon_shipping_fee_audit(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM,
-                              date_to=DEFAULT_TO, table_path: str | None = None) -> DataFrame:
+                              date_to=DEFAULT_TO, table_path: str | None = None,
+                              settlements_path: str | None = None) -> DataFrame:
     """Audit the amazon orders of a period and upsert them into the variance table (see ``keep_variances``)."""
-    rows = settled(audit.project(audit.amazon_audit_rows(_inputs(spark, base_dir), date_from, date_to)))
+    rows = settled(audit.project(audit.amazon_audit_rows(_inputs(spark, base_dir, settlements_path), date_from, date_to)))
     keep_variances(rows, table_path)
     return rows
 
 
 def flipkart_shipping_fee_audit(spark: SparkSession, base_dir: str, date_from=DEFAULT_FROM,
-                                date_to=DEFAULT_TO, table_path: str | None = None) -> DataFrame:
+                                date_to=DEFAULT_TO, table_path: str | None = None,
+                                settlements_path: str | None = None) -> DataFrame:
     """Audit the flipkart order items of a period and upsert them into the variance table (see ``keep_variances``)."""
-    rows = settled(audit.project(audit.flipkart_audit_rows(_inputs(spark, base_dir), date_from, date_to)))
+    rows = settled(audit.project(audit.flipkart_audit_rows(_inputs(spark, base_dir, settlements_path), date_from, date_to)))
     keep_variances(rows, table_path)
     return rows
 

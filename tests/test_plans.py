@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 def test_no_nested_loop_or_cartesian_joins(spark, sf001):
     for df in (recon_jobs.flipkart_statement_recon(spark, sf001), recon_jobs.amazon_statement_recon(spark, sf001),
-               audit_jobs.amazon_shipping_fee_audit(spark, sf001), audit_jobs.flipkart_shipping_fee_audit(spark, sf001)):
+               audit_jobs.both_audits(spark, sf001)):
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
