@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.functions import text
 from settlekit.functions.dates import DEFAULT_DAY
@@ -191,13 +192,39 @@ def link_pattern_count(spark: SparkSession, base_dir: str, pattern: str = "%/dp/
         F.count(F.when(F.col("page_url").like(pattern), 1)).alias("matching"))
 
 
-def store_paging(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
-    """Captures numbered per country by capture_id and cut into pages of ``n``.
+ROWS_PER_FOLDER = 100_000
+CAPTURE_ORDER = (T.StructType().add("iso_code", "string").add("block", "long").add("row_number", "long")
+                 .add("capture_id", "long").add("page_url", "string"))
 
+
+def write_capture_order(captures: DataFrame, path: str, rows_per_folder: int = ROWS_PER_FOLDER) -> None:
+    """Number the captures of each country by capture_id and store them in this order, replacing what was at ``path``.
+
+    A folder holds ``rows_per_folder`` consecutive numbers of a country, so a
+    crawl cursor finds any page, of any size, without sorting again.
     Numbering is done by a range-partitioned sort and per-partition offsets,
     so a country holding most captures is still spread over many tasks.
     """
-    caps = _captures(spark, base_dir).select("iso_code", "capture_id", "page_url")
-    numbered = ordered_row_number(caps, ["iso_code"], ["capture_id"], "row_number")
-    return numbered.select("iso_code", F.ceil(F.col("row_number") / F.lit(n)).cast("bigint").alias("page"),
-                           "row_number", "capture_id", "page_url")
+    numbered = ordered_row_number(captures.select("iso_code", "capture_id", "page_url"), ["iso_code"], ["capture_id"], "row_number")
+    block = F.floor((F.col("row_number") - 1) / rows_per_folder)
+    numbered.withColumn("block", block).write.mode("overwrite").partitionBy("iso_code", "block").parquet(path)
+
+
+def read_capture_page(spark: SparkSession, path: str, iso_code: str, page: int, n: int,
+                      rows_per_folder: int = ROWS_PER_FOLDER) -> DataFrame:
+    """Page ``page`` (from 1) of ``n`` captures of a country, in order; opens only the folders that hold it."""
+    first, last = (page - 1) * n + 1, page * n
+    order = spark.read.schema(CAPTURE_ORDER).parquet(path).where(F.col("iso_code") == iso_code)
+    rows = order.where(F.col("block").between((first - 1) // rows_per_folder, (last - 1) // rows_per_folder))
+    return rows.where(F.col("row_number").between(first, last)).orderBy("row_number").drop("block")
+
+
+def store_paging(spark: SparkSession, base_dir: str, n: int = 1, path: str | None = None) -> DataFrame:
+    """Store the captures in page order (see ``write_capture_order``) and return all with their page of ``n`` rows.
+
+    Without a path they go to a new folder below the shared one.
+    """
+    path = path or new_run_dir(spark, "capture_order")
+    write_capture_order(_captures(spark, base_dir), path)
+    return spark.read.schema(CAPTURE_ORDER).parquet(path).select(
+        "iso_code", F.ceil(F.col("row_number") / F.lit(n)).cast("bigint").alias("page"), "row_number", "capture_id", "page_url")
