@@ -89,10 +89,13 @@ def run_sales_report_ingest(spark: SparkSession, base_dir: str, table_path: str
                                    table_path or new_run_dir(spark, "ledger"))
 
 
-def ledger_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ledger rows prepared for a tenant-partitioned snapshot (see ``relational.snapshot``)."""
+def ledger_snapshot_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the ledger by tenant and sale month to ``path`` and read it back; by default in a new folder below the shared one."""
     t = Tables(spark, base_dir)
-    return relational.snapshot_frame(t.ledger_sales, t.seller_channels)
+    rows = relational.snapshot_frame(t.ledger_sales, t.seller_channels)
+    path = path or new_run_dir(spark, "ledger_snapshot")
+    relational.write_snapshot(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def snapshot_tables(tables: dict[str, DataFrame], channels: DataFrame, path: str, snapshot_date) -> DataFrame:

@@ -56,8 +56,12 @@ def snapshot_frame(ledger: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a snapshot partitioned by tenant and sale month, replacing only the partitions present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write a snapshot partitioned by tenant and sale month, replacing only the partitions present.
+
+    Rows of a partition are brought together first, in several tasks if there
+    are many, so that it gets few files.
+    """
+    (df.hint("rebalance", F.col("tenant_id"), F.col("sale_month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tenant_id", "sale_month").parquet(path))
 
 

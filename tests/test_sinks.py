@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from settlekit.operators import content, recon
 from settlekit.plans import audit_jobs, charge_jobs, content_jobs, ingest_jobs, ledger_jobs, recon_jobs
-from settlekit.sources import relational
 from settlekit.sources.files import read_product_json
 from settlekit.sources.partitioned import PartitionedTable
 from settlekit.sources.tables import Tables
@@ -75,9 +74,8 @@ def test_listing_append_adds_only_new_rows(spark, sf001):
 
 
 def test_snapshot_partitions_by_tenant_and_month(spark, sf001):
-    snap = ingest_jobs.ledger_snapshot_load(spark, sf001)
     path = os.path.join(_tmp("snap-"), "t")
-    relational.write_snapshot(snap, path)
+    ingest_jobs.ledger_snapshot_load(spark, sf001, path=path)
     back = spark.read.parquet(path)
     assert back.count() == Tables(spark, sf001).ledger_sales.count()
     assert all(d.startswith("tenant_id=") for d in os.listdir(path) if not d.startswith("_"))
