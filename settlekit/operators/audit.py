@@ -91,18 +91,33 @@ def pick_one(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _finish(rows: DataFrame, marketplace: str, applied_weight: Column, applicable_weight: Column,
-            fee: Column) -> DataFrame:
-    applicable_fee = F.round(fee, 2)
-    return rows.withColumns({
-        "applied_weight": applied_weight,
-        "applicable_weight": applicable_weight,
-        "applicable_fee": applicable_fee,
-        "gap": F.col("applied_fee") - applicable_fee,
-        "marketplace": F.lit(marketplace),
-        "reco_head": F.lit(RECO_HEAD),
+def _recomputed(rows: DataFrame, inp: AuditInputs) -> DataFrame:
+    """Audit frame of selected rows: zone, weights, tier, fee and gap by the rules of each row's marketplace.
+
+    Selected rows hold LEDGER_COLUMNS, win, payment_id, marketplace, item_id, applied_zone, applied_fee and
+    warehouse_pin (null where goods leave from the store). Rows of both marketplaces can be mixed, so every
+    reference table is read and joined once for all of them.
+    """
+    amazon = F.col("marketplace") == "amazon"
+    rows = lookups.with_store_channel(rows, inp.channels, cols=("pickup_pincode",))
+    source = F.coalesce("warehouse_pin", "store_pickup_pincode")
+    rows = lookups.with_zone(rows, inp.pincodes, source, F.trim(F.col("pin_code")))
+    rows = lookups.with_weights(lookups.with_product(rows, inp.catalog))
+    rows = lookups.with_multipliers(lookups.with_tier(rows, inp.tiers))
+    rows = rows.withColumns({
+        "order_date": F.to_date("sale_date"),
         "warehouse": F.col("whid"),
+        "reco_head": F.lit(RECO_HEAD),
+        "applied_weight": F.when(amazon, F.col("az_applied_weight")).otherwise(F.col("fk_applied_weight")),
+        "applicable_weight": F.when(amazon, F.col("az_applicable_weight")).otherwise(F.col("fk_applicable_weight")),
     })
+    weight = rates.fee_weight(F.col("applicable_weight"), F.col("applied_weight"))
+    rows = lookups.with_card_fee(rows, inp.cards, weight)
+    amazon_fee = rates.amazon_slab_fee(F.coalesce(weight, F.lit(0.0)), F.col("applicable_zone")) * F.col("az_multiplier")
+    flipkart_fee = F.when(weight.isNull(), F.lit(0.0)).otherwise(F.col("card_fee")) * F.col("fk_multiplier")
+    fee = F.when(F.col("applicable_zone").isNotNull(), F.when(amazon, amazon_fee).otherwise(flipkart_fee))
+    rows = rows.withColumn("applicable_fee", F.round(fee, 2))
+    return rows.withColumn("gap", F.col("applied_fee") - F.col("applicable_fee"))
 
 
 @dataclass(frozen=True)
@@ -140,8 +155,8 @@ def _as_windows(date_from, date_to) -> AuditWindows:
     return date_from if isinstance(date_from, AuditWindows) else AuditWindows(date_from, date_to)
 
 
-def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
-    """Audit frame for amazon orders: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
+def _amazon_selected(inp: AuditInputs, date_from, date_to) -> DataFrame:
+    """One settled ledger row per amazon order, ready for ``_recomputed``."""
     windows = _as_windows(date_from, date_to)
     stores = stores_of_types(inp.channels, ("amazon",))
     led = windows.apply(inp.ledger.select(*LEDGER_COLUMNS)).where(pin_is_nonzero(F.col("pin_code")))
@@ -152,20 +167,15 @@ def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     led = led.drop("_pay_store", "_pay_key")
     order = F.struct(F.col("order_item_id").isNull(), F.col("order_item_id"), F.col("sales_id"))
     led = pick_one(led, ["win", "tenant_id", "order_id"], order)
-    led = led.withColumn("applied_fee", F.col("handling_fee"))
-    led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
-    led = lookups.with_zone(led, inp.pincodes, F.col("store_pickup_pincode"), F.trim(F.col("pin_code")))
-    led = lookups.with_product(led, inp.catalog)
-    led = lookups.with_weights(led)
-    led = lookups.with_tier(led, inp.tiers)
-    led = lookups.with_multipliers(led)
-    fw = rates.fee_weight(F.col("az_applicable_weight"), F.col("az_applied_weight"))
-    base = rates.amazon_slab_fee(F.coalesce(fw, F.lit(0.0)), F.col("applicable_zone"))
-    fee = F.when(F.col("applicable_zone").isNull(), F.lit(None).cast("double")).otherwise(
-        base * F.col("az_multiplier"))
-    led = led.withColumns({"item_id": F.col("order_item_id"), "applied_zone": F.col("shipping_zone"),
-                           "order_date": F.to_date("sale_date")})
-    return _finish(led, "amazon", F.col("az_applied_weight"), F.col("az_applicable_weight"), fee)
+    return led.select(
+        *LEDGER_COLUMNS, "win", "payment_id", F.lit("amazon").alias("marketplace"), F.col("order_item_id").alias("item_id"),
+        F.col("shipping_zone").alias("applied_zone"), F.col("handling_fee").alias("applied_fee"),
+        F.lit(None).cast("string").alias("warehouse_pin"))
+
+
+def amazon_audit_rows(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
+    """Audit frame for amazon orders: AUDIT_COLUMNS plus win, tier, payment_id and sales_id."""
+    return _recomputed(_amazon_selected(inp, date_from, date_to), inp)
 
 
 def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
@@ -184,7 +194,6 @@ def warehouse_sourced(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
           .groupBy("store_id").agg(F.min("postal_code").alias("wh_postal")))
     wh = wh.withColumnRenamed("store_id", "_wh_store")
     led = led.join(wh, led["sellerId"] == wh["_wh_store"], "left").drop("_wh_store")
-    led = lookups.with_store_channel(led, inp.channels, cols=("pickup_pincode",))
     return led.withColumn("_from_wh", F.col("whid").isNull() & F.col("wh_postal").isNotNull())
 
 
@@ -211,13 +220,8 @@ def warehouse_switch(inp: AuditInputs, date_from, date_to=None) -> DataFrame:
     return led.groupBy(F.col("win").alias("_flag_win")).agg(F.lit(True).alias("_switch"))
 
 
-def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
-    """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id.
-
-    ``switch`` fixes the warehouse switch when the caller knows it for the whole
-    set (an incremental re-audit of a few items); by default it is derived
-    from the rows of each window.
-    """
+def _flipkart_selected(inp: AuditInputs, date_from, date_to, switch: bool | None) -> DataFrame:
+    """One ledger row per settled flipkart order item with a zone and a fee, ready for ``_recomputed``."""
     led = warehouse_sourced(inp, date_from, date_to)
     if switch is None:
         # Whole-set switch per window: when any row of the window is warehouse-sourced, only
@@ -228,26 +232,23 @@ def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool
         led = led.withColumn("_switch", F.coalesce(F.col("_switch"), F.lit(False)))
     else:
         led = led.withColumn("_switch", F.lit(switch))
-    led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn(
-        "_source", F.when(F.col("_switch"), F.col("wh_postal")).otherwise(F.col("store_pickup_pincode")))
+    led = led.where(~F.col("_switch") | F.col("_from_wh")).withColumn("warehouse_pin", F.when(F.col("_switch"), F.col("wh_postal")))
     led = pick_one(led, ["win", "tenant_id", "order_item_id"], F.col("sales_id"))
-    led = led.withColumn("applied_zone", F.col("pay_zone"))
-    led = led.withColumn("applied_fee",
-                         F.coalesce(F.abs(F.col("shipping_fee")), F.lit(0)).cast("decimal(18,2)").cast("double"))
-    led = led.where((F.col("applied_zone") != "") & (F.col("applied_fee") != 0))
-    led = lookups.with_zone(led, inp.pincodes, F.col("_source"), F.trim(F.col("pin_code")))
-    led = lookups.with_product(led, inp.catalog)
-    led = lookups.with_weights(led)
-    led = lookups.with_tier(led, inp.tiers)
-    led = lookups.with_multipliers(led)
-    led = led.withColumn("order_date", F.to_date("sale_date"))
-    fw = rates.fee_weight(F.col("fk_applicable_weight"), F.col("fk_applied_weight"))
-    led = lookups.with_card_fee(led, inp.cards, fw)
-    base = F.when(fw.isNull(), F.lit(0.0)).otherwise(F.col("card_fee"))
-    fee = F.when(F.col("applicable_zone").isNull(), F.lit(None).cast("double")).otherwise(
-        base * F.col("fk_multiplier"))
-    led = led.withColumn("item_id", F.col("order_item_id"))
-    return _finish(led, "flipkart", F.col("fk_applied_weight"), F.col("fk_applicable_weight"), fee)
+    fee = F.coalesce(F.abs(F.col("shipping_fee")), F.lit(0)).cast("decimal(18,2)").cast("double")
+    led = led.select(
+        *LEDGER_COLUMNS, "win", "payment_id", F.lit("flipkart").alias("marketplace"), F.col("order_item_id").alias("item_id"),
+        F.col("pay_zone").alias("applied_zone"), fee.alias("applied_fee"), F.col("warehouse_pin").cast("string"))
+    return led.where((F.col("applied_zone") != "") & (F.col("applied_fee") != 0))
+
+
+def flipkart_audit_rows(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
+    """Audit frame for flipkart order items: AUDIT_COLUMNS plus win, tier, payment_id and sales_id.
+
+    ``switch`` fixes the warehouse switch when the caller knows it for the whole
+    set (an incremental re-audit of a few items); by default it is derived
+    from the rows of each window.
+    """
+    return _recomputed(_flipkart_selected(inp, date_from, date_to, switch), inp)
 
 
 def project(audit: DataFrame) -> DataFrame:
@@ -255,11 +256,9 @@ def project(audit: DataFrame) -> DataFrame:
 
 
 def both_audits(inp: AuditInputs, date_from, date_to=None, switch: bool | None = None) -> DataFrame:
-    """Union of both marketplaces' audit frames (with win, tier, payment_id, sales_id, sellerId)."""
-    extra = ["win", "tier", "payment_id", "sales_id", "sellerId"]
-    az = amazon_audit_rows(inp, date_from, date_to).select(*AUDIT_COLUMNS, *extra)
-    fk = flipkart_audit_rows(inp, date_from, date_to, switch).select(*AUDIT_COLUMNS, *extra)
-    return az.unionByName(fk)
+    """Both marketplaces' audit frames (with win, tier, payment_id, sales_id, sellerId), looked up together."""
+    rows = _amazon_selected(inp, date_from, date_to).unionByName(_flipkart_selected(inp, date_from, date_to, switch))
+    return _recomputed(rows, inp).select(*AUDIT_COLUMNS, "win", "tier", "payment_id", "sales_id", "sellerId")
 
 
 def zone_mismatches(audits: DataFrame) -> DataFrame:
