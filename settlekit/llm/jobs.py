@@ -15,7 +15,7 @@ from settlekit.llm.lineage import settled
 from settlekit.llm.near_duplicates import near_duplicates
 from settlekit.llm.ngram_join import join_similar
 from settlekit.llm.page_text import extract_main_text
-from settlekit.llm.pieces import decode_pieces, encode_texts
+from settlekit.llm.pieces import encode_and_decode
 from settlekit.llm.quality import score_quality
 from settlekit.llm.repeated_passages import remove_repeated_passages
 from settlekit.llm.token_counts import context_totals, length_histogram
@@ -43,8 +43,7 @@ def id_remainder(divisor: int) -> Column:
 
 def piece_ids(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and the text that they decode to."""
-    model_path = model_path or vocabulary("piece_bpe_32k.model")
-    return decode_pieces(encode_texts(table(spark, folder, "documents"), model_path), model_path)
+    return encode_and_decode(table(spark, folder, "documents"), model_path or vocabulary("piece_bpe_32k.model"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,3 +216,15 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add `decoded`, the text that the piece ids in `ids` stand for; null ids give null."""
     shape = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
     return encoded.mapInArrow(_decoded(_shipped(encoded, model_path)), f"{shape}, decoded string")
+
+
+def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
+    """What `decode_pieces` makes of `encode_texts`, in one pass: a core runs one worker with one vocabulary, not two.
+
+    Null and empty texts have no pieces and decode to an empty text; repeated rows stay.
+    """
+    rows = documents.select("doc_id", "text")
+    file = _shipped(rows, model_path)
+    encode, decode = _encoded(file), _decoded(file)
+    both = rows.mapInArrow(lambda batches: decode(encode(batches)), f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>, decoded string")
+    return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "decoded")

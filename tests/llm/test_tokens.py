@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from settlekit.llm.pieces import Pieces, decode_pieces, encode_texts
+from settlekit.llm.pieces import Pieces, decode_pieces, encode_and_decode, encode_texts
 from settlekit.llm.token_counts import PATTERN, context_totals, length_histogram, token_count
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -28,6 +28,9 @@ def test_pieces_equal_the_library_and_decode_back(spark, prose):
     decoded = decode_pieces(encode_texts(rows, MODEL), MODEL).collect()
     assert sorted((r.doc_id or 0, r.ids) for r in decoded) == expected
     assert all(r.decoded == model.decode(r.ids) and r.n_pieces == len(r.ids) for r in decoded)
+    at_once = encode_and_decode(rows, MODEL)
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, decoded))
+    assert encode_and_decode(rows.limit(0), MODEL).collect() == []
 
 
 def test_log_probabilities_take_the_best_segmentation(rng):
