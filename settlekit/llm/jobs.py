@@ -69,8 +69,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     spans = F.coalesce("spans", F.array())
+    # A removed passage may cut a character; its remaining bytes show as a replacement character in the text.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return remove_repeated_passages(table(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        text.alias("text"),
     )
 
 
