@@ -205,7 +205,10 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 def repeated_spans(texts: DataFrame, span: int = SPAN, core: int = CORE) -> DataFrame:
     """(text_key, spans) of every text (doc_id, text_key, text) that holds a repeated passage."""
-    runs = settled(texts.select("doc_id", "text_key", "text").mapInArrow(_runs(span, core), "doc_id {}, text_key long, core long, whole long, first int, last int, start int".format(dict(texts.dtypes)["doc_id"])))
+    runs = texts.select("doc_id", "text_key", "text").mapInArrow(_runs(span, core), "doc_id {}, text_key long, core long, whole long, first int, last int, start int".format(dict(texts.dtypes)["doc_id"]))
+    # Most starts occur once. Counting bare hashes first and finding the runs again costs less than storing them all.
+    shared = settled(runs.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core"))
+    runs = settled(runs.join(shared, "core", "left_semi"))
     shape = [F.col("last") - F.col("first"), F.col("start") - F.col("first")]
     kinds = runs.groupBy("core", "whole", shape[0].alias("length"), shape[1].alias("lead")).agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "text_key", "first", "last", "start")).alias("example")
