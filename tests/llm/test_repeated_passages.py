@@ -75,3 +75,14 @@ def test_repeated_rows_and_missing_ids(spark, prose):
 
 def test_empty_table(spark):
     assert rp.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_wording_is_found_by_the_suffix_order(spark, prose, monkeypatch):
+    # Made-up texts that share 15 words in different surroundings: no stretch repeats as a whole.
+    shared = prose(15)
+    rows = spark.createDataFrame([(i, f"{prose(20)} {shared} {prose(20)}") for i in range(6)], "doc_id long, text string")
+    sorted_groups = []
+    repeats = rp._repeats
+    monkeypatch.setattr(rp, "_repeats", lambda *args: sorted_groups.append(args) or repeats(*args))
+    assert all(shared not in bytes(r.kept).decode() for r in rp.remove_repeated_wording(rows, 11).collect())
+    assert sorted_groups
