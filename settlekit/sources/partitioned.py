@@ -15,7 +15,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,61 +62,103 @@ class ProgressLog:
         self.spark.createDataFrame([(tag, step, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
+#: Folders of a table kept by tenant, however many tenants there are.
+TENANT_FOLDERS = 64
+
+
 class PartitionedTable:
-    """Rows of ``schema`` in one folder per value of ``partition_col``.
+    """Rows of ``schema``, of which a step replaces those with certain values of ``partition_col``.
+
+    By default these are tenants. There may be many thousands of them, most with few rows, so the tenants with
+    the same hash share a folder. Other columns have few values, and each value a folder of its own.
 
     Besides its rows, a replaced partition holds a marker row, which readers
     skip: a partition whose last row went away is thereby replaced too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "tenant_id"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.partition_col = partition_col
+        self.partition_col = partition_col or "tenant_id"
+        self.shared_folders = partition_col is None
+        self.folder_col = "_folder" if self.shared_folders else self.partition_col
 
     def _stored(self, path: str) -> DataFrame:
-        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_row", T.BooleanType())])).parquet(path)
-
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
+        added = [T.StructField("_row", T.BooleanType())]
+        if self.shared_folders:
+            added.append(T.StructField(self.folder_col, T.IntegerType()))
+        return self.spark.read.schema(T.StructType([*self.schema.fields, *added])).parquet(path)
+
+    def _folder(self) -> Column:
+        if not self.shared_folders:
+            return F.col(self.partition_col)
+        return F.pmod(F.xxhash64(self.partition_col), F.lit(TENANT_FOLDERS)).cast("int")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their folder. Those of a shared folder come together first, in several tasks if there are many:
+        otherwise every task would write a file into every folder."""
+        if not self.shared_folders:
+            return rows
+        return rows.withColumn(self.folder_col, self._folder()).hint("rebalance", F.col(self.folder_col))
+
+    def _rows(self, folders: list | None = None) -> DataFrame:
         try:
             stored = self._stored(self.path)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], self.schema)
+        if folders is not None:
+            stored = stored.where(F.col(self.folder_col).isin(folders))
         return stored.where("_row").select(*self.schema.fieldNames())
 
+    def _rows_beside(self, keys: DataFrame) -> DataFrame:
+        """Current rows of all folders that hold partitions named in ``keys``.
+
+        The folders are fetched, so that the scan opens these only. A semi join would read the whole table:
+        Spark prunes partitions by a join only if its other side is filtered.
+        """
+        folders = keys.select(self._folder().alias("of")).distinct().where("of is not null")
+        return self._rows([r.of for r in folders.collect()])
+
+    def read(self) -> DataFrame:
+        """All rows; none if nothing has been written yet."""
+        return self._rows()
+
     def create(self, df: DataFrame) -> None:
         # No repartition by tenant: a tenant holding a third of the rows must not become one task.
-        rows = df.select(*self.schema.fieldNames(), F.lit(True).alias("_row"))
-        rows.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        rows = self._placed(df.select(*self.schema.fieldNames(), F.lit(True).alias("_row")))
+        rows.write.mode("overwrite").partitionBy(self.folder_col).parquet(self.path)
 
     def partitions_of(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the partitions named in ``keys`` (a frame with the partition column).
-
-        The values are fetched, at most one per folder of the table, so that the
-        scan opens these folders only. A semi join would read the whole table:
-        Spark prunes partitions by a join only if its other side is filtered.
-        """
-        values = [r[0] for r in keys.select(self.partition_col).where(F.col(self.partition_col).isNotNull()).distinct().collect()]
-        return self.read().where(F.col(self.partition_col).isin(values))
+        """Current rows of the partitions named in ``keys`` (a frame with the partition column)."""
+        rows = self._rows_beside(keys)
+        if not self.shared_folders:
+            return rows
+        named = keys.select(self.partition_col).distinct()
+        return rows.join(F.broadcast(named), self.partition_col, "left_semi").select(*self.schema.fieldNames())
 
     def replace_partitions(self, df: DataFrame, touched: DataFrame) -> None:
         """Replace the partitions named in ``touched`` (a frame with the partition column) with the rows of ``df``.
 
         A touched partition without rows in ``df`` ends up empty. The new content
         is staged first, so the job never overwrites a path it is reading from;
-        then the staged partitions overwrite their counterparts (dynamic
+        then the staged folders overwrite their counterparts (dynamic
         partition overwrite), leaving others untouched.
         """
         stage = f"{self.path}_staging/{uuid.uuid4().hex[:12]}"
-        rows = df.select(*self.schema.fieldNames(), F.lit(True).alias("_row"))
-        markers = touched.select(self.partition_col).distinct().withColumn("_row", F.lit(False))
-        rows.unionByName(markers, allowMissingColumns=True).write.mode("errorifexists").parquet(stage)
+        named = touched.select(self.partition_col).distinct()
+        rows = df.select(*self.schema.fieldNames())
+        if self.shared_folders:
+            replaced = F.broadcast(named.withColumnRenamed(self.partition_col, "_replaced"))
+            others = self._rows_beside(named)
+            rows = rows.unionByName(others.join(replaced, others[self.partition_col].eqNullSafe(replaced["_replaced"]), "left_anti"))
+        markers = named.withColumn("_row", F.lit(False))
+        rows = rows.withColumn("_row", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+        self._placed(rows).write.mode("errorifexists").parquet(stage)
         (self._stored(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
+         .partitionBy(self.folder_col).parquet(self.path))
         delete_staged(self.spark, stage)
 
     def upsert_rows(self, rows: DataFrame, keys: list[str]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from settlekit.operators import content, recon
 from settlekit.plans import audit_jobs, charge_jobs, content_jobs, ingest_jobs, ledger_jobs, recon_jobs
 from settlekit.sources.files import read_product_json
-from settlekit.sources.partitioned import PartitionedTable
+from settlekit.sources.partitioned import TENANT_FOLDERS, PartitionedTable
 from settlekit.sources.tables import Tables
 
 
@@ -110,3 +110,34 @@ def test_a_partition_that_loses_its_last_row_is_emptied(spark):
     assert sorted(map(tuple, table.read().collect())) == [(2, "b"), (3, "c")]
     table.replace_partitions(spark.createDataFrame([(1, "d")], table.schema), touched)
     assert sorted(map(tuple, table.read().collect())) == [(1, "d"), (2, "b")]
+
+
+def _files(path):
+    return [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith((".parquet", ".csv"))]
+
+
+def test_many_tenants_share_few_folders(spark):
+    table = PartitionedTable(spark, os.path.join(_tmp("tenants-"), "t"), T._parse_datatype_string("tenant_id long, v string"))
+    table.create(spark.range(3000).repartition(8).selectExpr("id % 1000 as tenant_id", "'old' as v"))
+    assert len(_files(table.path)) <= TENANT_FOLDERS
+    some = spark.createDataFrame([(7,), (8,), (5000,)], "tenant_id long")
+    assert table.partitions_of(some).count() == 6
+    table.replace_partitions(spark.createDataFrame([(7, "new"), (5000, "new")], table.schema), some)
+    assert len(_files(table.path)) <= TENANT_FOLDERS
+    assert {r.v: r["count"] for r in table.read().groupBy("v").count().collect()} == {"old": 2994, "new": 2}
+
+
+def test_every_folder_of_an_export_gets_one_file(spark):
+    # Made-up problems of 20 tenants, spread over 8 partitions.
+    problems = spark.range(800).repartition(8).selectExpr(
+        "'paytm' as marketplace", "id % 20 as tenant_id", "cast(null as string) as report_type", "cast(id as string) as key",
+        "1.00 as statement_amount", "2.00 as ledger_amount", "-1.00 as difference", "'mismatch' as recon_class")
+    path = os.path.join(_tmp("export-"), "t")
+    recon_jobs.write_recon_export(problems, path)
+    assert len(_files(path)) == 20 and spark.read.option("header", True).csv(path).count() == 800
+
+
+def test_snapshot_has_one_folder_level(spark, sf001):
+    path = os.path.join(_tmp("snap-flat-"), "t")
+    ingest_jobs.ledger_snapshot_load(spark, sf001, path=path)
+    assert len(_files(path)) == Tables(spark, sf001).ledger_sales.select("tenant_id").distinct().count()
