@@ -133,6 +133,7 @@ def write_recon_export(problems: DataFrame, path: str) -> None:
 
     The partition columns become folders (``marketplace=.../tenant_id=.../recon_class=...``);
     the files keep every listed column, so a copy of the partition columns is written.
+    Rows of a folder are brought together first, in several tasks if there are many, so that it gets few files.
     """
     out = problems.select(
         "marketplace", "tenant_id", "report_type", "key", "statement_amount", "ledger_amount",
@@ -140,5 +141,6 @@ def write_recon_export(problems: DataFrame, path: str) -> None:
         F.col("marketplace").alias("p_marketplace"), F.col("tenant_id").alias("p_tenant_id"),
         F.col("recon_class").alias("p_recon_class"),
     )
-    (out.write.mode("overwrite").option("header", True)
-     .partitionBy("p_marketplace", "p_tenant_id", "p_recon_class").csv(path))
+    folders = ["p_marketplace", "p_tenant_id", "p_recon_class"]
+    (out.hint("rebalance", *map(F.col, folders)).write.mode("overwrite").option("header", True)
+     .partitionBy(*folders).csv(path))
