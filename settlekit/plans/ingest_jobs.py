@@ -90,7 +90,7 @@ def run_sales_report_ingest(spark: SparkSession, base_dir: str, table_path: str
 
 
 def ledger_snapshot_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Write the ledger by tenant and sale month to ``path`` and read it back; by default in a new folder below the shared one."""
+    """Write the ledger by tenant to ``path``, sorted by sale month, and read it back; by default in a new folder below the shared one."""
     t = Tables(spark, base_dir)
     rows = relational.snapshot_frame(t.ledger_sales, t.seller_channels)
     path = path or new_run_dir(spark, "ledger_snapshot")
