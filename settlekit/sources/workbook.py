@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from settlekit.sources.tables import SALES_REPORT
 
 SHEET_NAME = "Sales Report"
+#: Rows that a task hands over at a time.
+ROWS_AT_ONCE = 10_000
 
 # Column titles of the marketplace's "Sales Report" sheet and the table column each fills.
 SHEET_HEADERS = {
@@ -142,6 +144,9 @@ def read_sheets(spark: SparkSession, paths: str | list[str], sheet: str = SHEET_
                             rec[name] = val
                     rec["path"] = path
                     records.append(rec)
+                    if len(records) == ROWS_AT_ONCE:
+                        yield pd.DataFrame(records, columns=["path", *columns])
+                        records = []
             yield pd.DataFrame(records, columns=["path", *columns])
 
     return files.select("path", "content").mapInPandas(parse, _raw_schema())
