@@ -14,8 +14,8 @@ from settlekit.sources.partitioned import ProgressLog, delete_staged
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving under ``source`` as a stream, oldest files first.
 
-    Upstream writes each arrival (a set of complete sheets, a day of
-    settlements...) as its own file, so a micro-batch never splits one.
+    Upstream writes each arrival (a set of sheets, a day of settlements...) as
+    files of its own; a micro-batch takes ``files_per_batch`` of them.
     """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(source))

@@ -5,7 +5,8 @@ Every job reads a file stream, keeps its progress in a Structured Streaming
 checkpoint below the shared folder, and writes through ``foreachBatch`` into a
 partitioned table, replacing only the partitions a micro-batch touches; the
 batch is then recorded in a progress log, so a batch replayed after a restart
-is skipped and each input is applied exactly once.
+is skipped and each input is applied exactly once. A micro-batch takes
+``files_per_batch`` files, oldest first: more files, fewer rewrites.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _start(df_writer, checkpoint: str, available_now: bool, spark: SparkSession
 
 
 def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFrame, table_path: str,
-                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                               checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Load arriving pieces of sheets into a tenant-partitioned ledger, with the batch load's result at any time.
 
     Each micro-batch rewrites only the tenants whose sheets it touches; the
@@ -56,12 +57,12 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
     table = SheetLedger(spark, table_path, ledger)
     log = ProgressLog(spark, f"{table_path}_progress")
 
-    stream = file_stream(spark, source, SALES_REPORT)
+    stream = file_stream(spark, source, SALES_REPORT, files_per_batch)
     return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, lambda batch, name: table.load(batch))), checkpoint, available_now)
 
 
 def statement_recon_stream(spark: SparkSession, source: str, table: RunningStatementRecon, batches: str,
-                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                           checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep the sales-report reconciliation in ``table`` current as report lines stream in.
 
     Each micro-batch reconciles only the items it brings lines of, so a late
@@ -69,7 +70,7 @@ def statement_recon_stream(spark: SparkSession, source: str, table: RunningState
     batches applied are listed at ``batches``.
     """
     log = ProgressLog(spark, batches)
-    stream = file_stream(spark, source, SALES_REPORT)
+    stream = file_stream(spark, source, SALES_REPORT, files_per_batch)
     return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, table.load)), checkpoint, available_now)
 
 
@@ -97,14 +98,14 @@ def _partitioned(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def capture_latest_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                          available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Latest capture per (asin, iso_code); late captures only win if they are newer.
 
     The state store keeps one row per product; each micro-batch upserts the
     changed products into a table partitioned by a hash bucket of the product,
     so only the buckets a batch touches are rewritten.
     """
-    caps = file_stream(spark, source, PRODUCT_RECORDS).select(
+    caps = file_stream(spark, source, PRODUCT_RECORDS, files_per_batch).select(
         "asin", "iso_code", F.struct(
             "fetched_at", "capture_id",
             text.parse_money(F.col("price_text")).alias("price"),
@@ -122,7 +123,7 @@ def capture_latest_stream(spark: SparkSession, source: str, table_path: str, che
 
 def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        lateness_days: int = 45, available_now: bool = True,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Lines, late lines and largest delay per store and upload month.
 
     The upload month is the event time: with a watermark on it, a month's
@@ -130,7 +131,7 @@ def late_upload_stream(spark: SparkSession, source: str, table_path: str, checkp
     stays bounded by the stores active in the open months. Results land in a
     table partitioned by month; a batch rewrites only the months it updates.
     """
-    lines = file_stream(spark, source, SALES_REPORT).select(
+    lines = file_stream(spark, source, SALES_REPORT, files_per_batch).select(
         "store_id", "uploaded_at", "order_date",
         F.date_trunc("month", F.col("uploaded_at")).cast("timestamp").alias("month_start"),
         F.expr("timestampdiff(SECOND, order_date, uploaded_at)").alias("delay_s"))
@@ -159,7 +160,7 @@ SWITCH_ON = "warehouse-switch:on"
 
 def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.AuditInputs, payments_path: str,
                              table_path: str, checkpoint: str, date_from=DEFAULT_FROM, date_to=DEFAULT_TO,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Audit shipping fees as settlement lines arrive, keeping a tenant-partitioned variance table current.
 
     Arriving lines are stored per micro-batch. A batch re-audits only the
@@ -210,5 +211,5 @@ def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.Aud
                     .join(stale_items, ["tenant_id", "marketplace", "item_id"], "left_anti"))
             variance.replace_partitions(kept.unionByName(rows), sub)
 
-    stream = file_stream(spark, source, PAYMENTS)
+    stream = file_stream(spark, source, PAYMENTS, files_per_batch)
     return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, work)), checkpoint, available_now)
