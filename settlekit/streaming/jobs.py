@@ -21,6 +21,7 @@ from settlekit.functions.dates import DEFAULT_FROM, DEFAULT_TO, month_key
 from settlekit.operators import audit
 from settlekit.plans.ingest_jobs import SheetLedger
 from settlekit.plans.recon_jobs import RunningStatementRecon
+from settlekit.session import settled
 from settlekit.sources.partitioned import PartitionedTable, ProgressLog
 from settlekit.sources.tables import PAYMENTS, PRODUCT_RECORDS, SALES_REPORT
 from settlekit.streaming.common import each_batch_once, file_stream
@@ -192,13 +193,14 @@ def payment_fee_audit_stream(spark: SparkSession, source: str, inputs: audit.Aud
         else:
             by_order = batch.select("store_id", "order_id").distinct()
             by_item = batch.select("store_id", "order_item_id").distinct()
-            led = inputs.ledger
-            sub = (led.join(by_order, (led["sellerId"] == by_order["store_id"]) & (led["order_id"] == by_order["order_id"]),
+            led = inputs.ledger.select(*audit.LEDGER_COLUMNS)
+            # Both are read many times below.
+            sub = settled(led.join(by_order, (led["sellerId"] == by_order["store_id"]) & (led["order_id"] == by_order["order_id"]),
                             "left_semi")
                    .unionByName(led.join(by_item, (led["sellerId"] == by_item["store_id"])
                                          & (led["order_item_id"] == by_item["order_item_id"]), "left_semi"))
                    .dropDuplicates(["sales_id"]))
-            pays = (seen.join(by_order, ["store_id", "order_id"], "left_semi")
+            pays = settled(seen.join(by_order, ["store_id", "order_id"], "left_semi")
                     .unionByName(seen.join(by_item, ["store_id", "order_item_id"], "left_semi"))
                     .dropDuplicates(["payment_id"]))
             rows = audit.both_audits(replace(inputs, ledger=sub, payments=pays), date_from, date_to,
