@@ -48,7 +48,9 @@ LEDGER_OUT = (
 
 def scrub(c: Column) -> Column:
     """Remove 'SKU:', then '"', then "'" from a text cell (three passes, in that order)."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "SKU:", ""), '"', ""), "'", "")
+    for unwanted in ("SKU:", '"', "'"):
+        c = F.replace(c, F.lit(unwanted), F.lit(""))
+    return c
 
 
 def map_sheet_rows(report: DataFrame) -> DataFrame:
@@ -106,7 +108,10 @@ def sheet_times(report: DataFrame) -> DataFrame:
 
 
 def ledger_after(ledger: DataFrame, lines: DataFrame, times: DataFrame) -> DataFrame:
-    """The ledger after the kept lines of all sheets, applied by sheet time and upload_id."""
+    """The ledger after the kept lines of all sheets, applied by sheet time and upload_id.
+
+    ``lines`` may be several results of `sheet_lines`, in any order and also repeated.
+    """
     def at(side: str) -> Column:
         return F.when(F.col(side).isNotNull(), F.struct("sheet_time", "upload_id", side))
 

@@ -31,10 +31,13 @@ class SheetLedger:
     Beside the ledger lie the ledger as it was at first, the kept lines of all
     sheets so far (see ``operators.ingest``) and a list of the pieces that came.
     A piece is the rows of one sheet and tenant with one upload time. Each load
-    merges its lines into the kept ones and recomputes the tenants whose
+    adds its lines to the kept ones and recomputes the folders of the tenants whose
     sheets it touches. A load that was cut short can be repeated: nothing counts twice.
     """
 
+    #: Files of kept lines in a folder, on average, beyond which a load merges them.
+    LINE_FILES = 32
+
     def __init__(self, spark: SparkSession, path: str, ledger: DataFrame):
         self.spark = spark
         self.ledger = PartitionedTable(spark, path, LEDGER_TABLE)
@@ -58,10 +61,12 @@ class SheetLedger:
         new = settled(report.select(*PIECES.fieldNames()).distinct())
         known = self.pieces().unionByName(new)
         touched = settled(known.join(new.select("upload_id").distinct(), "upload_id", "left_semi").select("tenant_id").distinct())
-        lines = self.lines.partitions_of(touched).unionByName(ingest.sheet_lines(report))
-        self.lines.replace_partitions(ingest.merged_lines(lines), touched)
-        after = ingest.ledger_after(self.first.partitions_of(touched), self.lines.partitions_of(touched), ingest.sheet_times(known))
-        self.ledger.replace_partitions(after, touched)
+        folders = self.ledger.folders_of(touched)
+        self.lines.append(ingest.sheet_lines(report))
+        if len(self.lines.in_folders(folders).inputFiles()) > self.LINE_FILES * len(folders):
+            self.lines.replace_partitions(ingest.merged_lines(self.lines.partitions_of(touched)), touched)
+        after = ingest.ledger_after(self.first.in_folders(folders), self.lines.in_folders(folders), ingest.sheet_times(known))
+        self.ledger.overwrite_folders(after)
         new.write.mode("append").parquet(self.pieces_path)
 
 

@@ -119,17 +119,39 @@ class PartitionedTable:
         The folders are fetched, so that the scan opens these only. A semi join would read the whole table:
         Spark prunes partitions by a join only if its other side is filtered.
         """
+        return self._rows(self.folders_of(keys))
+
+    def folders_of(self, keys: DataFrame) -> list:
+        """The folders that hold the partitions named in ``keys`` (a frame with the partition column)."""
         folders = keys.select(self._folder().alias("of")).distinct().where("of is not null")
-        return self._rows([r.of for r in folders.collect()])
+        return [r.of for r in folders.collect()]
+
+    def in_folders(self, folders: list) -> DataFrame:
+        """Current rows of whole folders, those of other partitions beside the touched ones included."""
+        return self._rows(folders)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         return self._rows()
 
-    def create(self, df: DataFrame) -> None:
+    def _write(self, df: DataFrame, mode: str, **options: str) -> None:
         # No repartition by tenant: a tenant holding a third of the rows must not become one task.
         rows = self._placed(df.select(*self.schema.fieldNames(), F.lit(True).alias("_row")))
-        rows.write.mode("overwrite").partitionBy(self.folder_col).parquet(self.path)
+        rows.write.mode(mode).options(**options).partitionBy(self.folder_col).parquet(self.path)
+
+    def create(self, df: DataFrame) -> None:
+        self._write(df, "overwrite")
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows without reading or rewriting any."""
+        self._write(df, "append")
+
+    def overwrite_folders(self, df: DataFrame) -> None:
+        """Replace every folder that ``df`` has rows for, and no other.
+
+        ``df`` must hold all rows of these folders and be computed from other tables: nothing is staged.
+        """
+        self._write(df, "overwrite", partitionOverwriteMode="dynamic")
 
     def partitions_of(self, keys: DataFrame) -> DataFrame:
         """Current rows of the partitions named in ``keys`` (a frame with the partition column)."""

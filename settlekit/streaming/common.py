@@ -21,18 +21,25 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
             .option("latestFirst", "false").parquet(source))
 
 
-def each_batch_once(spark: SparkSession, log: ProgressLog, checkpoint: str, apply: Callable[[DataFrame, str], None]):
+def each_batch_once(spark: SparkSession, log: ProgressLog, checkpoint: str, apply: Callable[[DataFrame, str], None],
+                    copied: bool = True):
     """foreachBatch body that calls ``apply(batch, name)`` and records the batch, so that a replay is skipped.
 
     Batch numbers restart with a new checkpoint, so they count per stream: the
     id that Spark writes into the checkpoint is part of what is recorded and of
     ``name``. The batch is computed and written once, however often ``apply`` reads it.
+    Without ``copied`` each use reads the arrived files again, which is cheaper
+    where ``apply`` needs few of their columns.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
         if log.reached(stream, batch_id):
             return
         name = f"{stream}-{batch_id:09d}"
+        if not copied:
+            apply(batch, name)
+            log.add(stream, batch_id)
+            return
         copy = f"{log.path}_batches/{name}"
         batch.write.mode("overwrite").parquet(copy)
         apply(spark.read.schema(batch.schema).parquet(copy), name)

@@ -59,7 +59,8 @@ def sales_report_ingest_stream(spark: SparkSession, source: str, ledger: DataFra
     log = ProgressLog(spark, f"{table_path}_progress")
 
     stream = file_stream(spark, source, SALES_REPORT, files_per_batch)
-    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, lambda batch, name: table.load(batch))), checkpoint, available_now)
+    sink = each_batch_once(spark, log, checkpoint, lambda batch, _: table.load(batch), copied=False)
+    return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def statement_recon_stream(spark: SparkSession, source: str, table: RunningStatementRecon, batches: str,
@@ -72,7 +73,8 @@ def statement_recon_stream(spark: SparkSession, source: str, table: RunningState
     """
     log = ProgressLog(spark, batches)
     stream = file_stream(spark, source, SALES_REPORT, files_per_batch)
-    return _start(stream.writeStream.foreachBatch(each_batch_once(spark, log, checkpoint, table.load)), checkpoint, available_now)
+    sink = each_batch_once(spark, log, checkpoint, table.load, copied=False)
+    return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 CAPTURE_BUCKETS = 64

@@ -137,6 +137,19 @@ def test_pieces_in_any_order_give_the_same_ledger(spark, tmp_path):
         assert _rows(table.ledger.read()) == whole
 
 
+def test_a_load_adds_its_lines_to_the_kept_ones(spark, tmp_path):
+    report, ledger = _pieces(spark)
+    table = SheetLedger(spark, str(tmp_path / "ledger"), ledger)
+    table.load(report.where("upload_id = 1"))
+    kept = set(table.lines.read().inputFiles())
+    table.load(report.where("upload_id = 2"))
+    assert kept < set(table.lines.read().inputFiles())
+    table.LINE_FILES = 1  # from now on every load merges the files
+    table.load(report.where("upload_id = 3"))
+    assert not kept & set(table.lines.read().inputFiles())
+    assert _rows(table.ledger.read()) == _rows(ingest.apply_sheets(ledger, report))
+
+
 def test_loads_in_two_parts_equal_one_pass(spark, odd, tmp_path):
     t = Tables(spark, odd)
     table = SheetLedger(spark, str(tmp_path / "ledger"), t.ledger_sales)
