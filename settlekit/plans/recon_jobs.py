@@ -43,8 +43,8 @@ class RunningStatementRecon:
     grows with the items, not with the uploads. Sums carry the name of the
     piece they came with: loading a piece again after a stop counts nothing twice.
 
-    ``buckets`` is fixed when the tables are first written; choose it so that a
-    bucket of ledger sums suits one task.
+    ``buckets`` is fixed when the tables are first written. More of them mean
+    fewer rows to read and write for a small load; a large bucket is shared by several tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, ledger: DataFrame, channels: DataFrame,
@@ -66,8 +66,8 @@ class RunningStatementRecon:
             log.add(f"buckets:{buckets}")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with the bucket of their item key, each bucket in one task, hence in one file."""
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("nk"), F.lit(self.buckets)).cast("int")).repartition("bucket")
+        """Rows with the bucket of their item key."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("nk"), F.lit(self.buckets)).cast("int"))
 
     def _reconciled(self, statement: DataFrame, ledger: DataFrame) -> DataFrame:
         rows = recon.flipkart_recon_from_lines(statement, ledger)
@@ -80,13 +80,13 @@ class RunningStatementRecon:
         new = settled(self._placed(sums.withColumn("piece", F.lit(piece))))
         items = new.select("bucket", "nk").distinct()
         before = self.statement.partitions_of(new).where(F.col("piece") != piece)
-        self.statement.replace_partitions(recon.latest_uploads(before.unionByName(new)).repartition("bucket"), new)
+        self.statement.replace_partitions(recon.latest_uploads(before.unionByName(new)), new)
 
         changed = self._reconciled(self.statement.partitions_of(new).join(items, ["bucket", "nk"], "left_semi"),
                                    self.ledger.partitions_of(new).join(items, ["bucket", "nk"], "left_semi"))
         others = self.results.partitions_of(new).withColumn("nk", null_safe_key(F.col("order_item_id"))).join(
             items, ["bucket", "nk"], "left_anti").drop("nk")
-        self.results.replace_partitions(others.unionByName(changed).repartition("bucket"), new)
+        self.results.replace_partitions(others.unionByName(changed), new)
 
     def read(self) -> DataFrame:
         return self.results.read().drop("bucket")

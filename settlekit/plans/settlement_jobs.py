@@ -50,7 +50,7 @@ class FirstSettlements:
                 bucket = F.pmod(F.xxhash64("store_id", "key"), F.lit(self.buckets)).cast("int")
                 lines = settled(pick_one(settlement_lines(new, key).withColumn("bucket", bucket), ["bucket", "store_id", "key"], F.col("payment_id")))
                 merged = table.partitions_of(lines).unionByName(lines)
-                table.replace_partitions(pick_one(merged, ["bucket", "store_id", "key"], F.col("payment_id")).repartition("bucket"), lines)
+                table.replace_partitions(pick_one(merged, ["bucket", "store_id", "key"], F.col("payment_id")), lines)
             new.select("payment_id").write.mode("append").parquet(self.seen_path)
         return count
 

@@ -96,18 +96,24 @@ class PartitionedTable:
         return F.pmod(F.xxhash64(self.partition_col), F.lit(TENANT_FOLDERS)).cast("int")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their folder. Those of a shared folder come together first, in several tasks if there are many:
+        """Rows with their folder. Those of a folder come together first, in several tasks if there are many:
         otherwise every task would write a file into every folder."""
-        if not self.shared_folders:
-            return rows
-        return rows.withColumn(self.folder_col, self._folder()).hint("rebalance", F.col(self.folder_col))
+        if self.shared_folders:
+            rows = rows.withColumn(self.folder_col, self._folder())
+        return rows.hint("rebalance", F.col(self.folder_col))
 
-    def _rows(self, folders: list | None = None) -> DataFrame:
+    def _current(self) -> DataFrame | None:
+        """What is stored; None if nothing has been written yet."""
         try:
-            stored = self._stored(self.path)
+            return self._stored(self.path)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return None
+
+    def _rows(self, folders: list | None = None) -> DataFrame:
+        stored = self._current()
+        if stored is None:
             return self.spark.createDataFrame([], self.schema)
         if folders is not None:
             stored = stored.where(F.col(self.folder_col).isin(folders))

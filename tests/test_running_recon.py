@@ -74,3 +74,22 @@ def test_other_bucket_counts_are_refused(spark):
     RunningStatementRecon(spark, path, _ledger(spark, [("a", 10.0)]), channels, buckets=4)
     with pytest.raises(ValueError):
         RunningStatementRecon(spark, path, _ledger(spark, [("a", 10.0)]), channels, buckets=8)
+
+
+def test_several_tasks_write_a_large_bucket(spark):
+    channels = spark.createDataFrame([(1, "s", "flipkart")], "tenant_id long, store_id string, channel_type string")
+    items = spark.range(0, 60_000, 1, 8).select(
+        F.lit(1).cast("long").alias("tenant_id"), F.lit("s").alias("sellerId"), F.hex(F.xxhash64("id")).alias("order_item_id"),
+        F.lit("Delivered").alias("sale_status"), F.lit(1).cast("decimal(18,2)").alias("grand_total"),
+        F.lit("2021-01-05 00:00:00").cast("timestamp_ntz").alias("sale_date"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        table = RunningStatementRecon(spark, _folder(), items, channels, buckets=1)
+        assert len(table.ledger.read().inputFiles()) > 1
+        assert table.read().count() == 60_000
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
