@@ -192,8 +192,11 @@ class PartitionedTable:
     def upsert_rows(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert or replace ``rows`` by ``keys`` (the partition column among them), rewriting only
         the partitions the rows fall in."""
-        from settlekit.operators.upsert import upsert
+        from settlekit.operators.upsert import last_per_key, upsert
 
+        if self._current() is None:
+            self.create(last_per_key(rows, keys))
+            return
         rows = settled(rows)
         self.replace_partitions(upsert(self.partitions_of(rows), rows.select(*self.schema.fieldNames()), keys), rows)
 

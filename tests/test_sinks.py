@@ -127,6 +127,14 @@ def test_many_tenants_share_few_folders(spark):
     assert {r.v: r["count"] for r in table.read().groupBy("v").count().collect()} == {"old": 2994, "new": 2}
 
 
+def test_the_first_upsert_writes_its_rows_once(spark):
+    table = PartitionedTable(spark, os.path.join(_tmp("upsert-"), "t"), T._parse_datatype_string("tenant_id long, k string, v string"))
+    table.upsert_rows(spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, None, "y")], table.schema), ["tenant_id", "k"])
+    assert not os.path.exists(f"{table.path}_staging")
+    table.upsert_rows(spark.createDataFrame([(2, None, "z"), (3, "c", "w")], table.schema), ["tenant_id", "k"])
+    assert sorted(map(tuple, table.read().collect()), key=repr) == [(1, "a", "x"), (2, None, "z"), (3, "c", "w")]
+
+
 def test_every_folder_of_an_export_gets_one_file(spark):
     # Made-up problems of 20 tenants, spread over 8 partitions.
     problems = spark.range(800).repartition(8).selectExpr(
