@@ -86,6 +86,16 @@ def test_scores(spark, prose, monkeypatch):
             assert math.isclose(row.score, plain_score(tree, text or ""), rel_tol=1e-5)
 
 
+def test_texts_are_moved_to_their_blocks_once(spark, prose, monkeypatch, tmp_path):
+    stored = []
+    settled = lm.settled
+    monkeypatch.setattr(lm, "settled", lambda df: stored.append(df) or settled(df))
+    spark.createDataFrame([(i, prose(40)) for i in range(30)], "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    assert lm.score_texts(spark.read.parquet(str(tmp_path / "documents")), F.expr(HELD_OUT)).count() == 30
+    plan = stored[-1]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1, plan
+
+
 def grams_of(text):
     return lm.byte_grams(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text.encode())]))[0]
 
