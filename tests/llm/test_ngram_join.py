@@ -37,6 +37,20 @@ def test_small_blocks_lose_no_link(spark, rng, prose, monkeypatch):
     assert joined(spark, rows, words=2, similarity=(2, 3)) == brute(rows, 2, 2, 3)
 
 
+def test_compared_texts_do_not_look_for_partners_again(spark, prose, monkeypatch):
+    # Made-up pairs that share almost enough: 116 of 156 n-grams.
+    rows = [(10 * i + k, f"{passage} {prose(20)}") for i, passage in enumerate(prose(120) for _ in range(3)) for k in range(2)]
+    compared, met = ngram_join._compared, []
+
+    def watched(seekers, stored, *rest):
+        met.append(stored.count())
+        return compared(seekers, stored, *rest)
+
+    monkeypatch.setattr(ngram_join, "_compared", watched)
+    assert joined(spark, rows) == brute(rows, 5, 80, 100)
+    assert met == [3, 0]
+
+
 def test_empty_table(spark):
     assert joined(spark, []) == []
 
